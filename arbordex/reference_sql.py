@@ -1,0 +1,32 @@
+"""Plain SQL statements of what the queries return, for checking them with DuckDB.
+
+A query's statement lies in the `sql` folder of its package and may use the common table
+expressions in `definitions.sql`. It reads the input tables as views under their own names.
+"""
+
+import re
+from importlib.resources import files
+
+_PACKAGES = ["arbordex.plans", "arbordex.jobs"]
+
+
+def statements() -> dict[str, str]:
+    """Every statement, complete and by the name of what it computes."""
+    sources = (source for package in _PACKAGES for source in (files(package) / "sql").iterdir())
+    return {
+        source.name.removesuffix(".sql"): with_definitions(source.read_text("utf-8"))
+        for source in sorted(sources, key=lambda source: source.name)
+    }
+
+
+def with_definitions(query: str) -> str:
+    """Put the definitions that a query uses, directly or not, in front of it."""
+    text = (files("arbordex") / "definitions.sql").read_text("utf-8")
+    used: list[str] = []
+    for definition in reversed(text.strip().split("\n\n")):
+        name = re.search(r"^(\w+) AS \(", definition, re.MULTILINE)[1]
+        if any(re.search(rf"\b{name}\b", user) for user in (query, *used)):
+            used.insert(0, definition)
+    if not used:
+        return query
+    return "WITH\n" + ",\n".join(used) + f"\nSELECT * FROM (\n{query}\n)"
