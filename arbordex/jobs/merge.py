@@ -102,7 +102,7 @@ class StoredAnnotations:
 class StoredReport:
     """Distinct articles per node below `root`, or per node of all branches if there is no root.
 
-    Each article's descriptors are stored beside the counts. A refresh expands only the changed
+    Each article's descriptors are stored beside the counts. A merge expands only the changed
     articles to nodes, takes back what they gave before and adds what they give now.
     """
 
@@ -119,13 +119,13 @@ class StoredReport:
             self._table.load(commit, subjects)
             commit.replace("report", attach_names(counts, self.vocabulary))
 
-    def refresh(self, updates: DataFrame) -> DataFrame:
+    def merge(self, updates: DataFrame) -> DataFrame:
         """Apply a batch of updates; return count_before, gained, lost and count_after per node."""
         with self.store.commit() as commit:
-            return self.refresh_in(commit, updates)
+            return self.merge_in(commit, updates)
 
-    def refresh_in(self, commit: Commit, updates: DataFrame) -> DataFrame:
-        """`refresh` as part of a commit that the caller publishes."""
+    def merge_in(self, commit: Commit, updates: DataFrame) -> DataFrame:
+        """`merge` as part of a commit that the caller publishes."""
         winners = _unapplied_winners(self.store, updates.select(*SUBJECT_UPDATE_COLUMNS))
         changed = broadcast_if_small(winners.select("pmid"))
         old = self._table.read().join(changed, "pmid", "left_semi")
@@ -216,7 +216,7 @@ def subtree_report_refresh(
     tables = Tables(spark, data_dir)
     report = StoredReport(Store.new(spark, "report"), tables.vocabulary, root)
     report.load(tables.citations)
-    return report.refresh(tables.updates)
+    return report.merge(tables.updates)
 
 
 def heading_history(spark: SparkSession, data_dir: str) -> DataFrame:

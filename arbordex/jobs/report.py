@@ -34,7 +34,7 @@ def run_subtree_report(
     """
     output = output or filesystem.with_suffix(source, root)
     vocabulary = Intake.for_output(spark, output, strict).vocabulary(vocabulary_path)
-    annotations = _annotations_for(spark, source, root)
+    annotations = open_annotations(spark, source, branch=root.partition(".")[0])
     if preview:
         reports.preview(annotations, root).show(2 * reports.PREVIEW_ROWS, truncate=False)
     write_report(reports.subtree_report(annotations, vocabulary, root), output)
@@ -83,11 +83,12 @@ def all_branch_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_branch_reports(tables.archive, tables.vocabulary, output)
 
 
-def _annotations_for(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """The annotations in a folder; of a table that is stored by branch, only the root's branch."""
+def open_annotations(spark: SparkSession, source: str, branch: str | None = None) -> DataFrame:
+    """The annotations in a CSV folder or a store. Other branches may be skipped if one is named."""
     store = Store(spark, source)
     if not store.parts("annotations"):
         return read_annotations(spark, source)
     stored = store.read("annotations", f"{schemas.ANNOTATIONS}, branch string")
-    branch = F.col("branch")
-    return stored.where(branch.isNull() | (branch == root.partition(".")[0])).drop("branch")
+    if branch is not None:
+        stored = stored.where(F.col("branch").isNull() | (F.col("branch") == branch))
+    return stored.drop("branch")

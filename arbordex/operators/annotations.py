@@ -29,7 +29,10 @@ def project_headings(exploded: DataFrame, *carried: str) -> DataFrame:
 
 def flatten_headings(citations: DataFrame, *carried: str) -> DataFrame:
     """One (pmid, descriptor_ui, major_topic) row per heading, after the `carried` columns."""
-    return project_headings(explode_headings(citations), *carried)
+    # Naming the two fields before the explode lets Spark leave the qualifiers unread.
+    fields = (F.col("headings")[name].alias(name) for name in ("descriptor_ui", "major_topic"))
+    narrowed = citations.withColumn("headings", F.arrays_zip(*fields))
+    return project_headings(explode_headings(narrowed), *carried)
 
 
 def attach_nodes(headings: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,97 +1,121 @@
 """Finds the top-level elements of a delivery without trusting it to be well-formed.
 
 Spark cuts each file wherever the record tag opens, so damage cannot reach past the next record.
-The helpers here run inside tasks: they undo the cuts that fell in a comment, in a CDATA section or
-in a longer tag name, and part each record from the other elements that follow it.
+The helpers here run inside tasks. They part each record from the other elements that follow it, and
+undo the cuts that fell inside a sound element, as in a comment that quotes a record.
 """
 
 import re
-from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import chain
+from xml.parsers import expat
 
 DELETION_TAG = "DeleteCitation"
 
-# How far to look for the end of a comment or CDATA section before taking it as cut off.
-_LOOKAHEAD_BYTES = 16 * 1024 * 1024
+# How many parts after an unfinished element its end is still looked for.
+_REJOIN_WINDOW = 256
 
-_SECTION_ENDS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
-_SECTION = rb"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
-_SECTION_OR_OPENER = re.compile(rb"%s|<(!--|!\[CDATA\[|\?)" % _SECTION, re.DOTALL)
-_START_TAG = re.compile(rb"""<([^\s<>/!?]+)(?:[^<>"']|"[^<"]*"|'[^<']*')*?(/?)>""")
-_BETWEEN_ELEMENTS = re.compile(
-    rb"(?:\s|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\])?\s*>|</[^<>]*>\s*\Z)*+", re.DOTALL
-)
+_FILLER = re.compile(rb"(?:\s|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\])?\s*>)*+", re.DOTALL)
+_START_TAG = re.compile(rb"""<[^\s<>/!?](?:[^<>"']|"[^<"]*"|'[^<']*')*+>""")
+_TAG_NAME = re.compile(rb"<([^\s<>/!?]+)")
+_LONE_END_TAG = re.compile(rb"</[^<>]*>" + _FILLER.pattern, re.DOTALL)
 _NAME_CHARACTER = re.compile(rb"[\w.:\x80-\xff-]")
 
+# A part of a file is its text and its kind: 'filler', 'sound', 'unfinished' or 'broken'.
+Part = tuple[bytes, str]
+
 
 def frame_elements(pieces: Iterable[bytes], cut: bytes, at_file_start: bool) -> Iterator[bytes]:
     """The top-level elements, sound or not, in the pieces left by splitting a file at `cut`."""
-    stretches = _rejoin_sections(_restore_cuts(pieces, cut, at_file_start))
-    for number, text in enumerate(stretches):
-        start = _BETWEEN_ELEMENTS.match(text).end()
-        if at_file_start and number == 0 and (root := _START_TAG.match(text, start)):
-            start = _BETWEEN_ELEMENTS.match(text, root.end()).end()
-        while start < len(text):
-            end = _element_end(text, start)
-            yield text[start:end].rstrip()
-            start = _BETWEEN_ELEMENTS.match(text, end).end()
-
-
-def _restore_cuts(pieces: Iterable[bytes], cut: bytes, at_file_start: bool) -> Iterator[bytes]:
+    stretches = _restore_cuts(iter(pieces), cut, at_file_start)
+    for text, kind in _rejoin(part for stretch in stretches for part in _split(stretch)):
+        if kind != "filler" and not _LONE_END_TAG.fullmatch(text):
+            yield text.rstrip()
+
+
+def _restore_cuts(pieces: Iterator[bytes], cut: bytes, at_file_start: bool) -> Iterator[bytes]:
     """Put the separator back, and rejoin pieces where it only began a longer tag name."""
-    pieces = iter(pieces)
     stretch = [next(pieces, b"")] if at_file_start else []
-    for piece in pieces:
-        if not _NAME_CHARACTER.match(piece):
-            yield b"".join(stretch)
-            stretch = []
+    for piece in chain(pieces, [None]):
+        if piece is None or not _NAME_CHARACTER.match(piece):
+            text = b"".join(stretch)
+            if at_file_start and (root := _START_TAG.match(text, _FILLER.match(text).end())):
+                text = text[root.end() :]
+            yield text
+            stretch, at_file_start = [], False
         stretch += (cut, piece)
-    yield b"".join(stretch)
-
 
-def _rejoin_sections(stretches: Iterator[bytes]) -> Iterator[bytes]:
-    """Rejoin stretches that were cut inside a comment, CDATA section or instruction.
 
-    A section that opens again before it closes was cut off, and must not swallow what follows.
+def _split(text: bytes) -> Iterator[Part]:
+    """Cut text into parts. A faulty element runs up to the next deletion notice."""
+    start = 0
+    while start < len(text):
+        kind, end = "filler", _FILLER.match(text, start).end()
+        if end == start:
+            kind, end = _measure_element(text, start)
+        if end is None:
+            notice = text.find(f"<{DELETION_TAG}".encode(), start + 1)
+            end = notice if notice >= 0 else len(text)
+        yield text[start:end], kind
+        start = end
+
+
+def _measure_element(text: bytes, start: int) -> tuple[str, int | None]:
+    """The kind of the element at `start`, and its end if it is sound."""
+    rest = memoryview(text)[start:]
+    with suppress(expat.ExpatError):
+        expat.ParserCreate("UTF-8").Parse(rest, True)
+        return "sound", len(text)
+
+    parser, open_tags, root_ends = expat.ParserCreate("UTF-8"), [], []
+
+    def close_tag(_name: str) -> None:
+        open_tags.pop()
+        if not open_tags:
+            root_ends.append(parser.CurrentByteIndex)
+
+    parser.StartElementHandler = lambda name, _attributes: open_tags.append(name)
+    parser.EndElementHandler = close_tag
+    kind = "broken"
+    with suppress(expat.ExpatError):
+        parser.Parse(rest, False)
+        kind = "unfinished"
+    if not root_ends:
+        return kind, None
+    if (tag := _START_TAG.match(text, start))[0].endswith(b"/>"):
+        return "sound", tag.end()
+    return "sound", text.index(b">", start + root_ends[0]) + 1
+
+
+def _rejoin(parts: Iterator[Part]) -> Iterator[Part]:
+    """Merge from an unfinished part to a later faulty one, if that makes them well-formed.
+
+    A sound part never ends a merge, so an element that was really cut off swallows no others.
     """
-    ahead: deque[bytes] = deque()
-
-    def stretches_until_closed(opener: bytes) -> int:
-        count = size = 0
-        while size < _LOOKAHEAD_BYTES:
-            if count == len(ahead):
-                if (following := next(stretches, None)) is None:
-                    break
-                ahead.append(following)
-            inside, closer, _ = ahead[count].partition(_SECTION_ENDS[opener])
-            count, size = count + 1, size + len(inside)
-            if opener in inside:
-                break
-            if closer:
-                return count
-        return 0
-
-    while (text := ahead.popleft() if ahead else next(stretches, None)) is not None:
-        while (opener := _open_section(text)) and (count := stretches_until_closed(opener)):
-            text += b"".join(ahead.popleft() for _ in range(count))
-        yield text
-
-
-def _open_section(text: bytes) -> bytes | None:
-    """The opener of the section in which `text` ends, if it ends in one."""
-    if b"!" not in text and b"?" not in text:
-        return None
-    return next((found[0] for found in _SECTION_OR_OPENER.finditer(text) if found[1]), None)
-
-
-def _element_end(text: bytes, start: int) -> int:
-    """Where the element at `start` ends. Without an end tag it runs up to a deletion notice."""
-    if tag := _START_TAG.match(text, start):
-        if tag[2]:
-            return tag.end()
-        end_tag = re.compile(rb"%s|<(/%s\s*>)" % (_SECTION, re.escape(tag[1])), re.DOTALL)
-        for found in end_tag.finditer(text, tag.end()):
-            if found[1]:
-                return found.end()
-    notice = text.find(b"<" + DELETION_TAG.encode(), start + 1)
-    return notice if notice >= 0 else len(text)
+    window: list[Part] = []
+    for part in parts:
+        window.append(part)
+        if part[1] in ("unfinished", "broken"):
+            window = _merge_tail(window)
+        while window and (window[0][1] != "unfinished" or len(window) > _REJOIN_WINDOW):
+            yield window.pop(0)
+    yield from window
+
+
+def _merge_tail(window: list[Part]) -> list[Part]:
+    last = window[-1][0]
+    for at, (text, kind) in enumerate(window[:-1]):
+        if kind == "unfinished" and _may_end(text, last):
+            earlier = b"".join(part[0] for part in window[at:-1])
+            merged = _split(earlier + last)
+            head = next(merged)
+            if head[1] in ("filler", "sound") and len(head[0]) > len(earlier):
+                return [*window[:at], head, *merged]
+    return window
+
+
+def _may_end(beginning: bytes, text: bytes) -> bool:
+    """Whether `text` has the mark that would close the element or comment in `beginning`."""
+    name = _TAG_NAME.match(beginning)
+    return (b"</" + name[1] if name else b"-->") in text

@@ -57,6 +57,10 @@ class Store:
         commits = self._find(f"{_COMMIT_PREFIX}*")
         return int(commits[-1].rpartition(_COMMIT_PREFIX)[2]) if commits else -1
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return self.last_commit() < 0
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Commit]:
         """Collect changes, and publish them if the block ends without an error."""

@@ -24,7 +24,7 @@ _SIGHTINGS = "pmid bigint, revised_at timestamp, is_indexed boolean"
 def maintain_counts(updates: DataFrame, report: StoredReport) -> DataStreamWriter:
     """Keep a report current under revisions and deletions, once its baseline has been loaded."""
     changes = updates.select(*SUBJECT_UPDATE_COLUMNS)
-    return write_to_store(changes, report.store, report.refresh_in, first_commit=1)
+    return write_to_store(changes, report.store, report.merge_in, first_commit=1)
 
 
 def monitor_weekly_activity(

@@ -1,0 +1,27 @@
+"""Every analysis that SQL can state returns what DuckDB makes of that statement."""
+
+import pytest
+
+from arbordex import reference_sql
+from arbordex.analyses import analyses
+from tests.sql_check import assert_matches_sql
+
+STATEMENTS = reference_sql.statements()
+pytestmark = pytest.mark.parametrize("name", STATEMENTS)
+
+
+def check(spark, name, folder):
+    assert_matches_sql(analyses()[name](spark, folder), STATEMENTS[name], folder)
+
+
+def test_on_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_on_awkward_rows_with_shuffle_joins(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
