@@ -32,12 +32,12 @@ def branch(node: Column | str) -> Column:
 
 def parent(node: Column | str) -> Column:
     """The text before the last dot; null for a branch."""
-    return F.when(~is_branch(node), _first_segments(node, depth(node) - 1))
+    return F.when(~is_branch(node), first_segments(node, depth(node) - 1))
 
 
 def prefixes(node: Column | str) -> Column:
     """Each beginning that ends just before a dot, shortest first, then the node itself."""
-    return F.transform(F.sequence(F.lit(1), depth(node)), lambda n: _first_segments(node, n))
+    return F.transform(F.sequence(F.lit(1), depth(node)), lambda n: first_segments(node, n))
 
 
 def proper_prefixes(node: Column | str) -> Column:
@@ -60,5 +60,6 @@ def is_below(node: Column | str, root: str) -> Column:
     return _column(node).startswith(root + ".")
 
 
-def _first_segments(node: Column | str, count: Column) -> Column:
+def first_segments(node: Column | str, count: Column) -> Column:
+    """The beginning of a path that has `count` segments."""
     return F.call_function("substring_index", _column(node), F.lit("."), count)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from arbordex.functions.paths import DEFAULT_ROOT
 from arbordex.jobs.intake import log_descriptor_count
-from arbordex.operators.articles import node_article_counts
+from arbordex.operators.articles import article_outlines
+from arbordex.operators.outlines import count_nodes
 from arbordex.operators.reports import attach_names
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources import citation_xml, vocabulary_csv
@@ -79,7 +80,8 @@ def compare_live_counts(
     """Per node below `root`, the articles among all delivered records and among the live ones."""
 
     def counted(citations: DataFrame, name: str) -> DataFrame:
-        return node_article_counts(citations, vocabulary, root).withColumnRenamed("articles", name)
+        counts = count_nodes(article_outlines(citations, vocabulary, root), root)
+        return counts.withColumnRenamed("articles", name)
 
     all_counts, live_counts = counted(records, "all_articles"), counted(live, "live_articles")
     return attach_names(all_counts.join(live_counts, "tree_number", "left").fillna(0), vocabulary)

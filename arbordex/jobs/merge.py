@@ -6,15 +6,15 @@ and any number of times. A merge is one commit: a stop leaves the old state or t
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbordex.functions.paths import DEFAULT_ROOT
 from arbordex.operators.annotations import ANNOTATION_COLUMNS, annotate
-from arbordex.operators.articles import article_nodes, article_subjects, newest_records
+from arbordex.operators.articles import article_outlines, newest_records
 from arbordex.operators.joins import broadcast_if_small
+from arbordex.operators.outlines import count_node_changes, count_nodes
 from arbordex.operators.reports import attach_names
 from arbordex.operators.updates import (
     REVISION_ORDER,
@@ -102,7 +102,7 @@ class StoredAnnotations:
 class StoredReport:
     """Distinct articles per node below `root`, or per node of all branches if there is no root.
 
-    Each article's descriptors are stored beside the counts. A merge expands only the changed
+    Each article's outline is stored beside the counts. A merge expands only the changed
     articles to nodes, takes back what they gave before and adds what they give now.
     """
 
@@ -112,11 +112,10 @@ class StoredReport:
 
     def load(self, citations: DataFrame) -> None:
         """Start from the baseline, with the records of each article pooled."""
-        subjects = materialize(self._subjects_of(citations))
-        nodes = article_nodes(subjects.repartition("pmid"), self.vocabulary, self._closure)
-        counts = nodes.groupBy("tree_number").agg(F.count("*").alias("articles"))
+        outlines = materialize(self._outlines(citations))
+        counts = count_nodes(outlines, self.root)
         with self.store.commit(0) as commit:
-            self._table.load(commit, subjects)
+            self._table.load(commit, outlines)
             commit.replace("report", attach_names(counts, self.vocabulary))
 
     def merge(self, updates: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ class StoredReport:
         winners = _unapplied_winners(self.store, updates.select(*SUBJECT_UPDATE_COLUMNS))
         changed = broadcast_if_small(winners.select("pmid"))
         old = self._table.read().join(changed, "pmid", "left_semi")
-        new = materialize(self._subjects_of(winners.where(~is_deletion())))
+        new = materialize(self._outlines(winners.where(~is_deletion())))
         changes = materialize(attach_names(self._count_changes(old, new), self.vocabulary))
         remaining = changes.where(F.col("count_after") > 0)
         _apply(commit, self._table, winners, new)
@@ -142,14 +141,8 @@ class StoredReport:
         return self.store.read("report")
 
     def _count_changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        sign = F.col("sign")
-        moves = (
-            article_nodes(_signed(old, new).repartition("pmid"), self.vocabulary, self._closure)
-            .groupBy("pmid", "tree_number")
-            .agg(F.sum(sign).alias("sign"))
-            .groupBy("tree_number")
-            .agg(F.count_if(sign > 0).alias("gained"), F.count_if(sign < 0).alias("lost"))
-        )
+        articles = old.toDF("pmid", "old").join(new.toDF("pmid", "new"), "pmid", "full")
+        moves = count_node_changes(articles, self.root).select("tree_number", "gained", "lost")
         return (
             self.read()
             .select("tree_number", F.col("articles").alias("count_before"))
@@ -158,16 +151,12 @@ class StoredReport:
             .withColumn("count_after", F.col("count_before") + F.col("gained") - F.col("lost"))
         )
 
-    def _subjects_of(self, records: DataFrame) -> DataFrame:
-        return article_subjects(records, self.vocabulary, self.vocabulary.descriptors(self.root))
-
-    @cached_property
-    def _closure(self) -> DataFrame:
-        return materialize(self.vocabulary.closure(self.root))
+    def _outlines(self, records: DataFrame) -> DataFrame:
+        return article_outlines(records, self.vocabulary, self.root)
 
     @property
     def _table(self) -> ArticleTable:
-        return ArticleTable(self.store, "article_subjects")
+        return ArticleTable(self.store, "outlines")
 
 
 def _unapplied_winners(store: Store, updates: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from arbordex.storage.workspace import materialize
 
 DIMENSIONS = 32
 
+# A single shared article says something only about a descriptor that has few others.
+_RARE_ARTICLES = 10
 _MAX_BLOCKS = 64
 
 
@@ -28,7 +30,8 @@ def learn_embeddings(
     baskets = Baskets.of(citations, vocabulary)
     codes = assign_codes(baskets.descriptor_counts, ["descriptor_ui"])
     lift = F.col("articles") / F.col("articles_a") * baskets.total / F.col("articles_b")
-    pairs = baskets.pair_counts(1).where(lift > 1)
+    is_telling = (F.col("articles") > 1) | (F.least("articles_a", "articles_b") <= _RARE_ARTICLES)
+    pairs = baskets.pair_counts(1).where((lift > 1) & is_telling)
     for end, name in (("descriptor_a", "source"), ("descriptor_b", "target")):
         pairs = pairs.join(vocabulary.lookup(codes.drop("articles").toDF(end, name)), end)
     # Mutual information overrates chance meetings of rare descriptors, so support weighs in too.

@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbordex.operators.articles import article_node_sets, article_subjects
+from arbordex.operators.articles import article_branches
 from arbordex.operators.joins import broadcast_if_small
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources.tables import Tables
@@ -16,11 +16,10 @@ FIELDS = 20
 
 def cluster_articles(citations: DataFrame, vocabulary: Vocabulary, fields: int = FIELDS) -> DataFrame:
     """(pmid, cluster_no, distance), the last squared and to the mean of the cluster's members."""
-    subjects = article_subjects(citations, vocabulary)
-    articles = materialize(article_node_sets(subjects, vocabulary, vocabulary.branches()))
+    articles = materialize(article_branches(citations, vocabulary))
     if articles.isEmpty():
         return articles.select("pmid", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    vectors = CountVectorizer(inputCol="nodes", outputCol="features").fit(articles).transform(articles)
+    vectors = CountVectorizer(inputCol="branches", outputCol="features").fit(articles).transform(articles)
     model = KMeans(k=fields, predictionCol="cluster_no", seed=0).fit(vectors)
     members = materialize(model.transform(vectors).drop("features"))
     return _distances_to_means(members)
@@ -34,7 +33,7 @@ def article_subject_clusters(spark: SparkSession, data_dir: str, fields: int = F
 
 def _distances_to_means(members: DataFrame) -> DataFrame:
     """For a 0/1 vector x, |x - mean|^2 is |mean|^2 plus 1 - 2 * mean for each branch of x."""
-    entries = members.select("pmid", "cluster_no", F.posexplode("nodes").alias("entry_no", "branch"))
+    entries = members.select("pmid", "cluster_no", F.posexplode("branches").alias("entry_no", "branch"))
     cluster = Window.partitionBy("cluster_no")
     means = materialize(
         entries.groupBy("cluster_no", "branch")

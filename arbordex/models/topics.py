@@ -11,12 +11,16 @@ from arbordex.operators.baskets import Baskets
 from arbordex.operators.joins import broadcast_if_small
 from arbordex.operators.ranking import top_per_group
 from arbordex.operators.vocabulary import Vocabulary
+from arbordex.session import task_count
 from arbordex.sources.tables import Tables
 from arbordex.storage.store import Store
 from arbordex.storage.workspace import materialize
 
 TOPICS = 20
 
+# The mini-batches add up to one pass over a large catalogue, and to several over a small one.
+_STEPS = 20
+_MIN_BATCH_ARTICLES = 2000
 _LABEL_DESCRIPTORS = 5
 _MIXTURES = "pmid bigint, mixture array<double>"
 _TOPIC_DESCRIPTORS = "topic_no int, descriptor_ui string, weight double"
@@ -31,8 +35,11 @@ def learn_topics(
         return
     vectorizer = CountVectorizer(inputCol="descriptors", outputCol="features")
     vectorizer = vectorizer.setVocabSize(baskets.descriptor_counts.count()).fit(baskets.articles)
-    vectors = materialize(vectorizer.transform(baskets.by_article).select("pmid", "features"))
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.25, learningOffset=1, seed=0).fit(vectors)
+    spread = baskets.articles.repartition(task_count(store.spark), "pmid")
+    vectors = materialize(vectorizer.transform(spread).select("pmid", "features"))
+    batch_share = min(max(1 / _STEPS, _MIN_BATCH_ARTICLES / baskets.total), 1.0)
+    learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1, seed=0)
+    model = learner.fit(vectors)
     mixture = vector_to_array("topicDistribution").alias("mixture")
     with store.commit() as commit:
         commit.replace("mixtures", model.transform(vectors).select("pmid", mixture))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbordex.functions.text import words
-from arbordex.operators.articles import described_articles
+from arbordex.operators.articles import article_subjects
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.storage.store import Commit
 
@@ -34,7 +34,7 @@ def in_split(name: str) -> Column:
 def article_words(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each article's known `descriptors`, and the `words` of its newest title and abstract."""
     texts = ["title", "abstract_text"]
-    articles = described_articles(citations, vocabulary, texts)
+    articles = article_subjects(citations, vocabulary, attributes=texts)
     return articles.select("pmid", "descriptors", words(*texts).alias("words"))
 
 

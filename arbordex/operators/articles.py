@@ -1,9 +1,8 @@
 """From delivered records to articles: one pmid with the headings of all its records pooled.
 
-Pooling is the only shuffle here, and it moves one short row per article: each task first merges
-the records that it holds, and a pooled set cannot outgrow the vocabulary, so a pmid with a large
-share of the records costs no more than another. The much larger expansion to nodes happens after
-that shuffle and reuses its partitioning.
+Pooling takes one shuffle, of one short row per article. Each task first merges the records that it
+holds, and a pooled set cannot outgrow the vocabulary, so a pmid with a large share of the records
+costs no more than another.
 """
 
 from collections.abc import Sequence
@@ -20,99 +19,68 @@ def newest_records(citations: DataFrame) -> DataFrame:
     return citations.groupBy("pmid").agg(newest).select("newest.*")
 
 
-def article_subjects(
+def pool(
     citations: DataFrame,
-    vocabulary: Vocabulary,
-    among: DataFrame | None = None,
+    values: DataFrame,
+    name: str,
+    attributes: Sequence[str] = (),
+    flags: Sequence[str] = (),
     keys: Sequence[str] = ("pmid",),
 ) -> DataFrame:
-    """The sorted, distinct, known `descriptors` of each article that has any.
+    """One row per article, with the sorted set `name` of what its descriptors stand for.
 
-    `among`, a table derived from the vocabulary, narrows the descriptors to those that it lists.
+    `values` has two columns, a descriptor and a value, and is already marked for broadcast if it
+    fits. `attributes` are taken from the article's highest version, and each Boolean column in
+    `flags` becomes true if it is for any record. With either, articles whose set is empty stay.
     """
-    wanted = (vocabulary.lines if among is None else among).select("descriptor_ui")
+    values = values.toDF("descriptor_ui", "value")
+    pooled = F.sort_array(F.collect_set("value")).alias(name)
+    if not attributes and not flags:
+        listed = F.explode("headings.descriptor_ui").alias("descriptor_ui")
+        return citations.select(*keys, listed).join(values, "descriptor_ui").groupBy(*keys).agg(pooled)
+
+    # The attributes ride on each record's first heading, so one scan and one shuffle serve both.
+    listed = F.posexplode_outer("headings.descriptor_ui").alias("entry_no", "descriptor_ui")
+    is_first = F.coalesce("entry_no", F.lit(0)) == 0
+    record = F.when(is_first, F.struct("pmid_version", *attributes)).alias("record")
+    newest = F.max_by("record", "record.pmid_version").alias("newest")
     return (
-        citations.select(*keys, F.explode("headings.descriptor_ui").alias("descriptor_ui"))
-        .join(vocabulary.lookup(wanted), "descriptor_ui", "left_semi")
+        citations.select(*keys, "pmid_version", *attributes, *flags, listed)
+        .join(values, "descriptor_ui", "left")
+        .where(is_first | F.col("value").isNotNull())
+        .select(*keys, record, *flags, "value")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("descriptor_ui")).alias("descriptors"))
+        .agg(newest, *(F.bool_or(flag).alias(flag) for flag in flags), pooled)
+        .select(*keys, *(f"newest.{attribute}" for attribute in attributes), *flags, name)
     )
 
 
-def described_articles(
-    citations: DataFrame,
-    vocabulary: Vocabulary,
-    attributes: Sequence[str],
-    among: DataFrame | None = None,
-    flags: Sequence[str] = (),
-) -> DataFrame:
-    """Every article with the `attributes` of its highest version and its known `descriptors`.
-
-    Unlike `article_subjects`, this keeps articles whose set is empty. One scan and one shuffle
-    serve both parts, because the attributes ride on the first heading of each record. Each Boolean
-    column in `flags` becomes true if it is for any of the article's records.
-    """
-    wanted = (vocabulary.lines if among is None else among).select("descriptor_ui").distinct()
-    entries = citations.select(
-        "pmid",
-        "pmid_version",
-        *flags,
-        F.struct(*attributes).alias("attributes"),
-        F.posexplode_outer("headings.descriptor_ui").alias("entry_no", "entry"),
-    ).join(vocabulary.lookup(wanted), F.col("entry") == F.col("descriptor_ui"), "left")
-    is_first = F.coalesce("entry_no", F.lit(0)) == 0
-    return (
-        entries.where(is_first | F.col("descriptor_ui").isNotNull())
-        .select(
-            "pmid",
-            "descriptor_ui",
-            *flags,
-            F.when(is_first, F.struct("pmid_version", "attributes")).alias("record"),
-        )
-        .groupBy("pmid")
-        .agg(
-            F.max_by("record.attributes", "record.pmid_version").alias("attributes"),
-            F.sort_array(F.collect_set("descriptor_ui")).alias("descriptors"),
-            *(F.bool_or(flag).alias(flag) for flag in flags),
-        )
-        .select("pmid", "attributes.*", *flags, "descriptors")
-    )
+def article_subjects(citations: DataFrame, vocabulary: Vocabulary, **options) -> DataFrame:
+    """Pool each article's known `descriptors`. The options are those of `pool`."""
+    known = vocabulary.descriptors().withColumn("value", F.col("descriptor_ui"))
+    return pool(citations, vocabulary.lookup(known), "descriptors", **options)
 
 
-def _expand(articles: DataFrame, vocabulary: Vocabulary, closure: DataFrame | None) -> DataFrame:
-    closure = vocabulary.closure() if closure is None else closure
-    return (
-        articles.withColumn("descriptor_ui", F.explode("descriptors"))
-        .join(vocabulary.lookup(closure), "descriptor_ui")
-        .drop("descriptors", "descriptor_ui")
-    )
+def article_branches(citations: DataFrame, vocabulary: Vocabulary, **options) -> DataFrame:
+    """Pool each article's top-level `branches`. The options are those of `pool`."""
+    return pool(citations, vocabulary.lookup(vocabulary.branches()), "branches", **options)
 
 
-def article_nodes(
-    articles: DataFrame,
-    vocabulary: Vocabulary,
-    closure: DataFrame | None = None,
-    flags: Sequence[str] = (),
+def article_outlines(
+    citations: DataFrame, vocabulary: Vocabulary, below: str | None = None, **options
 ) -> DataFrame:
-    """Replace `descriptors` by one row per distinct tree_number that the article falls under.
+    """Pool each article's `outline`, of one subtree or of the whole hierarchy.
 
-    `closure` limits the nodes to a part of the vocabulary's closure. Each Boolean column in `flags`
-    becomes true if it is for any way in which the article reaches the node.
+    `arbordex.operators.outlines` tells what an outline is. The options are those of `pool`.
     """
-    expanded = _expand(articles, vocabulary, closure)
-    if not flags:
-        return expanded.distinct()
-    keys = expanded.drop(*flags).columns
-    return expanded.groupBy(*keys).agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    entries = vocabulary.lookup(vocabulary.outline_entries(below))
+    return pool(citations, entries, "outline", **options)
 
 
-def article_node_sets(
-    articles: DataFrame, vocabulary: Vocabulary, closure: DataFrame, node: str = "tree_number"
-) -> DataFrame:
-    """Replace `descriptors` by `nodes`, the sorted distinct values of the closure's `node`."""
-    carried = [name for name in articles.columns if name != "descriptors"]
-    expanded = _expand(articles, vocabulary, closure.select("descriptor_ui", node))
-    return expanded.groupBy(*carried).agg(F.sort_array(F.collect_set(node)).alias("nodes"))
+def article_node_codes(citations: DataFrame, vocabulary: Vocabulary, codes: DataFrame) -> DataFrame:
+    """Pool as `nodes` the code of each of an article's nodes that (tree_number, code) rows list."""
+    closure = vocabulary.closure().join(vocabulary.lookup(codes), "tree_number")
+    return pool(citations, vocabulary.lookup(closure.select("descriptor_ui", "code")), "nodes")
 
 
 def subtree_membership(citations: DataFrame, vocabulary: Vocabulary, root: str) -> DataFrame:
@@ -124,13 +92,3 @@ def subtree_membership(citations: DataFrame, vocabulary: Vocabulary, root: str)
         .groupBy("pmid")
         .agg((F.count("is_member") > 0).alias("in_subtree"))
     )
-
-
-def node_article_counts(
-    citations: DataFrame, vocabulary: Vocabulary, below: str | None = None
-) -> DataFrame:
-    """The distinct `articles` at or below each tree_number that has any."""
-    among = None if below is None else vocabulary.descriptors(below)
-    articles = article_subjects(citations, vocabulary, among)
-    nodes = article_nodes(articles, vocabulary, vocabulary.closure(below))
-    return nodes.groupBy("tree_number").agg(F.count("*").alias("articles"))

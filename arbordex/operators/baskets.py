@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbordex.operators.articles import article_nodes, article_subjects
+from arbordex.operators.articles import article_subjects
 from arbordex.operators.joins import join_lookup
 from arbordex.operators.pairs import pairs_within
+from arbordex.operators.ranking import assign_codes
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.session import task_count
 from arbordex.storage.workspace import materialize
@@ -26,11 +27,6 @@ class Baskets:
         """Pool the catalogue once, so that the several passes of an analysis read only the sets."""
         return cls(materialize(article_subjects(citations, vocabulary)), vocabulary)
 
-    @property
-    def by_article(self) -> DataFrame:
-        """The sets partitioned by pmid, so that what they expand to regroups without a shuffle."""
-        return self.articles.repartition(task_count(self.articles.sparkSession), "pmid")
-
     @cached_property
     def total(self) -> int:
         """The number of articles."""
@@ -42,11 +38,6 @@ class Baskets:
         descriptors = self.articles.select(F.explode("descriptors").alias("descriptor_ui"))
         return materialize(descriptors.groupBy("descriptor_ui").agg(F.count("*").alias("articles")))
 
-    def node_counts(self, closure: DataFrame) -> DataFrame:
-        """The number of `articles` under each tree_number of a closure, computed once."""
-        nodes = article_nodes(self.by_article, self.vocabulary, closure)
-        return materialize(nodes.groupBy("tree_number").agg(F.count("*").alias("articles")))
-
     def pair_counts(self, min_articles: int) -> DataFrame:
         """Pairs descriptor_a < descriptor_b that share at least `min_articles` `articles`.
 
@@ -54,9 +45,9 @@ class Baskets:
         """
         pairs = pairs_within(self.articles, "descriptors", "descriptor_a", "descriptor_b")
         shared = pairs.groupBy("descriptor_a", "descriptor_b").agg(F.count("*").alias("articles"))
-        return self.with_totals(shared.where(F.col("articles") >= min_articles))
+        return self._with_totals(shared.where(F.col("articles") >= min_articles))
 
-    def with_totals(self, pairs: DataFrame) -> DataFrame:
+    def _with_totals(self, pairs: DataFrame) -> DataFrame:
         """Add articles_a and articles_b, the totals of descriptor_a and descriptor_b."""
         joined = pairs
         for end in "ab":
@@ -71,7 +62,8 @@ class Baskets:
         set's own stem. MLlib's FPGrowth is no substitute: it has no size limit, so a few copies
         of one article with a hundred headings would make it list 2^100 sets.
         """
-        stems = _extend(self._frequent_parts(min_articles), "item_1")
+        lists = self.by_rarity(min_articles).groupBy("descriptors").count()
+        stems = _extend(materialize(lists.toDF("rest", "articles")), "item_1")
         levels = []
         for size in range(2, max_size + 1):
             *stem, last = items = [f"item_{number}" for number in range(1, size + 1)]
@@ -86,19 +78,26 @@ class Baskets:
                 stems = _extend(pruned.drop("partners"), last)
         return reduce(DataFrame.unionByName, levels)
 
-    def _frequent_parts(self, min_articles: int) -> DataFrame:
-        """The distinct lists `rest` of frequent descriptors, rarest first, with their `articles`."""
+    def by_rarity(self, min_articles: int = 1) -> DataFrame:
+        """Per pmid, the `descriptors` that enough articles have, rarest first."""
         frequent = self.descriptor_counts.where(F.col("articles") >= min_articles)
-        by_rarity = F.sort_array(F.collect_list(F.struct("articles", "descriptor_ui")))
-        parts = (
-            self.by_article.select("pmid", F.explode("descriptors").alias("descriptor_ui"))
-            .join(self.vocabulary.lookup(frequent), "descriptor_ui")
+        ordered = F.sort_array(F.collect_list(F.struct("articles", "descriptor_ui")))
+        return self._regroup(frequent, ordered["descriptor_ui"].alias("descriptors"))
+
+    def rarity_tokens(self) -> DataFrame:
+        """Per pmid, its descriptors as ascending int `tokens`; rarer ones have lower numbers."""
+        codes = assign_codes(self.descriptor_counts, ["articles", "descriptor_ui"])
+        return self._regroup(codes, F.sort_array(F.collect_list("code")).alias("tokens"))
+
+    def _regroup(self, per_descriptor: DataFrame, aggregate: Column) -> DataFrame:
+        """Aggregate a descriptor table over each set. Sets are shuffled before they are exploded."""
+        return (
+            self.articles.repartition(task_count(self.articles.sparkSession), "pmid")
+            .select("pmid", F.explode("descriptors").alias("descriptor_ui"))
+            .join(self.vocabulary.lookup(per_descriptor), "descriptor_ui")
             .groupBy("pmid")
-            .agg(by_rarity["descriptor_ui"].alias("rest"))
-            .groupBy("rest")
-            .agg(F.count("*").alias("articles"))
+            .agg(aggregate)
         )
-        return materialize(parts)
 
 
 def _extend(stems: DataFrame, item: str) -> DataFrame:

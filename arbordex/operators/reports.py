@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_ROOT
-from arbordex.operators.articles import node_article_counts
+from arbordex.operators.articles import article_outlines
+from arbordex.operators.outlines import count_nodes
 from arbordex.operators.vocabulary import Vocabulary
 
 PREVIEW_ROWS = 100
@@ -61,5 +62,5 @@ def citation_report(
     citations: DataFrame, vocabulary: Vocabulary, root: str = DEFAULT_ROOT
 ) -> DataFrame:
     """The same report straight from records; headings outside the subtree are never expanded."""
-    counts = node_article_counts(citations, vocabulary, below=root)
+    counts = count_nodes(article_outlines(citations, vocabulary, root), root)
     return order_report(attach_names(counts, vocabulary))

@@ -1,18 +1,16 @@
 """Saved Boolean subject searches, all answered in one pass over the articles."""
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbordex.operators.articles import article_nodes, article_subjects
+from arbordex.operators.articles import pool
 from arbordex.operators.joins import broadcast_if_small
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.storage.workspace import materialize
 
-_ROLES = ["all_of", "any_of", "none_of"]
-
 
 @dataclass(frozen=True)
 class SavedSearches:
@@ -20,7 +18,7 @@ class SavedSearches:
 
     An article matches if it falls under every all_of node, under some any_of node where there are
     any, and under no none_of node. A search without all_of and any_of nodes matches nothing.
-    Searches are indexed by node, so an article meets only those that name one of its nodes.
+    Searches are indexed by node, so an article is tested only against those that it could match.
     """
 
     searches: DataFrame
@@ -28,40 +26,41 @@ class SavedSearches:
 
     def match(self, citations: DataFrame, keys: tuple[str, ...] = ("pmid",)) -> DataFrame:
         """One (search_id, *keys) row per match; rows that are equal in `keys` are pooled."""
-        articles = article_subjects(citations, self.vocabulary, self._closure, keys)
         return (
-            article_nodes(articles, self.vocabulary, self._closure)
-            .join(self._terms, "tree_number")
-            .groupBy("search_id", *keys)
-            .agg(
-                (F.count_if("all_of") == F.max("required_nodes")).alias("has_all"),
-                F.bool_or("settles_any").alias("has_any"),
-                F.bool_or("none_of").alias("is_excluded"),
-            )
-            .where(F.col("has_all") & F.col("has_any") & ~F.col("is_excluded"))
+            pool(citations, self._searched_closure, "nodes", keys=keys)
+            .withColumn("trigger", F.explode("nodes"))
+            .join(self._index, "trigger")
+            .where(~F.arrays_overlap("none_of", "nodes"))
+            .where((F.size("any_of") == 0) | F.arrays_overlap("any_of", "nodes"))
+            .where((F.size("all_of") <= 1) | (F.size(F.array_except("all_of", "nodes")) == 0))
             .select("search_id", *keys)
+            .distinct()
         )
 
+    @property
+    def _cleaned(self) -> DataFrame:
+        roles = ["all_of", "any_of", "none_of"]
+        lists = {role: F.array_distinct(F.array_compact(role)) for role in roles}
+        return self.searches.withColumns({role: F.coalesce(lists[role], F.array()) for role in roles})
+
     @cached_property
-    def _terms(self) -> DataFrame:
-        """One row per search and node, with the node's roles and what the search demands."""
-        mentions = reduce(DataFrame.unionByName, map(self._mentions, _ROLES)).dropna()
-        terms = mentions.groupBy("search_id", "tree_number").agg(
-            *(F.bool_or(F.col("role") == role).alias(role) for role in _ROLES)
+    def _index(self) -> DataFrame:
+        """Each search under its most specific required node, or else under every alternative."""
+        has_required = F.size("all_of") > 0
+        by_length = F.transform("all_of", lambda node: F.struct(F.length(node), node.alias("node")))
+        longest = F.array(F.array_max(by_length)["node"])
+        index = self._cleaned.select(
+            F.explode(F.when(has_required, longest).otherwise(F.col("any_of"))).alias("trigger"),
+            "search_id",
+            "all_of",
+            F.when(has_required, F.col("any_of")).otherwise(F.array()).alias("any_of"),
+            "none_of",
         )
-        search = Window.partitionBy("search_id")
-        terms = (
-            terms.withColumn("required_nodes", F.count_if("all_of").over(search))
-            .withColumn("has_alternatives", F.bool_or("any_of").over(search))
-            .where((F.col("required_nodes") > 0) | F.col("has_alternatives"))
-            .withColumn("settles_any", F.col("any_of") | ~F.col("has_alternatives"))
-        )
-        return broadcast_if_small(materialize(terms))
+        return broadcast_if_small(materialize(index))
 
     @cached_property
-    def _closure(self) -> DataFrame:
-        return materialize(self.vocabulary.closure().join(self._terms, "tree_number", "left_semi"))
-
-    def _mentions(self, role: str) -> DataFrame:
-        node = F.explode(role).alias("tree_number")
-        return self.searches.select("search_id", F.lit(role).alias("role"), node)
+    def _searched_closure(self) -> DataFrame:
+        named = F.explode(F.concat("all_of", "any_of", "none_of")).alias("tree_number")
+        closure = self.vocabulary.closure()
+        searched = closure.join(self._cleaned.select(named), "tree_number", "left_semi")
+        return self.vocabulary.lookup(materialize(searched.select(*closure.columns)))

@@ -81,30 +81,33 @@ def weighted_page_rank(
 ) -> DataFrame:
     """(vertex, neighbours, score) of an undirected graph whose edges, given once, have a weight.
 
-    The edges are partitioned by target once. After that only the scores move, one per vertex.
+    The edges get integer ends and are partitioned by target once. After that only the scores
+    move, one per vertex.
     """
     edges = materialize(both_directions(edges))
     vertices = materialize(
-        edges.groupBy("source").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
+        edges.groupBy(F.col("source").alias("vertex"))
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    uniform = 1 / max(vertices.count(), 1)
+    sources = vertices.withColumnRenamed("vertex", "source")
+    targets = vertices.select(F.col("vertex").alias("target"), F.col("id").alias("target_id"))
     transitions = (
-        edges.join(vocabulary.lookup(vertices), "source")
-        .select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
-        .repartition(task_count(edges.sparkSession), "target")
+        edges.join(vocabulary.lookup(sources), "source")
+        .join(vocabulary.lookup(targets), "target")
+        .select("id", "target_id", (F.col("weight") / F.col("strength")).alias("share"))
+        .repartition(task_count(edges.sparkSession), "target_id")
         .persist()
     )
+    uniform = 1 / max(vertices.count(), 1)
     score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    scores = vertices.select("source", F.lit(uniform).alias("score"))
+    scores = vertices.select("id", F.lit(uniform).alias("score"))
     try:
         for iteration in range(1, iterations + 1):
-            received = transitions.join(vocabulary.lookup(scores), "source").groupBy("target")
-            scores = received.agg(score).toDF("source", "score")
+            received = transitions.join(vocabulary.lookup(scores), "id").groupBy("target_id")
+            scores = received.agg(score).toDF("id", "score")
             if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
         transitions.unpersist()
-    ranked = vertices.join(scores, "source")
-    return ranked.select(F.col("source").alias("vertex"), "neighbours", "score")
+    return vertices.join(scores, "id").select("vertex", "neighbours", "score")

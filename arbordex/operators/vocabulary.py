@@ -10,16 +10,13 @@ from arbordex.functions import paths
 from arbordex.operators.joins import ROW_OVERHEAD_BYTES
 from arbordex.session import broadcast_limit
 
-# Stands for the whole hierarchy; no real node is empty.
-TOP = ""
-
 
 @dataclass(frozen=True)
 class Vocabulary:
     """One edition of the vocabulary.
 
     `lines` has one row per descriptor and position: line_no, descriptor_ui, descriptor_name and
-    tree_number. Ancestors are worked out here, once per descriptor, and never per article.
+    tree_number.
     """
 
     lines: DataFrame
@@ -48,26 +45,10 @@ class Vocabulary:
         node = F.explode(paths.ancestors("tree_number")).alias("tree_number")
         return self.lines.select(node).distinct()
 
-    def closure(self, below: str | None = None) -> DataFrame:
+    def closure(self) -> DataFrame:
         """One (descriptor_ui, tree_number) row per node at or above a descriptor's positions."""
         node = F.explode(paths.ancestors("tree_number")).alias("tree_number")
-        if below is None:
-            return self.lines.select("descriptor_ui", node).distinct()
-        in_subtree = paths.is_below("tree_number", below)
-        nodes = self.lines.where(in_subtree).select("descriptor_ui", node)
-        return nodes.where(in_subtree).distinct()
-
-    def detailed_closure(self) -> DataFrame:
-        """The closure, with whether each node `is_position` and how many `positions` give it."""
-        positions = self.positions().withColumnRenamed("tree_number", "position")
-        return (
-            positions.withColumn("tree_number", F.explode(paths.ancestors("position")))
-            .groupBy("descriptor_ui", "tree_number")
-            .agg(
-                F.bool_or(F.col("tree_number") == F.col("position")).alias("is_position"),
-                F.count("*").cast("int").alias("positions"),
-            )
-        )
+        return self.lines.select("descriptor_ui", node).distinct()
 
     def branches(self) -> DataFrame:
         """The part of the closure that lies at the top level."""
@@ -75,11 +56,12 @@ class Vocabulary:
         branches = self.lines.select("descriptor_ui", branch)
         return branches.where(F.col("tree_number") != "").distinct()
 
-    def with_top(self, closure: DataFrame) -> DataFrame:
-        """Add the node TOP above all branches, so that one count also gives the overall total."""
-        placed = self.lines.where(paths.position("tree_number") != "")
-        top = placed.select("descriptor_ui", F.lit(TOP).alias("tree_number")).distinct()
-        return closure.unionByName(top)
+    def outline_entries(self, below: str | None = None) -> DataFrame:
+        """(descriptor_ui, entry): the positions, each with a closing dot, that outlines list."""
+        position = F.col("tree_number")
+        is_wanted = (position != "") if below is None else paths.is_below(position, below)
+        entry = F.concat(position, F.lit(".")).alias("entry")
+        return self.positions().where(is_wanted).select("descriptor_ui", entry)
 
     def node_lists(self) -> DataFrame:
         """The closure as one sorted array, tree_numbers, per descriptor_ui."""

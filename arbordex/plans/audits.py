@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arbordex.functions.text import ascii_upper
 from arbordex.operators.annotations import flatten_headings, is_major
-from arbordex.operators.articles import article_subjects, described_articles
+from arbordex.operators.articles import article_subjects
 from arbordex.operators.joins import broadcast_if_small
 from arbordex.sources.tables import Tables
 from arbordex.storage.workspace import materialize
@@ -38,7 +38,7 @@ def indexing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lists_an_id = F.array_max("headings.descriptor_ui").isNotNull()
     citations = tables.citations.withColumn("has_ids", lists_an_id)
     groups = ["journal_id", "pub_year"]
-    articles = described_articles(citations, tables.vocabulary, groups, flags=["has_ids"])
+    articles = article_subjects(citations, tables.vocabulary, attributes=groups, flags=["has_ids"])
     has_ids, is_annotated = F.col("has_ids"), F.size("descriptors") > 0
     return (
         articles.groupBy(*groups)

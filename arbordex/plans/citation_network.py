@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_ROOT
-from arbordex.operators.articles import article_node_sets, article_subjects, subtree_membership
+from arbordex.operators.articles import article_branches, article_node_codes, subtree_membership
 from arbordex.operators.citation_graph import (
     citing_links,
     join_both_ends,
@@ -25,9 +25,7 @@ def linked_article_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
     codes = assign_codes(vocabulary.nodes(), [paths.depth("tree_number").desc(), "tree_number"])
-    closure = vocabulary.closure().join(vocabulary.lookup(codes), "tree_number")
-    subjects = article_subjects(tables.citations, vocabulary)
-    articles = materialize(article_node_sets(subjects, vocabulary, closure, "code"))
+    articles = materialize(article_node_codes(tables.citations, vocabulary, codes))
     shared = F.array_intersect("nodes", "ref_nodes")
     compared = join_both_ends(citing_links(tables.links), articles).select(
         "pmid",
@@ -46,14 +44,12 @@ def linked_article_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_citation_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations from each branch to each other, whole (links) and shared out (weight)."""
     tables = Tables(spark, data_dir)
-    vocabulary = tables.vocabulary
-    subjects = article_subjects(tables.citations, vocabulary)
-    articles = materialize(article_node_sets(subjects, vocabulary, vocabulary.branches()))
+    articles = materialize(article_branches(tables.citations, tables.vocabulary))
     return (
         join_both_ends(citing_links(tables.links), articles)
-        .withColumn("weight", 1 / F.size("nodes") / F.size("ref_nodes"))
-        .withColumn("from_branch", F.explode("nodes"))
-        .withColumn("to_branch", F.explode("ref_nodes"))
+        .withColumn("weight", 1 / F.size("branches") / F.size("ref_branches"))
+        .withColumn("from_branch", F.explode("branches"))
+        .withColumn("to_branch", F.explode("ref_branches"))
         .groupBy("from_branch", "to_branch")
         .agg(F.count("*").alias("links"), F.sum("weight").alias("weight"))
     )

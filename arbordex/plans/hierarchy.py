@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbordex.functions import paths
-from arbordex.operators.articles import article_nodes, article_subjects
+from arbordex.operators.articles import pool
+from arbordex.operators.outlines import count_node_changes
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources.tables import Tables
 from arbordex.storage.store import Store
@@ -17,10 +18,16 @@ def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each descriptor's positions and their ancestors as a table for other tools."""
-    closure = Tables(spark, data_dir).vocabulary.detailed_closure()
-    depth = paths.depth("tree_number").alias("depth")
-    table = closure.select("descriptor_ui", "tree_number", depth, "is_position", "positions")
-    return Store.new(spark, "closure").publish("descriptor_closure", table)
+    positions = Tables(spark, data_dir).vocabulary.positions().toDF("descriptor_ui", "position")
+    closure = (
+        positions.withColumn("tree_number", F.explode(paths.ancestors("position")))
+        .groupBy("descriptor_ui", "tree_number", paths.depth("tree_number").alias("depth"))
+        .agg(
+            F.bool_or(F.col("tree_number") == F.col("position")).alias("is_position"),
+            F.count("*").cast("int").alias("positions"),
+        )
+    )
+    return Store.new(spark, "closure").publish("descriptor_closure", closure)
 
 
 def node_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,28 +88,17 @@ def vocabulary_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that would gain or lose articles under the next edition.
 
-    Both editions are merged into one closure, so the catalogue is read and shuffled once.
+    Both editions are pooled together, so the catalogue is read and shuffled once.
     """
     tables = Tables(spark, data_dir)
     old, new = tables.vocabulary, tables.next_vocabulary
+    in_old = old.outline_entries().withColumn("old", F.lit(True))
+    in_new = new.outline_entries().withColumn("new", F.lit(True))
+    entries = in_old.join(in_new, ["descriptor_ui", "entry"], "full")
+    entries = entries.select("descriptor_ui", F.struct("entry", "old", "new"))
     both = Vocabulary(old.lines.unionByName(new.lines))
-    closure = (
-        old.closure()
-        .withColumn("is_new", F.lit(False))
-        .unionByName(new.closure().withColumn("is_new", F.lit(True)))
-        .groupBy("descriptor_ui", "tree_number")
-        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
-    )
-    articles = article_subjects(tables.citations, both)
-    in_old, in_new = F.col("in_old"), F.col("in_new")
-    return (
-        article_nodes(articles, both, closure, flags=["in_old", "in_new"])
-        .groupBy("tree_number")
-        .agg(
-            F.count_if(in_old).alias("old_articles"),
-            F.count_if(in_new).alias("new_articles"),
-            F.count_if(~in_old).alias("gained"),
-            F.count_if(~in_new).alias("lost"),
-        )
-        .where(F.col("gained") + F.col("lost") > 0)
+    articles = pool(tables.citations, both.lookup(entries), "entries").select(
+        F.filter("entries", lambda entry: entry["old"])["entry"].alias("old"),
+        F.filter("entries", lambda entry: entry["new"])["entry"].alias("new"),
     )
+    return count_node_changes(articles).where(F.col("gained") + F.col("lost") > 0)

@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_OTHER_ROOT, DEFAULT_ROOT
 from arbordex.functions.statistics import exact_product, log10_hypergeometric_tail
-from arbordex.operators.articles import (
-    article_node_sets,
-    article_nodes,
-    article_subjects,
-    described_articles,
-)
-from arbordex.operators.baskets import Baskets
+from arbordex.operators.articles import article_node_codes, article_outlines, pool
+from arbordex.operators.outlines import TOP, count_nodes, outline_nodes
 from arbordex.operators.pairs import pairs_between, pairs_within
 from arbordex.operators.ranking import assign_codes
-from arbordex.operators.vocabulary import TOP
 from arbordex.sources.tables import Tables
 from arbordex.storage.workspace import materialize
 
@@ -32,10 +26,10 @@ def cross_subtree_matrix(
     """
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
-    closure = vocabulary.closure(root).unionByName(vocabulary.closure(other_root))
-    articles = described_articles(tables.citations, vocabulary, ["pub_year"], among=closure)
+    in_either = paths.is_below("tree_number", root) | paths.is_below("tree_number", other_root)
+    closure = vocabulary.lookup(vocabulary.closure().where(in_either))
     profiles = (
-        article_node_sets(articles, vocabulary, closure)
+        pool(tables.citations, closure, "nodes", attributes=["pub_year"])
         .groupBy("nodes")
         .agg(F.count("*").alias("articles"), F.min("pub_year").alias("first_year"))
         .withColumn("node_a", F.filter("nodes", lambda node: paths.is_below(node, root)))
@@ -52,18 +46,21 @@ def sibling_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that two children of one node share, which is why counts do not add up."""
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
-    children = vocabulary.closure().withColumn("parent", paths.parent("tree_number")).dropna()
-    sibling_sets = materialize(
-        article_subjects(tables.citations, vocabulary)
-        .withColumn("descriptor_ui", F.explode("descriptors"))
-        .join(vocabulary.lookup(children), "descriptor_ui")
+    outlines = materialize(article_outlines(tables.citations, vocabulary))
+    totals = count_nodes(outlines)
+    # An outline lists siblings one after the other, so each is found next to another one.
+    neighbour = paths.first_segments(paths.position("previous_entry"), paths.depth("tree_number"))
+    sibling_sets = (
+        outline_nodes(outlines)
+        .withColumns({"parent": paths.parent("tree_number"), "neighbour": neighbour})
+        .where(F.col("previous_entry").startswith(F.col("parent")))
+        .where(paths.parent("neighbour") == F.col("parent"))
+        .withColumn("sibling", F.explode(F.array("neighbour", "tree_number")))
         .groupBy("pmid", "parent")
-        .agg(F.sort_array(F.collect_set("tree_number")).alias("siblings"))
+        .agg(F.sort_array(F.collect_set("sibling")).alias("siblings"))
         .groupBy("parent", "siblings")
         .agg(F.count("*").alias("articles"))
     )
-    members = sibling_sets.withColumn("node", F.explode("siblings"))
-    totals = members.groupBy("node").agg(F.sum("articles"))
     either = F.col("articles_a") + F.col("articles_b") - F.col("articles")
     return (
         pairs_within(sibling_sets, "siblings", "node_a", "node_b")
@@ -84,12 +81,10 @@ def subtree_enrichment(
     log10_p is a one-sided hypergeometric test, not corrected for multiple testing.
     """
     tables = Tables(spark, data_dir)
-    vocabulary = tables.vocabulary
-    subjects = article_subjects(tables.citations, vocabulary)
+    outlines = article_outlines(tables.citations, tables.vocabulary)
+    is_under_root = F.exists("outline", lambda entry: paths.is_below(entry, root))
     counts = materialize(
-        article_node_sets(subjects, vocabulary, vocabulary.with_top(vocabulary.closure()))
-        .withColumn("is_under_root", F.array_contains("nodes", root))
-        .withColumn("tree_number", F.explode("nodes"))
+        outline_nodes(outlines.withColumn("is_under_root", is_under_root), top=True)
         .groupBy("tree_number")
         .agg(F.count("*").alias("articles"), F.count_if("is_under_root").alias("shared_articles"))
     )
@@ -112,14 +107,14 @@ def descriptor_similarity(spark: SparkSession, data_dir: str, root: str = DEFAUL
     """
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
-    baskets = Baskets.of(tables.citations, vocabulary)
-    closure = vocabulary.closure(root)
-    counts = baskets.node_counts(vocabulary.with_top(closure))
+    counts = materialize(count_nodes(article_outlines(tables.citations, vocabulary), root, top=True))
+    listed = tables.citations.select(F.explode("headings.descriptor_ui").alias("descriptor_ui"))
     preference = ["articles", paths.depth("tree_number").desc(), "tree_number"]
     nodes = assign_codes(counts, preference)
     members = (
-        closure.join(baskets.descriptor_counts, "descriptor_ui", "left_semi")
-        .join(nodes, "tree_number")
+        vocabulary.closure()
+        .join(vocabulary.lookup(nodes), "tree_number")
+        .join(listed.distinct(), "descriptor_ui")
         .groupBy("code")
         .agg(F.sort_array(F.collect_list("descriptor_ui")).alias("descriptors"))
     )
@@ -146,13 +141,11 @@ def frequent_node_pairs(spark: SparkSession, data_dir: str, min_share: float = 0
     """
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
-    baskets = Baskets.of(tables.citations, vocabulary)
-    counts = baskets.node_counts(vocabulary.with_top(vocabulary.closure()))
+    counts = materialize(count_nodes(article_outlines(tables.citations, vocabulary), top=True))
     is_frequent = F.col("articles") / _overall(counts, "articles") >= min_share
     frequent = counts.where(is_frequent & (F.col("tree_number") != TOP)).select("tree_number")
     codes = assign_codes(frequent, ["tree_number"])
-    closure = vocabulary.closure().join(vocabulary.lookup(codes), "tree_number")
-    node_sets = article_node_sets(baskets.by_article, vocabulary, closure, "code")
+    node_sets = article_node_codes(tables.citations, vocabulary, codes)
     return (
         pairs_within(node_sets.select("nodes"), "nodes", "code_a", "code_b")
         .groupBy("code_a", "code_b")

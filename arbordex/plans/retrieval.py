@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from arbordex.functions.paths import DEFAULT_ROOT
 from arbordex.operators.annotations import is_major
-from arbordex.operators.articles import article_node_sets, article_subjects
+from arbordex.operators.articles import article_subjects
 from arbordex.operators.baskets import Baskets
 from arbordex.operators.joins import fits_broadcast, join_lookup
-from arbordex.operators.ranking import assign_codes, top_per_group
+from arbordex.operators.ranking import top_per_group
 from arbordex.operators.search import SavedSearches
 from arbordex.operators.similar_sets import nearest_sets
 from arbordex.operators.vocabulary import Vocabulary
@@ -115,9 +115,11 @@ def _node_runs(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         baskets.articles.repartitionByRange(ranges, "pmid")
         .withColumn("range_no", F.spark_partition_id())
         .withColumn("descriptor_ui", F.explode("descriptors"))
+        .groupBy("descriptor_ui", "range_no")
+        .agg(F.collect_list("pmid").alias("pmids"))
         .join(vocabulary.lookup(vocabulary.closure()), "descriptor_ui")
         .groupBy("tree_number", "range_no")
-        .agg(F.sort_array(F.collect_set("pmid")).alias("pmids"))
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("pmids")))).alias("pmids"))
         .withColumn("length", F.size("pmids"))
     )
 
@@ -135,7 +137,9 @@ def related_articles(
     first `limit` + 1 articles are the only ones that can stand in any answer.
     """
     tables = Tables(spark, data_dir)
-    articles = _rarity_tokens(tables.citations, tables.vocabulary, min_descriptors)
+    subjects = article_subjects(tables.citations, tables.vocabulary)
+    well_indexed = materialize(subjects.where(F.size("descriptors") >= min_descriptors))
+    articles = materialize(Baskets(well_indexed, tables.vocabulary).rarity_tokens())
     sets = materialize(
         top_per_group(articles, ["tokens"], ["pmid"], limit + 1)
         .groupBy("tokens")
@@ -155,12 +159,3 @@ def related_articles(
         .where(F.col("pmid") != F.col("related_pmid"))
     )
     return top_per_group(candidates, ["pmid"], [F.desc("similarity"), "related_pmid"], limit)
-
-
-def _rarity_tokens(citations: DataFrame, vocabulary: Vocabulary, min_size: int) -> DataFrame:
-    """Each large enough descriptor set as ascending int `tokens`; rarer descriptors come first."""
-    subjects = article_subjects(citations, vocabulary).where(F.size("descriptors") >= min_size)
-    baskets = Baskets(materialize(subjects), vocabulary)
-    codes = assign_codes(baskets.descriptor_counts, ["articles", "descriptor_ui"])
-    coded = article_node_sets(baskets.by_article, vocabulary, codes, "code")
-    return materialize(coded.withColumnRenamed("nodes", "tokens"))

@@ -3,18 +3,17 @@
 Distinct counts do not add up the tree, so each figure here is counted from the articles.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_ROOT
 from arbordex.operators.annotations import explode_headings, flatten_headings, is_major
-from arbordex.operators.articles import (
-    article_node_sets,
-    article_subjects,
-    described_articles,
-)
+from arbordex.operators.articles import article_branches, article_subjects, pool
 from arbordex.operators.joins import broadcast_if_small
+from arbordex.operators.outlines import outline_nodes, stack_outlines
 from arbordex.operators.reports import attach_names
 from arbordex.operators.subject_graph import transitive_closure
 from arbordex.sources.tables import Tables
@@ -25,25 +24,11 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's distinct articles: all, as a major topic, and indexed at the node itself."""
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
-    closure = vocabulary.detailed_closure()
-    subjects = F.collect_set(F.struct("descriptor_ui", is_major().alias("is_major")))
-    counts = (
-        flatten_headings(tables.citations)
-        .join(vocabulary.lookup(vocabulary.descriptors()), "descriptor_ui", "left_semi")
-        .groupBy("pmid")
-        .agg(subjects.alias("subjects"))
-        .select("pmid", F.inline("subjects"))
-        .join(vocabulary.lookup(closure), "descriptor_ui")
-        .groupBy("pmid", "tree_number")
-        .agg(F.bool_or("is_major").alias("is_major"), F.bool_or("is_position").alias("is_direct"))
-        .groupBy("tree_number")
-        .agg(
-            F.count("*").alias("articles"),
-            F.count_if("is_major").alias("major_articles"),
-            F.count_if("is_direct").alias("direct_articles"),
-        )
-    )
-    return attach_names(vocabulary.nodes().join(counts, "tree_number", "left").fillna(0), vocabulary)
+    entries = vocabulary.lookup(vocabulary.outline_entries())
+    headings = flatten_headings(tables.citations).join(entries, "descriptor_ui")
+    counts = _count_with_major(headings.withColumn("is_major", is_major()))
+    every_node = vocabulary.nodes().join(counts, "tree_number", "left").fillna(0)
+    return attach_names(every_node, vocabulary)
 
 
 def descriptor_graph_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +43,10 @@ def descriptor_graph_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     families = reached.union(itself).toDF("member_ui", "descriptor_ui")
     sizes = families.groupBy("descriptor_ui").agg((F.count("*") - 1).alias("narrower"))
     counts = (
-        article_subjects(tables.citations, vocabulary)
-        .select("pmid", F.explode("descriptors").alias("member_ui"))
-        .join(broadcast_if_small(families), "member_ui")
+        pool(tables.citations, broadcast_if_small(families), "heads")
+        .select(F.explode("heads").alias("descriptor_ui"))
         .groupBy("descriptor_ui")
-        .agg(F.count_distinct("pmid").alias("articles"))
+        .agg(F.count("*").alias("articles"))
     )
     return sizes.join(counts, "descriptor_ui", "left").fillna(0)
 
@@ -97,22 +81,15 @@ def subject_qualifier_breakdown(
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
     named = F.filter("qualifiers", lambda qualifier: qualifier["qualifier_ui"].isNotNull())
-    either_major = (is_major() | is_major("qualifier.major_topic")).alias("is_major")
-    aspects = F.collect_set(F.struct("descriptor_ui", "qualifier.qualifier_ui", either_major))
-    return (
+    aspects = (
         explode_headings(tables.citations)
         .select("pmid", "heading.*")
-        .join(vocabulary.lookup(vocabulary.descriptors(root)), "descriptor_ui", "left_semi")
+        .join(vocabulary.lookup(vocabulary.outline_entries(root)), "descriptor_ui")
         .withColumn("qualifier", F.explode_outer(named))
-        .groupBy("pmid")
-        .agg(aspects.alias("aspects"))
-        .select("pmid", F.inline("aspects"))
-        .join(vocabulary.lookup(vocabulary.closure(root)), "descriptor_ui")
-        .groupBy("pmid", "tree_number", "qualifier_ui")
-        .agg(F.bool_or("is_major").alias("is_major"))
-        .groupBy("tree_number", "qualifier_ui")
-        .agg(F.count("*").alias("articles"), F.count_if("is_major").alias("major_articles"))
+        .withColumn("qualifier_ui", F.col("qualifier.qualifier_ui"))
+        .withColumn("is_major", is_major() | is_major("qualifier.major_topic"))
     )
+    return _count_with_major(aspects, root, by=["qualifier_ui"]).drop("direct_articles")
 
 
 def journal_subject_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,17 +122,32 @@ def branch_year_language_totals(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _count_with_major(
+    entries: DataFrame, below: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count each node's articles from (pmid, entry, is_major) rows: all, major and direct."""
+    outlines = entries.groupBy("pmid", *by).agg(
+        F.sort_array(F.collect_set("entry")).alias("whole"),
+        F.sort_array(F.collect_set(F.when(F.col("is_major"), F.col("entry")))).alias("major"),
+    )
+    nodes = outline_nodes(stack_outlines(outlines, "whole", "major"), below)
+    is_whole = F.col("kind") == "whole"
+    return nodes.groupBy("tree_number", *by).agg(
+        F.count_if(is_whole).alias("articles"),
+        F.count_if(~is_whole).alias("major_articles"),
+        F.count_if(is_whole & F.col("is_position")).alias("direct_articles"),
+    )
+
+
 def _branch_counts(tables: Tables, *attributes: str) -> DataFrame:
     """`articles` per branch and attribute values.
 
     first_articles counts an article only in its first branch, so that column can be summed over
     branches where a distinct count would need another pass.
     """
-    vocabulary = tables.vocabulary
-    articles = described_articles(tables.citations, vocabulary, attributes)
     return (
-        article_node_sets(articles, vocabulary, vocabulary.branches())
-        .select(*attributes, F.posexplode("nodes").alias("branch_no", "branch"))
+        article_branches(tables.citations, tables.vocabulary, attributes=attributes)
+        .select(*attributes, F.posexplode("branches").alias("branch_no", "branch"))
         .groupBy("branch", *attributes)
         .agg(
             F.count("*").alias("articles"),

@@ -1,16 +1,18 @@
 """How subjects develop over the years. An article's year is that of its highest version."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_ROOT
-from arbordex.operators.articles import article_nodes, described_articles
+from arbordex.operators.articles import article_outlines, article_subjects
 from arbordex.operators.joins import join_lookup
+from arbordex.operators.outlines import TOP, outline_nodes
 from arbordex.operators.pairs import pairs_within
 from arbordex.operators.ranking import top_per_group
 from arbordex.operators.reports import attach_names
-from arbordex.operators.vocabulary import TOP
 from arbordex.sources.tables import Tables
 from arbordex.storage.workspace import materialize
 
@@ -18,9 +20,7 @@ from arbordex.storage.workspace import materialize
 def subject_year_trend(spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Per node below `root` and year: articles, share of the year, change and running total."""
     tables = Tables(spark, data_dir)
-    vocabulary = tables.vocabulary
-    closure = vocabulary.with_top(vocabulary.closure(root))
-    nodes = article_nodes(_dated_articles(tables), vocabulary, closure)
+    nodes = outline_nodes(_dated(article_outlines, tables), root, top=True)
     counts = nodes.groupBy("tree_number", "pub_year").agg(F.count("*").alias("articles"))
     articles, is_top = F.col("articles"), F.col("tree_number") == TOP
     year_total = F.max(F.when(is_top, articles)).over(Window.partitionBy("pub_year"))
@@ -47,12 +47,12 @@ def emerging_subjects(
     tables = Tables(spark, data_dir)
     year = F.col("pub_year")
     articles = (
-        _dated_articles(tables)
+        _dated(article_outlines, tables)
         .where(year.between(last_year - 2 * period + 1, last_year))
-        .select("pmid", "descriptors", (year > last_year - period).alias("is_recent"))
+        .select("outline", (year > last_year - period).alias("is_recent"))
     )
     candidates = (
-        article_nodes(articles, tables.vocabulary)
+        outline_nodes(articles)
         .where(~paths.is_branch("tree_number"))
         .groupBy("tree_number")
         .agg(
@@ -71,7 +71,7 @@ def emerging_subjects(
 def article_subject_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article, the share of its subject pairs that no article of an earlier year has."""
     size = F.size("descriptors").cast("bigint")
-    articles = materialize(_dated_articles(Tables(spark, data_dir)).where(size > 1))
+    articles = materialize(_dated(article_subjects, Tables(spark, data_dir)).where(size > 1))
     pair = ["descriptor_a", "descriptor_b"]
     pairs = pairs_within(articles, "descriptors", *pair)
     debuts = materialize(pairs.groupBy(*pair).agg(F.min("pub_year").alias("pub_year")))
@@ -88,6 +88,6 @@ def article_subject_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dated_articles(tables: Tables) -> DataFrame:
-    articles = described_articles(tables.citations, tables.vocabulary, ["pub_year"])
+def _dated(pooling: Callable[..., DataFrame], tables: Tables) -> DataFrame:
+    articles = pooling(tables.citations, tables.vocabulary, attributes=["pub_year"])
     return articles.where(F.col("pub_year").isNotNull())

@@ -24,6 +24,7 @@ _NAME_CHARACTER = re.compile(rb"[\w.:\x80-\xff-]")
 
 # A part of a file is its text and its kind: 'filler', 'sound', 'unfinished' or 'broken'.
 Part = tuple[bytes, str]
+_WELL_FORMED = ("filler", "sound")
 
 
 def frame_elements(pieces: Iterable[bytes], cut: bytes, at_file_start: bool) -> Iterator[bytes]:
@@ -95,23 +96,25 @@ def _rejoin(parts: Iterator[Part]) -> Iterator[Part]:
     """
     window: list[Part] = []
     for part in parts:
-        window.append(part)
-        if part[1] in ("unfinished", "broken"):
-            window = _merge_tail(window)
+        window = _merge_tail([*window, part])
         while window and (window[0][1] != "unfinished" or len(window) > _REJOIN_WINDOW):
             yield window.pop(0)
     yield from window
 
 
 def _merge_tail(window: list[Part]) -> list[Part]:
-    last = window[-1][0]
-    for at, (text, kind) in enumerate(window[:-1]):
+    """Merge a faulty last part with the nearest unfinished part that it completes."""
+    last, last_kind = window[-1]
+    if last_kind in _WELL_FORMED:
+        return window
+    for at in reversed(range(len(window) - 1)):
+        text, kind = window[at]
         if kind == "unfinished" and _may_end(text, last):
             earlier = b"".join(part[0] for part in window[at:-1])
             merged = _split(earlier + last)
             head = next(merged)
-            if head[1] in ("filler", "sound") and len(head[0]) > len(earlier):
-                return [*window[:at], head, *merged]
+            if head[1] in _WELL_FORMED and len(head[0]) > len(earlier):
+                return _merge_tail([*window[:at], head, *merged])
     return window
 
 
