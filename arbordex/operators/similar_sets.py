@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from arbordex.operators.joins import join_lookup
 from arbordex.operators.ranking import top_per_group
 from arbordex.operators.subject_graph import both_directions
+from arbordex.session import task_count
 from arbordex.storage.workspace import materialize
 
 BUCKET_SIZE = 64
+SPARE_COMPARISONS = 1_000_000
 
 # Shuffling one bucket entry costs about as much as this many comparisons.
 _COMPARISONS_PER_ENTRY = 16
@@ -29,40 +31,56 @@ _ROUNDING_SLACK = 1e-9
 
 
 def nearest_sets(
-    sets: DataFrame, threshold: float, limit: int, bucket_size: int = BUCKET_SIZE
+    sets: DataFrame,
+    threshold: float,
+    limit: int,
+    bucket_size: int = BUCKET_SIZE,
+    spare_comparisons: int = SPARE_COMPARISONS,
 ) -> DataFrame:
     """(source, target, similarity) for each set's `limit` most similar others at `threshold`.
 
     `sets` has a set_id and ascending int `tokens`, and its sets are all different. Ties go to the
-    smaller set_id.
+    smaller set_id. The last two arguments change the cost and never the result: buckets of more
+    than `bucket_size` sets are split until they would take each task only `spare_comparisons`.
     """
+    settled, split = _sort_into_buckets(sets, threshold, bucket_size, spare_comparisons)
+    found = _compare_members(_union(settled), threshold, bucket_size)
+    if split:
+        found = found.unionByName(_compare_with_smallest(_union(split), threshold, limit))
+    nearness = Window.partitionBy("source").orderBy(F.desc("similarity"), "target")
+    ranked = found.withColumn("place", F.dense_rank().over(nearness))
+    return ranked.where(F.col("place") <= limit).drop("place").distinct()
+
+
+def _sort_into_buckets(
+    sets: DataFrame, threshold: float, bucket_size: int, spare_comparisons: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The entries of the buckets that are settled, and of those that were split, level by level.
+
+    An entry is a set in a bucket. It has the bucket's `members`, if the bucket is crowded, and its
+    `root`, the first-level bucket from which it descends.
+    """
+    members = F.col("members")
     entries = _extend(sets.withColumns({"bucket": F.lit(0), "used": F.lit(0)}), 1, threshold)
     entries = entries.withColumn("root", F.col("bucket"))
-    small, crowded, root_sizes, hopeless = [], [], None, []
+    settled, split, split_sizes = [], [], []
     while True:
-        sizes = entries.groupBy("root", "bucket").agg(F.count("*").alias("members"))
-        sizes = materialize(sizes.where(F.col("members") > bucket_size))
-        if sizes.isEmpty():
-            small.append(entries)
+        sizes = materialize(_bucket_sizes(entries, threshold).where(members > bucket_size))
+        entries = join_lookup(entries, sizes.drop("root"), ["bucket"], "left")
+        entries = entries.where(F.coalesce("is_viable", F.lit(True))).drop("is_viable")
+        sizes = sizes.where("is_viable")
+        comparisons = sizes.agg(F.sum(members**2)).first()[0] or 0
+        if comparisons <= spare_comparisons * task_count(sets.sparkSession):
             break
-        if root_sizes is None:
-            root_sizes = sizes.select("root", F.col("members").alias("root_members"))
-        hopeless.append(_hopeless_roots(sizes, root_sizes))
-        sized = join_lookup(entries, sizes.drop("root"), ["bucket"], "left")
-        small.append(sized.where(F.col("members").isNull()).drop("members"))
-        crowded.append(materialize(sized.where(F.col("members").isNotNull()).drop("members")))
-        worth_splitting = crowded[-1].join(hopeless[-1], "root", "left_anti")
-        entries = _extend(worth_splitting, len(crowded) + 1, threshold)
-
-    found = [_compare_members(_union(small).withColumn("blocks", F.lit(1)), threshold)]
-    if crowded:
-        blocks = F.ceil(F.col("root_members") / bucket_size).cast("int")
-        whole_roots = join_lookup(crowded[0], materialize(_union(hopeless)), ["root"])
-        found.append(_compare_members(whole_roots.withColumn("blocks", blocks), threshold))
-        found.append(_compare_with_smallest(_union(crowded), threshold, limit))
-    nearness = Window.partitionBy("source").orderBy(F.desc("similarity"), "target")
-    ranked = _union(found).withColumn("place", F.dense_rank().over(nearness))
-    return ranked.where(F.col("place") <= limit).drop("place").distinct()
+        settled.append(entries.where(members.isNull()))
+        split.append(materialize(entries.where(members.isNotNull())))
+        split_sizes.append(sizes)
+        hopeless = _hopeless_roots(_union(split_sizes))
+        promising = join_lookup(split[-1].drop("members"), hopeless, ["root"], "left_anti")
+        entries = _extend(promising, len(split) + 1, threshold)
+    if split:
+        settled.append(join_lookup(split[0], hopeless, ["root"], "left_semi"))
+    return [*settled, entries], split
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
@@ -82,14 +100,27 @@ def _extend(entries: DataFrame, depth: int, threshold: float) -> DataFrame:
     )
 
 
-def _hopeless_roots(sizes: DataFrame, root_sizes: DataFrame) -> DataFrame:
-    """First-level buckets that now cost more to split than to compare block by block.
+def _may_share() -> Column:
+    """The most tokens that an entry can share with a partner whom it first meets in this bucket."""
+    return F.col("depth") + F.size("tokens") - F.col("used")
+
+
+def _bucket_sizes(entries: DataFrame, threshold: float) -> DataFrame:
+    """Each bucket's `members`. It is_viable if one of them can be the smaller set of a pair."""
+    best_case = _may_share() / (2 * F.size("tokens") - _may_share())
+    return entries.groupBy("root", "bucket").agg(
+        F.count("*").alias("members"), F.bool_or(best_case >= threshold).alias("is_viable")
+    )
+
+
+def _hopeless_roots(sizes: DataFrame) -> DataFrame:
+    """The roots that have cost more to split than comparing all their members would.
 
     Near copies of a very long set stay together through exponentially many splits.
     """
-    entries = sizes.groupBy("root").agg(F.sum("members").alias("entries")).join(root_sizes, "root")
-    is_hopeless = F.col("entries") / F.col("root_members") * _COMPARISONS_PER_ENTRY
-    return entries.where(is_hopeless > F.col("root_members")).drop("entries")
+    root_members = F.max(F.when(F.col("bucket") == F.col("root"), F.col("members")))
+    is_hopeless = F.sum("members") * _COMPARISONS_PER_ENTRY > root_members**2
+    return sizes.groupBy("root").agg(is_hopeless.alias("hopeless")).where("hopeless").select("root")
 
 
 def _similarity(left: Column | str, right: Column | str) -> Column:
@@ -97,12 +128,13 @@ def _similarity(left: Column | str, right: Column | str) -> Column:
     return (shared / (F.size(left) + F.size(right) - shared)).alias("similarity")
 
 
-def _compare_members(entries: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs of each bucket. Its members are dealt into `blocks`, two to a group."""
-    own_block = F.pmod(F.hash("set_id"), F.col("blocks"))
-    may_share = (F.size("tokens") - F.col("used") + F.col("depth")).alias("may_share")
+def _compare_members(entries: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+    """The similar pairs of each bucket. A crowded one is dealt into blocks, two to a group."""
+    blocks = F.ceil(F.coalesce("members", F.lit(1)) / bucket_size).cast("int")
+    own_block = F.pmod(F.hash("set_id"), blocks)
+    may_share = _may_share().alias("may_share")
     groups = (
-        entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        entries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("bucket", F.least(own_block, "block"), F.greatest(own_block, "block"))
         .agg(F.collect_list(F.struct("set_id", "tokens", may_share)).alias("members"))
     )

@@ -28,16 +28,17 @@ def scattered(rng):
 
 
 @pytest.mark.parametrize(
-    ("make_sets", "threshold", "bucket_size"),
+    ("make_sets", "threshold", "bucket_size", "spare_comparisons"),
     [
-        (dense, 0.6, 8),
-        (near_copies, 0.6, 16),
-        (near_copies_of_a_long_set, 0.6, 16),
-        (scattered, 0.6, 64),
-        (scattered, 0.3, 3),
+        (dense, 0.6, 8, 0),
+        (dense, 0.6, 8, 10**9),
+        (near_copies, 0.6, 16, 0),
+        (near_copies_of_a_long_set, 0.6, 16, 0),
+        (scattered, 0.6, 64, 0),
+        (scattered, 0.3, 3, 0),
     ],
 )
-def test_equals_brute_force(spark, make_sets, threshold, bucket_size):
+def test_equals_brute_force(spark, make_sets, threshold, bucket_size, spare_comparisons):
     sets = list(dict.fromkeys(map(frozenset, make_sets(random.Random(1)))))
     expected = Counter()
     for source, own in enumerate(sets):
@@ -46,4 +47,4 @@ def test_equals_brute_force(spark, make_sets, threshold, bucket_size):
         expected.update((source, target, -negated) for negated, target in nearest)
     rows = [(set_id, sorted(tokens)) for set_id, tokens in enumerate(sets)]
     table = spark.createDataFrame(rows, "set_id bigint, tokens array<int>")
-    assert bag(nearest_sets(table, threshold, 3, bucket_size)) == expected
+    assert bag(nearest_sets(table, threshold, 3, bucket_size, spare_comparisons)) == expected
