@@ -34,7 +34,7 @@ _ARGUMENTS = {
     "annotations": {"help": "a folder of annotations"},
     "vocabulary": {"help": "the vocabulary CSV file"},
     "store": {"help": "the folder that holds this job's tables"},
-    "tables": {"help": "a folder of Parquet tables, each named NAME.parquet"},
+    "tables": {"help": "a folder of Parquet tables, each NAME.parquet, or a store with them"},
     "inbox": {"help": "the folder in which new files arrive"},
     "updates": {"help": "Parquet files with a batch of update messages"},
     "target": {"choices": ["catalogue", "annotations", "report"]},
@@ -94,7 +94,9 @@ def _branch_reports(spark: SparkSession, args: Arguments) -> None:
     report.run_branch_reports(report.open_annotations(spark, args.annotations), vocabulary, output)
 
 
-@_command("deliveries", "vocabulary", "store", "--record-tag", "--files-per-commit", "--max-commits")
+@_command(
+    "deliveries", "vocabulary", "store", "--record-tag", "--files-per-commit", "--max-commits"
+)
 def _annotate_resumable(spark: SparkSession, args: Arguments) -> None:
     """Annotate the files that the store has not finished, each exactly once."""
     options = {"files_per_commit": args.files_per_commit, "max_commits": args.max_commits}
@@ -158,7 +160,9 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     target.merge(spark.read.schema(schemas.UPDATES).parquet(args.updates))
 
 
-@_command("stream", "tables", "inbox", "store", "--root", "--record-tag", "--files-per-batch", "--every")
+@_command(
+    "stream", "tables", "inbox", "store", "--root", "--record-tag", "--files-per-batch", "--every"
+)
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a store current from the files in an inbox, resuming where the last run stopped."""
     writer = _stream_writer(spark, args)

@@ -21,8 +21,8 @@ def compact_archive(store: Store, source: str) -> DataFrame:
     """Publish a CSV annotation folder as the table `annotations`, each valid row once.
 
     The table is partitioned by branch and sorted by node, so a subtree report reads little else.
-    Invalid rows go to `quarantine` with their number of copies. Returns rows_read, rows_kept and
-    articles per branch.
+    Invalid rows go to `quarantined_rows` with their number of copies. Returns rows_read, rows_kept
+    and articles per branch.
     """
     lines = read_annotations_leniently(store.spark, source)
     counted = materialize(lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
@@ -37,7 +37,7 @@ def compact_archive(store: Store, source: str) -> DataFrame:
     table = valid.select(*ANNOTATION_COLUMNS, "branch").repartitionByRange(*layout)
     with store.commit() as commit:
         commit.replace("annotations", table.sortWithinPartitions(*layout), partition_by="branch")
-        commit.replace("quarantine", counted.where(~is_valid))
+        commit.replace("quarantined_rows", counted.where(~is_valid))
     return valid.groupBy("branch").agg(
         F.sum("copies").alias("rows_read"),
         F.count("*").alias("rows_kept"),
@@ -49,8 +49,8 @@ def repair_archive(store: Store, archive: DataFrame, vocabulary: Vocabulary) ->
     """Publish as `annotations` what the archive's headings give under `vocabulary`.
 
     The archive still tells which headings each article had, so the XML is not needed. Rows without
-    an article or descriptor go to `incomplete_rows`, headings whose descriptor is gone to
-    `unknown_headings`. Returns the annotations that the repair adds and removes.
+    an article or descriptor go to `quarantined_rows`, headings whose descriptor is gone to
+    `quarantined_headings`. Returns the annotations that the repair adds and removes.
     """
     is_complete = F.col("pmid").isNotNull() & F.col("descriptor_ui").isNotNull()
     stored = (
@@ -62,8 +62,8 @@ def repair_archive(store: Store, archive: DataFrame, vocabulary: Vocabulary) ->
     unknown = headings.where(F.col("tree_numbers").isNull()).drop("tree_numbers")
     with store.commit() as commit:
         commit.replace("annotations", explode_nodes(headings).select(*ANNOTATION_COLUMNS))
-        commit.replace("incomplete_rows", archive.where(~is_complete))
-        commit.replace("unknown_headings", unknown)
+        commit.replace("quarantined_rows", archive.where(~is_complete))
+        commit.replace("quarantined_headings", unknown)
 
     def changes(nodes: Column, kind: str) -> DataFrame:
         node = F.explode(nodes).alias("tree_number")

@@ -31,7 +31,8 @@ class Intake:
 
     def vocabulary(self, path: str) -> Vocabulary:
         """The accepted lines of a vocabulary file."""
-        parsed = materialize(vocabulary_csv.parse_lines(vocabulary_csv.read_lines(self.spark, path)))
+        lines = vocabulary_csv.read_lines(self.spark, path)
+        parsed = materialize(vocabulary_csv.parse_lines(lines))
         self._set_aside("vocabulary_lines", vocabulary_csv.rejected_lines(parsed))
         if self.strict:
             vocabulary_csv.fail_on_rejected_lines(parsed)

@@ -16,7 +16,7 @@ from arbordex.storage.workspace import materialize
 
 
 def load_vocabulary(store: Store, vocabulary_path: str) -> DataFrame:
-    """Publish a vocabulary file as the table `vocabulary`, its rejected lines as `quarantine`.
+    """Publish a vocabulary file as the tables `vocabulary` and `quarantined_lines`.
 
     Returns the status and the fields of every line.
     """
@@ -24,25 +24,25 @@ def load_vocabulary(store: Store, vocabulary_path: str) -> DataFrame:
     parsed = materialize(vocabulary_csv.mark_repeats(vocabulary_csv.parse_lines(lines)))
     with store.commit() as commit:
         commit.replace("vocabulary", vocabulary_csv.accepted_lines(parsed))
-        commit.replace("quarantine", vocabulary_csv.rejected_lines(parsed))
+        commit.replace("quarantined_lines", vocabulary_csv.rejected_lines(parsed))
     log_descriptor_count(Vocabulary(store.read("vocabulary")), vocabulary_path)
     return parsed.select("line_no", "status", *vocabulary_csv.FIELDS)
 
 
 def load_citations(store: Store, parsed: DataFrame) -> DataFrame:
-    """Publish judged elements as the tables `citations` and `quarantine`; return the first.
+    """Publish judged elements as `citations`, which is returned, and `quarantined_elements`.
 
     Headings and qualifiers stay nested, so every analysis of the catalogue runs on the result.
     """
     parsed = materialize(parsed)
     with store.commit() as commit:
         commit.replace("citations", citation_xml.records(parsed))
-        commit.replace("quarantine", citation_xml.faults(parsed))
+        commit.replace("quarantined_elements", citation_xml.faults(parsed))
     return store.read("citations")
 
 
 def validate_elements(store: Store, parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """Account for every judged element in the tables `status_counts` and `quarantine`.
+    """Account for every judged element in the tables `status_counts` and `quarantined_elements`.
 
     Returns each element's status and id. In strict mode any fault raises ValueError, after the
     tables that explain it have been written.
@@ -51,7 +51,7 @@ def validate_elements(store: Store, parsed: DataFrame, strict: bool = False) ->
     counts = parsed.groupBy("file_name", "status").agg(F.count("*").alias("elements"))
     with store.commit() as commit:
         commit.replace("status_counts", counts)
-        commit.replace("quarantine", citation_xml.faults(parsed))
+        commit.replace("quarantined_elements", citation_xml.faults(parsed))
     if strict:
         citation_xml.fail_on_faults(parsed)
     return parsed.drop("deleted_pmids", "xml_text")
@@ -70,7 +70,7 @@ def reconcile_records(store: Store, parsed: DataFrame, source_order: Column) ->
     last = mentions.groupBy("article").agg(F.max_by("record", "issued").alias("record"))
     with store.commit() as commit:
         commit.replace("live_records", last.select("record.*").where(F.col("pmid").isNotNull()))
-        commit.replace("quarantine", citation_xml.faults(parsed))
+        commit.replace("quarantined_elements", citation_xml.faults(parsed))
     return store.read("live_records")
 
 

@@ -11,7 +11,8 @@ runs AS (
         FROM held WHERE descriptor_ui IS NOT NULL)
   GROUP BY pmid, descriptor_ui, run)
 SELECT r.pmid, descriptor_ui,
-       (row_number() OVER (PARTITION BY r.pmid, descriptor_ui ORDER BY first_step))::INTEGER AS spell,
+       (row_number() OVER (PARTITION BY r.pmid, descriptor_ui ORDER BY first_step))::INTEGER
+         AS spell,
        a.update_id AS added_by, a.revised_at AS valid_from,
        z.update_id AS removed_by, z.revised_at AS valid_to
 FROM runs r

@@ -26,7 +26,7 @@ _MAX_BLOCKS = 64
 def learn_embeddings(
     citations: DataFrame, vocabulary: Vocabulary, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """(descriptor_ui, articles, embedding) of each descriptor that attracts another; unit length."""
+    """The `articles` and the unit-length `embedding` of each descriptor that attracts another."""
     baskets = Baskets.of(citations, vocabulary)
     codes = assign_codes(baskets.descriptor_counts, ["descriptor_ui"])
     lift = F.col("articles") / F.col("articles_a") * baskets.total / F.col("articles_b")

@@ -14,12 +14,15 @@ from arbordex.storage.workspace import materialize
 FIELDS = 20
 
 
-def cluster_articles(citations: DataFrame, vocabulary: Vocabulary, fields: int = FIELDS) -> DataFrame:
+def cluster_articles(
+    citations: DataFrame, vocabulary: Vocabulary, fields: int = FIELDS
+) -> DataFrame:
     """(pmid, cluster_no, distance), the last squared and to the mean of the cluster's members."""
     articles = materialize(article_branches(citations, vocabulary))
     if articles.isEmpty():
         return articles.select("pmid", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    vectors = CountVectorizer(inputCol="branches", outputCol="features").fit(articles).transform(articles)
+    vectorizer = CountVectorizer(inputCol="branches", outputCol="features").fit(articles)
+    vectors = vectorizer.transform(articles)
     model = KMeans(k=fields, predictionCol="cluster_no", seed=0).fit(vectors)
     members = materialize(model.transform(vectors).drop("features"))
     return _distances_to_means(members)
@@ -33,7 +36,7 @@ def article_subject_clusters(spark: SparkSession, data_dir: str, fields: int = F
 
 def _distances_to_means(members: DataFrame) -> DataFrame:
     """For a 0/1 vector x, |x - mean|^2 is |mean|^2 plus 1 - 2 * mean for each branch of x."""
-    entries = members.select("pmid", "cluster_no", F.posexplode("branches").alias("entry_no", "branch"))
+    entries = members.select("*", F.posexplode("branches").alias("entry_no", "branch"))
     cluster = Window.partitionBy("cluster_no")
     means = materialize(
         entries.groupBy("cluster_no", "branch")

@@ -32,7 +32,8 @@ def score_major_topics(store: Store, citations: DataFrame, vocabulary: Vocabular
     )
     weights = training.fit_logistic(features.where(is_training), _FEATURES)
     score = training.logistic_score(weights, _FEATURES).alias("score")
-    scored = features.where(~is_training).select("pmid", "descriptor_ui", "data_split", "label", score)
+    targets = features.where(~is_training)
+    scored = targets.select("pmid", "descriptor_ui", "data_split", "label", score)
     with store.commit() as commit:
         commit.replace("scores", scored)
         quality = training.area_under_roc(scored.where(training.in_split("test")))

@@ -15,7 +15,7 @@ from arbordex.operators.vocabulary import Vocabulary
 
 def newest_records(citations: DataFrame) -> DataFrame:
     """The record with the highest pmid_version of each article."""
-    newest = F.max_by(F.struct(*citations.columns), "pmid_version").alias("newest")
+    newest = F.max_by(F.struct(*citations.columns), F.struct("pmid_version")).alias("newest")
     return citations.groupBy("pmid").agg(newest).select("newest.*")
 
 
@@ -37,13 +37,14 @@ def pool(
     pooled = F.sort_array(F.collect_set("value")).alias(name)
     if not attributes and not flags:
         listed = F.explode("headings.descriptor_ui").alias("descriptor_ui")
-        return citations.select(*keys, listed).join(values, "descriptor_ui").groupBy(*keys).agg(pooled)
+        entries = citations.select(*keys, listed).join(values, "descriptor_ui")
+        return entries.groupBy(*keys).agg(pooled)
 
     # The attributes ride on each record's first heading, so one scan and one shuffle serve both.
     listed = F.posexplode_outer("headings.descriptor_ui").alias("entry_no", "descriptor_ui")
     is_first = F.coalesce("entry_no", F.lit(0)) == 0
     record = F.when(is_first, F.struct("pmid_version", *attributes)).alias("record")
-    newest = F.max_by("record", "record.pmid_version").alias("newest")
+    newest = F.max("record").alias("newest")
     return (
         citations.select(*keys, "pmid_version", *attributes, *flags, listed)
         .join(values, "descriptor_ui", "left")

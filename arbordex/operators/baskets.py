@@ -90,7 +90,7 @@ class Baskets:
         return self._regroup(codes, F.sort_array(F.collect_list("code")).alias("tokens"))
 
     def _regroup(self, per_descriptor: DataFrame, aggregate: Column) -> DataFrame:
-        """Aggregate a descriptor table over each set. Sets are shuffled before they are exploded."""
+        """Aggregate a descriptor table over each set, shuffling the sets before they explode."""
         return (
             self.articles.repartition(task_count(self.articles.sparkSession), "pmid")
             .select("pmid", F.explode("descriptors").alias("descriptor_ui"))

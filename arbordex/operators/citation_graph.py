@@ -89,7 +89,8 @@ def personalized_page_rank(
         wave.withColumn("score", F.col("score") * weight)
         for wave, weight in zip(waves, _wave_weights(masses, iterations))
     )
-    return reduce(DataFrame.unionByName, weighted).groupBy("pmid").agg(F.sum("score").alias("score"))
+    all_waves = reduce(DataFrame.unionByName, weighted)
+    return all_waves.groupBy("pmid").agg(F.sum("score").alias("score"))
 
 
 def _wave_weights(masses: list[float], iterations: int) -> list[float]:

@@ -10,7 +10,7 @@ A11 and A11.118, then A11.118.637, then A11.251, then C04. That needs no shuffle
 of (article, node) pairs, which outnumber the articles by about sixty to one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbordex.functions import paths
@@ -26,22 +26,32 @@ def outline_nodes(articles: DataFrame, below: str | None = None, top: bool = Fal
     outline's entry before the node. `below` keeps only the nodes below one; `top` adds a row for
     TOP, so that the same count also gives the number of all articles.
     """
-    node, entry, previous = F.col("tree_number"), F.col("entry"), F.col("previous_entry")
-    closed_node = F.concat(node, F.lit("."))
-    is_new = previous.isNull() | ~previous.startswith(closed_node)
-    is_wanted = (node != "") if below is None else paths.is_below(node, below)
-    levels = F.sequence(F.lit(0 if top else 1), paths.depth(entry) - 1)
+    entry, previous = F.col("entry"), F.col("previous_entry")
+    levels = _levels(entry, below)
+    if top:
+        levels = F.when(previous.isNull(), F.array_prepend(levels, 0)).otherwise(levels)
+    closed_node = F.concat("tree_number", F.lit("."))
     return (
         articles.select("*", F.posexplode("outline").alias("entry_no", "entry"))
         .withColumn("previous_entry", F.get("outline", F.col("entry_no") - 1))
+        .withColumn("opens_branch", ~paths.branch(entry).eqNullSafe(paths.branch(previous)))
         .withColumn("level", F.explode(levels))
         .withColumn("tree_number", paths.first_segments(entry, F.col("level")))
-        .where(F.when(F.col("level") == 0, previous.isNull()).otherwise(is_new & is_wanted))
+        .where(F.col("opens_branch") | ~previous.startswith(closed_node))
         .withColumn("is_position", closed_node == entry)
-        .drop("outline", "entry_no", "entry", "level")
+        .drop("outline", "entry_no", "entry", "opens_branch", "level")
     )
 
 
+def _levels(entry: Column, below: str | None) -> Column:
+    """The depths of an entry's nodes that are not empty and lie below `below`."""
+    last = paths.depth(entry) - 1
+    if below is None:
+        return F.sequence(F.when(entry.startswith("."), 2).otherwise(1), last)
+    is_inside = paths.is_below(entry, below) & (entry != f"{below}.")
+    return F.when(is_inside, F.sequence(paths.depth(F.lit(below)) + 1, last)).otherwise(F.array())
+
+
 def count_nodes(articles: DataFrame, below: str | None = None, top: bool = False) -> DataFrame:
     """The distinct `articles` at or below each tree_number that has any."""
     nodes = outline_nodes(articles.select("outline"), below, top)

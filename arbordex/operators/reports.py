@@ -43,7 +43,9 @@ def order_report(report: DataFrame) -> DataFrame:
     return report.orderBy(*report_order())
 
 
-def preview(annotations: DataFrame, root: str = DEFAULT_ROOT, rows: int = PREVIEW_ROWS) -> DataFrame:
+def preview(
+    annotations: DataFrame, root: str = DEFAULT_ROOT, rows: int = PREVIEW_ROWS
+) -> DataFrame:
     """Some annotations from before (stage 'input') and after (stage 'subtree') the filter."""
     before = annotations.limit(rows).select(F.lit("input").alias("stage"), "*")
     after = filter_subtree(annotations, root).limit(rows)

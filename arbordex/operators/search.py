@@ -1,9 +1,6 @@
 """Saved Boolean subject searches, all answered in one pass over the articles."""
 
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbordex.operators.articles import pool
@@ -11,8 +8,9 @@ from arbordex.operators.joins import broadcast_if_small
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.storage.workspace import materialize
 
+_ROLES = ["all_of", "any_of", "none_of"]
+
 
-@dataclass(frozen=True)
 class SavedSearches:
     """Searches over nodes, each node standing for its whole subtree.
 
@@ -21,8 +19,13 @@ class SavedSearches:
     Searches are indexed by node, so an article is tested only against those that it could match.
     """
 
-    searches: DataFrame
-    vocabulary: Vocabulary
+    def __init__(self, searches: DataFrame, vocabulary: Vocabulary) -> None:
+        cleaned = searches.withColumns({role: _listed_nodes(role) for role in _ROLES})
+        named = cleaned.select(F.explode(F.concat(*_ROLES)).alias("tree_number"))
+        searched = vocabulary.closure().join(named, "tree_number", "left_semi")
+        searched = materialize(searched.select("descriptor_ui", "tree_number"))
+        self._searched_closure = vocabulary.lookup(searched)
+        self._index = broadcast_if_small(materialize(_index_by_trigger(cleaned)))
 
     def match(self, citations: DataFrame, keys: tuple[str, ...] = ("pmid",)) -> DataFrame:
         """One (search_id, *keys) row per match; rows that are equal in `keys` are pooled."""
@@ -37,30 +40,20 @@ class SavedSearches:
             .distinct()
         )
 
-    @property
-    def _cleaned(self) -> DataFrame:
-        roles = ["all_of", "any_of", "none_of"]
-        lists = {role: F.array_distinct(F.array_compact(role)) for role in roles}
-        return self.searches.withColumns({role: F.coalesce(lists[role], F.array()) for role in roles})
 
-    @cached_property
-    def _index(self) -> DataFrame:
-        """Each search under its most specific required node, or else under every alternative."""
-        has_required = F.size("all_of") > 0
-        by_length = F.transform("all_of", lambda node: F.struct(F.length(node), node.alias("node")))
-        longest = F.array(F.array_max(by_length)["node"])
-        index = self._cleaned.select(
-            F.explode(F.when(has_required, longest).otherwise(F.col("any_of"))).alias("trigger"),
-            "search_id",
-            "all_of",
-            F.when(has_required, F.col("any_of")).otherwise(F.array()).alias("any_of"),
-            "none_of",
-        )
-        return broadcast_if_small(materialize(index))
+def _listed_nodes(role: str) -> Column:
+    return F.coalesce(F.array_distinct(F.array_compact(role)), F.array())
+
 
-    @cached_property
-    def _searched_closure(self) -> DataFrame:
-        named = F.explode(F.concat("all_of", "any_of", "none_of")).alias("tree_number")
-        closure = self.vocabulary.closure()
-        searched = closure.join(self._cleaned.select(named), "tree_number", "left_semi")
-        return self.vocabulary.lookup(materialize(searched.select(*closure.columns)))
+def _index_by_trigger(searches: DataFrame) -> DataFrame:
+    """Each search under its most specific required node, or else under every alternative."""
+    has_required = F.size("all_of") > 0
+    by_length = F.transform("all_of", lambda node: F.struct(F.length(node), node.alias("node")))
+    longest = F.array(F.array_max(by_length)["node"])
+    return searches.select(
+        F.explode(F.when(has_required, longest).otherwise(F.col("any_of"))).alias("trigger"),
+        "search_id",
+        "all_of",
+        F.when(has_required, F.col("any_of")).otherwise(F.array()).alias("any_of"),
+        "none_of",
+    )

@@ -57,29 +57,27 @@ def _sort_into_buckets(
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """The entries of the buckets that are settled, and of those that were split, level by level.
 
-    An entry is a set in a bucket. It has the bucket's `members`, if the bucket is crowded, and its
-    `root`, the first-level bucket from which it descends.
+    An entry is a set in a bucket, whose name covers the set's first `used` tokens and has `depth`
+    of them. It has the bucket's `members`, if the bucket is crowded, and its `root`, the
+    first-level bucket from which it descends.
     """
-    members = F.col("members")
-    entries = _extend(sets.withColumns({"bucket": F.lit(0), "used": F.lit(0)}), 1, threshold)
-    entries = entries.withColumn("root", F.col("bucket"))
-    settled, split, split_sizes = [], [], []
+    members, is_hopeless = F.col("members"), F.col("allowance") < 0
+    start = {"bucket": F.lit(0), "used": F.lit(0), "allowance": F.lit(None).cast("double")}
+    entries = _extend(sets.withColumns(start), 1, threshold).withColumn("root", F.col("bucket"))
+    settled, split, hopeless = [], [], []
     while True:
-        sizes = materialize(_bucket_sizes(entries, threshold).where(members > bucket_size))
-        entries = join_lookup(entries, sizes.drop("root"), ["bucket"], "left")
-        entries = entries.where(F.coalesce("is_viable", F.lit(True))).drop("is_viable")
-        sizes = sizes.where("is_viable")
-        comparisons = sizes.agg(F.sum(members**2)).first()[0] or 0
+        crowded = materialize(_crowded_buckets(entries, threshold, bucket_size))
+        entries = join_lookup(entries.drop("allowance"), crowded, ["root", "bucket"], "left")
+        entries = entries.where(members.isNull() | (members > 0))
+        comparisons = crowded.agg(F.sum(members**2)).first()[0] or 0
         if comparisons <= spare_comparisons * task_count(sets.sparkSession):
             break
         settled.append(entries.where(members.isNull()))
         split.append(materialize(entries.where(members.isNotNull())))
-        split_sizes.append(sizes)
-        hopeless = _hopeless_roots(_union(split_sizes))
-        promising = join_lookup(split[-1].drop("members"), hopeless, ["root"], "left_anti")
-        entries = _extend(promising, len(split) + 1, threshold)
+        hopeless.append(crowded.where(is_hopeless).select("root"))
+        entries = _extend(split[-1].where(~is_hopeless).drop("members"), len(split) + 1, threshold)
     if split:
-        settled.append(join_lookup(split[0], hopeless, ["root"], "left_semi"))
+        settled.append(join_lookup(split[0], _union(hopeless), ["root"], "left_semi"))
     return [*settled, entries], split
 
 
@@ -100,68 +98,76 @@ def _extend(entries: DataFrame, depth: int, threshold: float) -> DataFrame:
     )
 
 
-def _may_share() -> Column:
-    """The most tokens that an entry can share with a partner whom it first meets in this bucket."""
-    return F.col("depth") + F.size("tokens") - F.col("used")
+def _crowded_buckets(entries: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+    """The `members` of each crowded bucket, and the `allowance` that its root has left.
 
-
-def _bucket_sizes(entries: DataFrame, threshold: float) -> DataFrame:
-    """Each bucket's `members`. It is_viable if one of them can be the smaller set of a pair."""
-    best_case = _may_share() / (2 * F.size("tokens") - _may_share())
-    return entries.groupBy("root", "bucket").agg(
-        F.count("*").alias("members"), F.bool_or(best_case >= threshold).alias("is_viable")
-    )
-
-
-def _hopeless_roots(sizes: DataFrame) -> DataFrame:
-    """The roots that have cost more to split than comparing all their members would.
-
-    Near copies of a very long set stay together through exponentially many splits.
+    A bucket counts as having no members if none of them can be the smaller set of a similar pair.
+    A root may spend on splits what comparing all its members would cost, and is compared after all
+    if that runs out: near copies of a very long set survive exponentially many splits.
     """
-    root_members = F.max(F.when(F.col("bucket") == F.col("root"), F.col("members")))
-    is_hopeless = F.sum("members") * _COMPARISONS_PER_ENTRY > root_members**2
-    return sizes.groupBy("root").agg(is_hopeless.alias("hopeless")).where("hopeless").select("root")
+    size, members = F.size("tokens"), F.col("members")
+    may_share = F.col("depth") + size - F.col("used")
+    is_viable = F.bool_or(_jaccard(may_share, size, size) >= threshold)
+    spent = F.sum(members).over(Window.partitionBy("root")) * _COMPARISONS_PER_ENTRY
+    return (
+        entries.groupBy("root", "bucket", "allowance")
+        .agg(F.count("*").alias("members"), is_viable.alias("is_viable"))
+        .where(members > bucket_size)
+        .withColumn("members", F.when(F.col("is_viable"), members).otherwise(0))
+        .withColumn("allowance", F.coalesce("allowance", members**2) - spent)
+        .drop("is_viable")
+    )
 
 
-def _similarity(left: Column | str, right: Column | str) -> Column:
-    shared = F.size(F.array_intersect(left, right))
-    return (shared / (F.size(left) + F.size(right) - shared)).alias("similarity")
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared / (size + other_size - shared)
 
 
 def _compare_members(entries: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
-    """The similar pairs of each bucket. A crowded one is dealt into blocks, two to a group."""
+    """The similar pairs of each bucket. A crowded one is dealt into blocks, two to a group.
+
+    A pair counts only in the bucket of its first shared tokens, not in all those where it meets.
+    """
     blocks = F.ceil(F.coalesce("members", F.lit(1)) / bucket_size).cast("int")
     own_block = F.pmod(F.hash("set_id"), blocks)
-    may_share = _may_share().alias("may_share")
+    member = F.struct(
+        "set_id",
+        F.size("tokens").alias("size"),
+        F.slice("tokens", 1, "used").alias("head"),
+        F.slice("tokens", F.col("used") + 1, F.size("tokens")).alias("tail"),
+    )
     groups = (
         entries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("bucket", F.least(own_block, "block"), F.greatest(own_block, "block"))
-        .agg(F.collect_list(F.struct("set_id", "tokens", may_share)).alias("members"))
+        .groupBy("bucket", "depth", F.least(own_block, "block"), F.greatest(own_block, "block"))
+        .agg(F.collect_list(member).alias("members"))
     )
-    most_shared = F.least("left.may_share", "right.may_share")
-    best_case = most_shared / (F.size("left.tokens") + F.size("right.tokens") - most_shared)
+
+    def similarity(shared_in_tails: Column) -> Column:
+        return _jaccard(F.col("depth") + shared_in_tails, F.col("left.size"), F.col("right.size"))
+
     pairs = (
-        groups.select("members", F.posexplode("members").alias("at", "left"))
-        .withColumn("right", F.explode(F.slice("members", 1, F.col("at"))))
-        .where(best_case >= threshold)
-        .select(
-            F.col("left.set_id").alias("source"),
-            F.col("right.set_id").alias("target"),
-            _similarity("left.tokens", "right.tokens"),
-        )
+        groups.select("depth", "members", F.posexplode("members").alias("earlier", "left"))
+        .withColumn("right", F.explode(F.slice("members", 1, "earlier")))
+        .where(similarity(F.least(F.size("left.tail"), F.size("right.tail"))) >= threshold)
+        .withColumn("similarity", similarity(F.size(F.array_intersect("left.tail", "right.tail"))))
+        .where(F.col("similarity") >= threshold)
+        .where(F.size(F.array_intersect("left.head", "right.head")) == F.col("depth"))
+        .select("left.set_id", "right.set_id", "similarity")
     )
-    return both_directions(pairs.where(F.col("similarity") >= threshold))
+    return both_directions(pairs.toDF("source", "target", "similarity"))
 
 
 def _compare_with_smallest(entries: DataFrame, threshold: float, limit: int) -> DataFrame:
-    """Pair the members of crowded buckets, where the name alone may suffice, with the smallest."""
-    size = F.size("tokens")
-    entries = entries.where(F.col("depth") / size >= threshold)
+    """Pair the members of split buckets with the smallest sets that share just the name."""
+    size, depth = F.size("tokens"), F.col("depth")
+    entries = entries.where(depth / size >= threshold)
     smallest = top_per_group(entries, ["bucket"], [size, "set_id"], limit + 1).select(
         "bucket", F.col("set_id").alias("target"), F.col("tokens").alias("target_tokens")
     )
     return (
         join_lookup(entries, materialize(smallest), ["bucket"])
-        .select(F.col("set_id").alias("source"), "target", _similarity("tokens", "target_tokens"))
-        .where((F.col("source") != F.col("target")) & (F.col("similarity") >= threshold))
+        .withColumn("similarity", _jaccard(depth, size, F.size("target_tokens")))
+        .where((F.col("set_id") != F.col("target")) & (F.col("similarity") >= threshold))
+        .where(F.size(F.array_intersect("tokens", "target_tokens")) == depth)
+        .select(F.col("set_id").alias("source"), "target", "similarity")
     )

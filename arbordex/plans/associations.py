@@ -48,7 +48,8 @@ def subject_centrality(spark: SparkSession, data_dir: str, min_articles: int = 2
     baskets = _baskets(spark, data_dir)
     pairs = baskets.pair_counts(min_articles).withColumnsRenamed(_EDGE_NAMES)
     edges = pairs.select("source", "target", F.col("articles").alias("weight"))
-    return weighted_page_rank(edges, baskets.vocabulary).withColumnRenamed("vertex", "descriptor_ui")
+    ranked = weighted_page_rank(edges, baskets.vocabulary)
+    return ranked.withColumnRenamed("vertex", "descriptor_ui")
 
 
 def subject_clusters(
@@ -92,7 +93,7 @@ def indirect_subject_links(
     def ends_by_bridge(subtree: str, name: str) -> DataFrame:
         members = vocabulary.lookup(vocabulary.descriptors(subtree).toDF("source"))
         ends = both_directions(pairs.where("is_associated")).join(members, "source", "left_semi")
-        return ends.groupBy(F.col("target").alias("bridge")).agg(F.collect_list("source").alias(name))
+        return ends.groupBy("target").agg(F.collect_list("source")).toDF("bridge", name)
 
     ends = ["source_ui", "target_ui"]
     bridged = ends_by_bridge(root, ends[0]).join(ends_by_bridge(other_root, ends[1]), "bridge")

@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_ROOT
-from arbordex.operators.articles import article_branches, article_node_codes, subtree_membership
+from arbordex.operators.articles import (
+    article_branches,
+    article_node_codes,
+    article_outlines,
+    subtree_membership,
+)
 from arbordex.operators.citation_graph import (
     citing_links,
     join_both_ends,
     personalized_page_rank,
     shortest_paths,
 )
+from arbordex.operators.joins import join_lookup
+from arbordex.operators.outlines import outline_nodes
 from arbordex.operators.ranking import assign_codes
+from arbordex.operators.reports import attach_names
 from arbordex.sources.tables import Tables
 from arbordex.storage.workspace import materialize
 
@@ -70,6 +78,59 @@ def subtree_citation_reach(
     return shortest_paths(links, articles.where("in_subtree"))
 
 
+def retraction_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, the articles that were retracted and those that cite a retracted one.
+
+    Retractions do not take an article out of the reports, so this shows where counts rest on them.
+    """
+    tables = Tables(spark, data_dir)
+    links, vocabulary = tables.links, tables.vocabulary
+    notices = links.where((links.ref_type == "RetractionOf") & (links.pmid != links.ref_pmid))
+    retracted = materialize(notices.select("ref_pmid").distinct())
+    citing = join_lookup(citing_links(links), retracted, ["ref_pmid"], "left_semi")
+    articles = (
+        article_outlines(tables.citations, vocabulary)
+        .join(retracted.toDF("pmid").withColumn("is_retracted", F.lit(True)), "pmid", "left")
+        .join(citing.select("pmid", F.lit(True).alias("is_exposed")).distinct(), "pmid", "left")
+    )
+    counts = (
+        outline_nodes(articles)
+        .groupBy("tree_number")
+        .agg(
+            F.count("*").alias("articles"),
+            F.count("is_retracted").alias("retracted_articles"),
+            F.count("is_exposed").alias("citing_articles"),
+        )
+        .where(F.col("retracted_articles") + F.col("citing_articles") > 0)
+    )
+    return attach_names(counts, vocabulary)
+
+
+def field_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's citations against the mean of its branches in its year.
+
+    Fields and years are cited at very different rates; an impact of 1 is par for any of them. It
+    is null where nobody in the article's branches and year is cited.
+    """
+    tables = Tables(spark, data_dir)
+    cited = citing_links(tables.links).groupBy(F.col("ref_pmid").alias("pmid"))
+    articles = materialize(
+        article_branches(tables.citations, tables.vocabulary, attributes=["pub_year"])
+        .where(F.col("pub_year").isNotNull())
+        .join(cited.agg(F.count("*").alias("citations")), "pmid", "left")
+        .fillna({"citations": 0})
+    )
+    field = ["branch", "pub_year"]
+    memberships = articles.withColumn("branch", F.explode("branches")).drop("branches")
+    means = materialize(memberships.groupBy(*field).agg(F.avg("citations").alias("mean")))
+    return (
+        join_lookup(memberships, means, field)
+        .groupBy("pmid", "pub_year", "citations")
+        .agg(F.avg("mean").alias("expected_citations"))
+        .withColumn("impact", F.try_divide("citations", "expected_citations"))
+    )
+
+
 def _network(tables: Tables, root: str) -> tuple[DataFrame, DataFrame]:
     articles = materialize(subtree_membership(tables.citations, tables.vocabulary, root))
     links = join_both_ends(citing_links(tables.links), articles.select("pmid"))

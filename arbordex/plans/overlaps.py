@@ -99,7 +99,9 @@ def subtree_enrichment(
     )
 
 
-def descriptor_similarity(spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def descriptor_similarity(
+    spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT
+) -> DataFrame:
     """How close in meaning the descriptors in use below `root` are (Resnik similarity).
 
     The rarer their rarest common node, the closer two descriptors are. The result has a row per
@@ -107,7 +109,8 @@ def descriptor_similarity(spark: SparkSession, data_dir: str, root: str = DEFAUL
     """
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
-    counts = materialize(count_nodes(article_outlines(tables.citations, vocabulary), root, top=True))
+    outlines = article_outlines(tables.citations, vocabulary)
+    counts = materialize(count_nodes(outlines, root, top=True))
     listed = tables.citations.select(F.explode("headings.descriptor_ui").alias("descriptor_ui"))
     preference = ["articles", paths.depth("tree_number").desc(), "tree_number"]
     nodes = assign_codes(counts, preference)

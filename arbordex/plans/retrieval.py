@@ -35,24 +35,20 @@ def subtree_article_extract(
     tables = Tables(spark, data_dir)
     citations, vocabulary = tables.citations, tables.vocabulary
     members = vocabulary.lookup(vocabulary.descriptors(root))
-    is_match = F.col("descriptor_ui").isNotNull()
-    version = ["pmid", "pmid_version"]
     chosen = materialize(
-        citations.select(*version, F.explode_outer("headings").alias("heading"))
-        .join(members, F.col("heading.descriptor_ui") == F.col("descriptor_ui"), "left")
+        flatten_headings(citations)
+        .join(members, "descriptor_ui", "left_semi")
         .groupBy("pmid")
         .agg(
-            F.max("pmid_version").alias("pmid_version"),
             F.array_join(F.sort_array(F.collect_set("descriptor_ui")), " ").alias("descriptors"),
-            F.bool_or(F.when(is_match, is_major("heading.major_topic"))).alias("is_major"),
+            F.bool_or(is_major()).alias("is_major"),
         )
-        .where(F.col("is_major").isNotNull())
     )
-    if fits_broadcast(chosen.select(*version)):
-        citations = citations.join(F.broadcast(chosen.select(*version)), version, "left_semi")
-    records = citations.dropDuplicates(version).join(chosen, version)
+    if fits_broadcast(chosen.select("pmid")):
+        citations = citations.join(F.broadcast(chosen.select("pmid")), "pmid", "left_semi")
+    records = newest_records(citations).join(chosen, "pmid")
     extract = Store.new(spark, "extract").publish("articles", records)
-    return extract.select(*version, "journal_id", "pub_year", "title", "descriptors", "is_major")
+    return extract.drop("lang", "abstract_text", "headings")
 
 
 def subject_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:

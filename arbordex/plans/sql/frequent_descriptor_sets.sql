@@ -1,7 +1,8 @@
 WITH corpus AS (
   SELECT count(DISTINCT pmid) AS n, greatest(ceil(n / 1000), 3) AS needed FROM article_descriptors),
 items AS (
-  SELECT pmid, descriptor_ui AS d FROM article_descriptors JOIN descriptor_totals USING (descriptor_ui)
+  SELECT pmid, descriptor_ui AS d
+  FROM article_descriptors JOIN descriptor_totals USING (descriptor_ui)
   WHERE total >= (SELECT needed FROM corpus)),
 triples AS (
   SELECT pmid, [a.d, b.d, c.d] AS members

@@ -1,7 +1,8 @@
 WITH RECURSIVE edges AS (
   SELECT a, b, shared / sum(shared) OVER (PARTITION BY a) AS share
   FROM descriptor_pairs WHERE shared >= 2),
-vertices AS (SELECT a AS vertex, count(*) AS neighbours, count(*) OVER () AS v FROM edges GROUP BY a),
+vertices AS (
+  SELECT a AS vertex, count(*) AS neighbours, count(*) OVER () AS v FROM edges GROUP BY a),
 scores (step, vertex, v, score) AS (
   SELECT 0, vertex, v, 1 / v FROM vertices
   UNION ALL

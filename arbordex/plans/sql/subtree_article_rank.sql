@@ -1,6 +1,7 @@
 WITH RECURSIVE members AS (
   SELECT DISTINCT pmid, pmid IN (
-    SELECT pmid FROM article_descriptors JOIN subtree_descriptors USING (descriptor_ui)) AS in_subtree
+    SELECT pmid FROM article_descriptors JOIN subtree_descriptors USING (descriptor_ui)
+  ) AS in_subtree
   FROM citations),
 bases AS (SELECT *, if(in_subtree, 1 / count_if(in_subtree) OVER (), 0) AS base FROM members),
 -- An article that cites none sends its score to a null target. The moves of share 0 keep every

@@ -12,5 +12,6 @@ SELECT descriptor_ui,
          AS positions_added,
        (coalesce(len(o.paths), 0) - coalesce(len(list_intersect(o.paths, n.paths)), 0))::INTEGER
          AS positions_removed
-FROM (FROM editions WHERE NOT is_new) o FULL JOIN (FROM editions WHERE is_new) n USING (descriptor_ui)
+FROM (FROM editions WHERE NOT is_new) o
+FULL JOIN (FROM editions WHERE is_new) n USING (descriptor_ui)
 WHERE o.paths IS DISTINCT FROM n.paths OR o.name IS DISTINCT FROM n.name

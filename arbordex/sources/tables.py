@@ -1,4 +1,4 @@
-"""A folder with one Parquet table, NAME.parquet, per kind of input."""
+"""A folder of input tables: NAME.parquet files, or a store that the load jobs have filled."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,6 +9,7 @@ from arbordex import schemas
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources.vocabulary_csv import accepted_lines, parse_lines
 from arbordex.storage import filesystem
+from arbordex.storage.store import Store
 
 
 @dataclass(frozen=True)
@@ -64,5 +65,8 @@ class Tables:
         return Vocabulary(accepted_lines(parse_lines(self.vocabulary_lines)))
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        path = filesystem.child(str(self.folder), f"{name}.parquet")
+        store = Store(self.spark, str(self.folder))
+        if store.parts(name):
+            return store.read(name, schema)
+        path = filesystem.child(store.location, f"{name}.parquet")
         return self.spark.read.schema(schema).parquet(path)

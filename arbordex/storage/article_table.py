@@ -38,16 +38,16 @@ class ArticleTable:
             self.load(commit, self.read().join(articles, "pmid", "left_anti").unionByName(rows))
         else:
             number = F.lit(commit.number)
-            revised = articles.select(F.col("pmid").alias("revised_pmid"), number.alias("revised_in"))
+            revised = articles.select("pmid", number).toDF("revised_pmid", "revised_in")
             commit.append(self.name, rows.withColumn("written_in", number))
             commit.append(self._revisions, revised)
 
     def read(self) -> DataFrame:
         """The current rows."""
         rows = self.store.read(self.name)
-        revisions = self.store.read(self._revisions, _REVISIONS)
-        superseded = (rows.pmid == revisions.revised_pmid) & (rows.written_in < revisions.revised_in)
-        return rows.join(revisions, superseded, "left_anti").drop("written_in")
+        revised = self.store.read(self._revisions, _REVISIONS)
+        superseded = (rows.pmid == revised.revised_pmid) & (rows.written_in < revised.revised_in)
+        return rows.join(revised, superseded, "left_anti").drop("written_in")
 
     @property
     def _revisions(self) -> str:

@@ -1,6 +1,9 @@
 """The few file-system calls that DataFrame readers and writers lack, for any Hadoop URI."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,13 +47,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    filesystem, hadoop_path = _resolve(spark, path)
-    if filesystem.exists(hadoop_path):
-        raise FileExistsError(path)
-    filesystem.mkdirs(hadoop_path)
-    filesystem.deleteOnExit(hadoop_path)
+def _make_scratch_folder(spark: SparkSession, parent: str):
+    filesystem, created = _resolve(spark, child(parent, f"scratch-{uuid.uuid4().hex}"))
+    filesystem.mkdirs(created)
+    return filesystem, created
+
+
+def make_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder in `parent` that is removed when the application ends."""
+    filesystem, created = _make_scratch_folder(spark, parent)
+    filesystem.deleteOnExit(created)
+    return created.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in `parent` that is removed when the block ends."""
+    filesystem, created = _make_scratch_folder(spark, parent)
+    try:
+        yield created.toString()
+    finally:
+        filesystem.delete(created, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

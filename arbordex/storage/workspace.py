@@ -4,9 +4,11 @@ A result that is written there outlives any executor, starts a fresh lineage and
 statistics, which is what iterative jobs and plans with several readers need.
 """
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from arbordex.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -33,15 +38,30 @@ def new_location(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table that lasts as long as the application."""
+    """Compute `rows` once into a Parquet table.
+
+    The table lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
     spark = rows.sparkSession
-    path = filesystem.child(_scratch_folder(spark), uuid.uuid4().hex)
+    path = filesystem.child(_scope_folder.get() or _application_folder(spark), uuid.uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
 
-@functools.lru_cache(maxsize=8)
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = new_location(spark, "scratch")
-    filesystem.make_transient_folder(spark, folder)
-    return folder
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what this thread materializes in the block, so that a stream does not pile it up."""
+    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders[key] = filesystem.make_transient_folder(spark, parent)
+    return _application_folders[key]

@@ -13,8 +13,10 @@ from arbordex.storage.workspace import materialize
 from arbordex.streaming.sink import add_to_totals, write_to_store
 
 
-def annotate_deliveries(parsed: DataFrame, store: Store, vocabulary: Vocabulary) -> DataStreamWriter:
-    """Append the annotations of judged elements to `annotations`, their faults to `quarantine`."""
+def annotate_deliveries(
+    parsed: DataFrame, store: Store, vocabulary: Vocabulary
+) -> DataStreamWriter:
+    """Append each batch of judged elements to `annotations` and `quarantined_elements`."""
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         append_annotations(commit, materialize(batch), vocabulary)

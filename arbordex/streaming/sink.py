@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from arbordex.storage import filesystem
 from arbordex.storage.store import Commit, Store
+from arbordex.storage.workspace import scratch_scope
 
 
 def write_to_store(
@@ -28,7 +29,7 @@ def write_to_store(
             # Stateful operators upstream save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(number) as commit:
+        with scratch_scope(store.spark), store.commit(number) as commit:
             write_batch(commit, batch)
 
     checkpoint = filesystem.child(store.location, "_checkpoint")
@@ -40,7 +41,9 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def add_to_totals(store: Store, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_to_totals(
+    store: Store, table: str, increments: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """The totals that `table` holds, if it exists, raised by a batch's increments."""
     stored = store.read(table, increments.schema.toNullable().toDDL())
     sums = (F.sum(name).alias(name) for name in increments.drop(*keys).columns)

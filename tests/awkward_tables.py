@@ -51,7 +51,7 @@ _STRAY_DESCRIPTORS = [None, "", "d01", " D02", "dé", "D99"]
 _NAMES = [None, "Cells", " padded ", "Cells, Cultured", 'say "hi"', "back\\slash,\\", "naïve"]
 _FLAGS = ["Y", "N", "N", "y", None]
 _ODD_LINES = ["", "  ", "D01,short", "D01,short,", ",no id,A11.9", 'D02,"open,A11.8', "D03,n,Z9,x"]
-_FILES = ["a.xml.gz", "b c.xml.gz", "d[1]+%41.xml.gz", "e.xml.gz"]
+_ARRIVALS = {"a.xml.gz": 2, "b c.xml.gz": 1, "d[1]+%41.xml.gz": 2, "e.xml.gz": 0}
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -193,12 +193,10 @@ def _elements(rng):
         ]
         return rng.choice(unusual) if rng.random() < 0.5 else record
 
-    rows = [
-        {"file_name": _FILES[at // 40], "received_at": hours(min(at // 40, 2) % 3), "xml_text": text}
-        for at, text in enumerate([*(element() for _ in range(120)), "<BookRecord/>"])
-    ]
-    rows[-1]["received_at"] = hours(0)
-    return [row | {"element_id": 10 * at} for at, row in enumerate(rows)]
+    texts = [*(element() for _ in range(120)), "<BookRecord/>"]
+    rows = [{"element_id": 10 * at, "xml_text": text} for at, text in enumerate(texts)]
+    files = [{"file_name": name, "received_at": hours(hour)} for name, hour in _ARRIVALS.items()]
+    return [row | files[at // 40] for at, row in enumerate(rows)]
 
 
 def _archive(rng, pmids):

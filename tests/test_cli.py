@@ -7,6 +7,7 @@ import pytest
 
 from arbordex.cli import main
 from arbordex.jobs.merge import StoredCatalogue
+from arbordex.plans.annotations import catalogue_report
 from arbordex.storage.store import Store
 from tests.helpers import bag, csv_files
 from tests.worked_example import REPORT
@@ -21,7 +22,8 @@ def test_from_deliveries_to_reports(store, deliveries, vocabulary_file, capsys):
     main(["report", store.location, vocabulary_file, "--preview"])
     main(["branch-reports", f"{deliveries}.msh", vocabulary_file])
     main(["citation-report", deliveries, vocabulary_file])
-    folders = [f"{store.location}.A11", f"{deliveries}.msh.branches/branch=A11", f"{deliveries}.A11"]
+    one_of_all_branches = f"{deliveries}.msh.branches/branch=A11"
+    folders = [f"{store.location}.A11", one_of_all_branches, f"{deliveries}.A11"]
     assert [list(csv_files(folder).values()) for folder in folders] == [[REPORT]] * 3
     assert "subtree" in capsys.readouterr().out
 
@@ -35,6 +37,7 @@ def test_loading_commands(store, deliveries, vocabulary_file):
     assert {name: store.read(name).count() for name in tables} == tables
     live = bag(store.read("live_records"), "pmid", "pmid_version")
     assert set(live) == {(102, 1), (103, None), (104, 2), (105, 1)}
+    assert catalogue_report(store.spark, store.location).first() == ("A11.118", "Blood Cells", 3)
 
 
 def test_merge_and_stream_commands(spark, awkward_dir, tmp_path):

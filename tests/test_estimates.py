@@ -42,7 +42,8 @@ def test_subtree_unions(spark, folder):
     articles = [edition.nodes_of(own) for own in brute_force.article_descriptors(folder).values()]
     searches = brute_force.table(folder, "subject_searches")
     wanted = {row["search_id"]: set(row["any_of"] or []) - {None} for row in searches}
-    exact = {key: sum(bool(nodes & own) for own in articles) for key, nodes in wanted.items() if nodes}
+    wanted = {key: nodes for key, nodes in wanted.items() if nodes}
+    exact = {key: sum(bool(nodes & own) for own in articles) for key, nodes in wanted.items()}
     rows = estimates.approx_subtree_unions(spark, folder).collect()
     assert all(row.nodes == len(wanted[row.search_id]) for row in rows)
     assert_close({row.search_id: row.approx_articles for row in rows}, exact)

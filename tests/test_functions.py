@@ -82,7 +82,8 @@ def test_hypergeometric_tail_equals_exact_arithmetic(spark):
 
     def exact(hits, marked, drawn, population):
         outcomes = range(hits, min(marked, drawn) + 1)
-        ways = sum(math.comb(marked, k) * math.comb(population - marked, drawn - k) for k in outcomes)
+        unmarked = population - marked
+        ways = sum(math.comb(marked, k) * math.comb(unmarked, drawn - k) for k in outcomes)
         return math.log10(ways) - math.log10(math.comb(population, drawn))
 
     tail = statistics.log10_hypergeometric_tail(*(F.col("value")[at] for at in range(4)))

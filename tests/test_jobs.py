@@ -6,8 +6,14 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from arbordex import read_annotations, read_reports, read_vocabulary, write_annotations, write_report
-from arbordex import schemas
+from arbordex import (
+    read_annotations,
+    read_reports,
+    read_vocabulary,
+    schemas,
+    write_annotations,
+    write_report,
+)
 from arbordex.jobs import annotate, archive, load, report
 from arbordex.operators.annotations import HEADING_COLUMNS
 from arbordex.sources import citation_xml, vocabulary_csv
@@ -146,7 +152,7 @@ def test_loading_a_vocabulary(store, tmp_path, caplog):
     statuses = mapping(verdicts, "line_no", "status")
     assert statuses == {1: "ok", 2: "blank", 3: "rejected", 4: "repeat", 5: "ok"}
     assert set(bag(store.read("vocabulary"), "line_no")) == {(1,), (4,), (5,)}
-    assert bag(store.read("quarantine")) == {(3, "D2,n"): 1}
+    assert bag(store.read("quarantined_lines")) == {(3, "D2,n"): 1}
     assert "loaded 2 descriptors" in caplog.text
 
 
@@ -166,7 +172,7 @@ def test_strict_validation_fails_after_accounting_for_everything(spark, store, t
         "no_headings": 2,
         "bad_id": 1,
     }
-    assert bag(store.read("quarantine"), "xml_text") == {(record_xml("x"),): 1}
+    assert bag(store.read("quarantined_elements"), "xml_text") == {(record_xml("x"),): 1}
 
 
 def test_compaction_stores_each_valid_row_once_by_branch(spark, store, tmp_path):
@@ -176,7 +182,7 @@ def test_compaction_stores_each_valid_row_once_by_branch(spark, store, tmp_path)
     for _ in range(2):
         summary = archive.compact_archive(store, str(tmp_path / "archive"))
     assert bag(summary) == {("A11", 4, 1, 1): 1, ("C04", 2, 1, 1): 1}
-    assert bag(store.read("quarantine"), "copies") == {(2,): 3}
+    assert bag(store.read("quarantined_rows"), "copies") == {(2,): 3}
     one_branch = report.open_annotations(spark, store.location, "A11")
     assert bag(one_branch) == {(1, "D1", None, "A11.1"): 1}
     assert "PartitionFilters: [(isnull(branch" in physical_plan(one_branch)
@@ -186,8 +192,8 @@ def test_a_repaired_archive_needs_no_repair(spark, store, awkward_dir, tmp_path)
     tables = Tables(spark, awkward_dir)
     assert not archive.repair_archive(store, tables.archive, tables.vocabulary).isEmpty()
     incomplete = tables.archive.where("pmid IS NULL OR descriptor_ui IS NULL")
-    assert bag(store.read("incomplete_rows")) == bag(incomplete)
-    assert ("D99",) in bag(store.read("unknown_headings"), "descriptor_ui")
+    assert bag(store.read("quarantined_rows")) == bag(incomplete)
+    assert ("D99",) in bag(store.read("quarantined_headings"), "descriptor_ui")
     again = Store(spark, str(tmp_path / "again"))
     assert archive.repair_archive(again, store.read("annotations"), tables.vocabulary).isEmpty()
 

@@ -46,7 +46,8 @@ def test_the_subtree_classifier_labels_and_scores_every_awkward_article(spark, a
     edition, expected = brute_force.Edition.read(awkward_dir, "vocabulary"), Counter()
     for pmid, own in brute_force.article_descriptors(awkward_dir).items():
         label = any(node.startswith("A11.") for node in edition.nodes_of(own))
-        expected[(pmid, "train" if pmid % 5 else "test", label) if own else (pmid, "unindexed", None)] = 1
+        split = "train" if pmid % 5 else "test"
+        expected[(pmid, split, label) if own else (pmid, "unindexed", None)] = 1
     rows = subtree_classifier(spark, awkward_dir).collect()
     assert Counter(row[:3] for row in rows) == expected
     assert all(0 <= row.score <= 1 for row in rows)
@@ -57,7 +58,8 @@ def test_suggestions_beat_the_commonest_descriptors(store, tables):
     seen = Counter(d for pmid, own in articles.items() if pmid % 5 for d in own)
     commonest = {descriptor for descriptor, _ in seen.most_common(5)}
     baseline_hits = sum(len(own & commonest) for pmid, own in articles.items() if pmid % 5 == 0)
-    rows = heading_suggestions.suggest_headings(store, tables.citations, tables.vocabulary).collect()
+    suggestions = heading_suggestions.suggest_headings(store, tables.citations, tables.vocabulary)
+    rows = suggestions.collect()
     hits = sum(row.descriptor_ui in articles[row.pmid] for row in rows)
     assert hits > 2 * baseline_hits
     assert {row.descriptor_ui for row in rows} <= seen.keys()
@@ -89,8 +91,8 @@ def test_the_flags_of_test_articles_do_not_reach_their_scores(spark, store, awkw
     flipped = F.transform(
         "headings", lambda h: h.withField("major_topic", F.translate(h["major_topic"], "YN", "NY"))
     )
-    is_test = F.col("pmid") % 5 == 0
-    altered = tables.citations.withColumn("headings", F.when(is_test, flipped).otherwise(F.col("headings")))
+    headings = F.when(F.col("pmid") % 5 == 0, flipped).otherwise(F.col("headings"))
+    altered = tables.citations.withColumn("headings", headings)
 
     def scores(citations):
         rows = major_topics.score_major_topics(store, citations, tables.vocabulary).collect()

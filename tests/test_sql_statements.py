@@ -2,11 +2,11 @@
 
 import pytest
 
-from arbordex import reference_sql
+from arbordex import sql_statements
 from arbordex.analyses import analyses
 from tests.sql_check import assert_matches_sql
 
-STATEMENTS = reference_sql.statements()
+STATEMENTS = sql_statements.statements()
 pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
 

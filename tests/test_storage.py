@@ -1,6 +1,8 @@
 """The shared folder, stores and article tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -20,6 +22,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written.inputFiles())
 
 
+def test_a_scope_discards_only_what_was_materialized_in_it(spark):
+    def exists(frame):
+        return [Path(urlparse(url).path).exists() for url in frame.inputFiles()]
+
+    outer = workspace.materialize(spark.range(1))
+    with workspace.scratch_scope(spark):
+        inner = workspace.materialize(spark.range(1))
+        assert all(exists(inner))
+    assert all(exists(outer)) and not any(exists(inner))
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -12,13 +12,22 @@ from arbordex.operators.search import SavedSearches
 from arbordex.storage import filesystem
 from arbordex.streaming import annotations, feeds, updates
 from arbordex.streaming.sink import run_available
-from tests.helpers import bag, citation, hours, mapping, record_xml, update, vocabulary_of
-from tests.helpers import write_delivery
+from tests.helpers import (
+    bag,
+    citation,
+    hours,
+    mapping,
+    record_xml,
+    update,
+    vocabulary_of,
+    write_delivery,
+)
 
 
 @pytest.fixture
 def vocabulary(spark):
-    return vocabulary_of(spark, ("D1", "One", "A11.1"), ("D2", "Two", "A11.2"), ("D3", "Far", "C04"))
+    lines = [("D1", "One", "A11.1"), ("D2", "Two", "A11.2"), ("D3", "Far", "C04")]
+    return vocabulary_of(spark, *lines)
 
 
 @pytest.fixture
@@ -52,7 +61,7 @@ def test_deliveries_are_annotated_once_and_faults_set_aside(spark, store, inbox,
     run()
     written = bag(store.read("annotations"), "file_name", "pmid")
     assert written == {("b.xml.gz", 1): 2, ("c.xml.gz", 1): 1, ("a.xml.gz", 2): 1}
-    assert bag(store.read("quarantine"), "status") == {("bad_id",): 1}
+    assert bag(store.read("quarantined_elements"), "status") == {("bad_id",): 1}
     assert store.last_commit() == 2
 
 
@@ -80,7 +89,8 @@ def test_a_crash_around_a_commit_neither_loses_nor_repeats_articles(
 
 def test_counts_are_taken_back_and_late_updates_undo_nothing(spark, store, deliver, vocabulary):
     report = StoredReport(store, vocabulary)
-    report.load(spark.createDataFrame([citation(1, ["D1"]), citation(2, ["D3"])], schemas.CITATIONS))
+    baseline = [citation(1, ["D1"]), citation(2, ["D3"])]
+    report.load(spark.createDataFrame(baseline, schemas.CITATIONS))
 
     def job(feed):
         return updates.maintain_counts(feed, report)

@@ -16,7 +16,8 @@ OLDER = [update(20, 1, 4, ["D1"]), update(9, 2, 5, ["D2"]), update(21, 4, None)]
 
 @pytest.fixture
 def vocabulary(spark):
-    return vocabulary_of(spark, ("D1", "One", "A11.1"), ("D2", "Two", "A11.1.2"), ("D3", None, "A11.3"))
+    lines = [("D1", "One", "A11.1"), ("D2", "Two", "A11.1.2"), ("D3", None, "A11.3")]
+    return vocabulary_of(spark, *lines)
 
 
 def merge_out_of_order_and_again(spark, stored):
