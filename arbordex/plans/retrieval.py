@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbordex.functions.paths import DEFAULT_ROOT
-from arbordex.operators.annotations import is_major
-from arbordex.operators.articles import article_subjects
+from arbordex.operators.annotations import flatten_headings, is_major
+from arbordex.operators.articles import article_subjects, newest_records
 from arbordex.operators.baskets import Baskets
 from arbordex.operators.joins import fits_broadcast, join_lookup
 from arbordex.operators.ranking import top_per_group
