@@ -5,18 +5,19 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One comma-separated field: plain stretches and quoted stretches, the last possibly unclosed.
-_FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
+# One field and what ends it: plain stretches and quoted stretches, the last possibly unclosed.
+_FIELD = r'((?:[^,"]++|"[^"]*+"?+)*+)(?:,|\z)'
 
 
-def quoted_field(line: Column | str, index: int) -> Column:
-    """Field `index` (from 0) of a comma-separated line, or null if it is absent or empty.
+def quoted_fields(line: Column | str, count: int) -> Column:
+    """Up to `count` leading fields of a comma-separated line; an empty field is null.
 
     Every double quote switches quoting on or off and is dropped, wherever it stands. Spark's CSV
     reader has no such dialect: it keeps doubled quotes and quotes in the middle of a field.
     """
-    field = F.regexp_extract(line, rf"^(?:{_FIELD},){{{index}}}({_FIELD})", 1)
-    return F.nullif(F.replace(field, F.lit('"')), F.lit(""))
+    fields = F.slice(F.regexp_extract_all(line, F.lit(_FIELD), 1), 1, count)
+    unquoted = F.transform(fields, lambda field: F.replace(field, F.lit('"')))
+    return F.transform(unquoted, lambda field: F.when(field != "", field))
 
 
 def ascii_upper(text: Column | str) -> Column:

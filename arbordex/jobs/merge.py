@@ -78,7 +78,7 @@ class StoredAnnotations:
     def merge(self, updates: DataFrame) -> DataFrame:
         """Apply a batch of updates, and return each annotation's change in copies, row_change."""
         winners = _unapplied_winners(self.store, updates.select(*SUBJECT_UPDATE_COLUMNS))
-        old = self.read().join(broadcast_if_small(winners.select("pmid")), "pmid", "left_semi")
+        old = self._table.read(broadcast_if_small(winners.select("pmid")))
         new = annotate(winners.where(~is_deletion()), self.vocabulary)
         with self.store.commit() as commit:
             _apply(commit, self._table, winners, new)
@@ -126,8 +126,7 @@ class StoredReport:
     def merge_in(self, commit: Commit, updates: DataFrame) -> DataFrame:
         """`merge` as part of a commit that the caller publishes."""
         winners = _unapplied_winners(self.store, updates.select(*SUBJECT_UPDATE_COLUMNS))
-        changed = broadcast_if_small(winners.select("pmid"))
-        old = self._table.read().join(changed, "pmid", "left_semi")
+        old = self._table.read(broadcast_if_small(winners.select("pmid")))
         new = materialize(self._outlines(winners.where(~is_deletion())))
         changes = materialize(attach_names(self._count_changes(old, new), self.vocabulary))
         remaining = changes.where(F.col("count_after") > 0)

@@ -12,7 +12,7 @@ from arbordex.operators.baskets import Baskets
 from arbordex.operators.ranking import assign_codes
 from arbordex.operators.subject_graph import both_directions
 from arbordex.operators.vocabulary import Vocabulary
-from arbordex.session import task_count
+from arbordex.session import task_count_for
 from arbordex.sources.tables import Tables
 from arbordex.storage.workspace import materialize
 
@@ -48,7 +48,7 @@ def learn_embeddings(
         itemCol="target",
         checkpointInterval=4,
         seed=0,
-    ).setNumBlocks(min(task_count(citations.sparkSession), _MAX_BLOCKS))
+    ).setNumBlocks(min(task_count_for(matrix), _MAX_BLOCKS))
     factors = materialize(factorizer.fit(matrix).userFactors.toDF("code", "factors"))
     factors = factors.withColumn("length", F.sqrt(_dot("factors", "factors"))).where("length > 0")
     embedding = F.transform("factors", lambda factor: factor / F.col("length")).alias("embedding")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arbordex.models import training
+from arbordex.operators.articles import article_subjects
 from arbordex.operators.baskets import Baskets
 from arbordex.operators.joins import join_lookup
 from arbordex.operators.pairs import pairs_between
@@ -30,8 +31,8 @@ def suggest_headings(
 ) -> DataFrame:
     """Publish and return `suggestions`: `limit` rows for each test and unindexed article."""
     split = training.data_split(F.size("descriptors") == 0, "unindexed")
-    articles = training.article_words(citations, vocabulary).withColumn("data_split", split)
-    articles = materialize(articles)
+    pooled = article_subjects(citations, vocabulary, attributes=training.TEXT_COLUMNS)
+    articles = materialize(training.with_words(pooled).withColumn("data_split", split))
     known = Baskets(articles.where(training.in_split("train")), vocabulary)
     commonest = known.descriptor_counts.orderBy(F.desc("articles"), "descriptor_ui").take(limit)
 

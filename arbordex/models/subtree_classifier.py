@@ -8,9 +8,10 @@ article's word evidence then gives a calibrated probability.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_ROOT
 from arbordex.models import training
-from arbordex.operators.articles import subtree_membership
+from arbordex.operators.articles import pool
 from arbordex.operators.joins import join_lookup
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources.tables import Tables
@@ -26,16 +27,13 @@ def classify_articles(
     store: Store, citations: DataFrame, vocabulary: Vocabulary, root: str = DEFAULT_ROOT
 ) -> DataFrame:
     """Publish and return `scores`: (pmid, data_split, label, score) for every article."""
-    is_indexed = F.size("descriptors") > 0
+    is_inside = paths.is_below(paths.position("tree_number"), root)
+    verdicts = vocabulary.lookup(vocabulary.lines.groupBy("descriptor_ui").agg(F.max(is_inside)))
+    split = training.data_split(F.col("label").isNull(), "unindexed").alias("data_split")
     articles = materialize(
-        training.article_words(citations, vocabulary)
-        .join(subtree_membership(citations, vocabulary, root), "pmid")
-        .select(
-            "pmid",
-            training.data_split(~is_indexed, "unindexed").alias("data_split"),
-            F.when(is_indexed, F.col("in_subtree")).alias("label"),
-            "words",
-        )
+        training.with_words(pool(citations, verdicts, "verdicts", training.TEXT_COLUMNS))
+        .withColumn("label", F.array_max("verdicts"))
+        .select("pmid", split, "label", "words")
     )
     features = materialize(_summarize_evidence(articles))
     weights = training.fit_logistic(features.where(training.in_split("train")), _HELD_OUT_SUMMARIES)

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbordex.functions.text import words
-from arbordex.operators.articles import article_subjects
-from arbordex.operators.vocabulary import Vocabulary
 from arbordex.storage.store import Commit
 
 log = logging.getLogger(__name__)
 
 TEST_ONE_IN = 5
+TEXT_COLUMNS = ["title", "abstract_text"]
 
 
 def data_split(is_unlabelled: Column, unlabelled_name: str) -> Column:
@@ -31,11 +30,9 @@ def in_split(name: str) -> Column:
     return F.col("data_split") == name
 
 
-def article_words(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each article's known `descriptors`, and the `words` of its newest title and abstract."""
-    texts = ["title", "abstract_text"]
-    articles = article_subjects(citations, vocabulary, attributes=texts)
-    return articles.select("pmid", "descriptors", words(*texts).alias("words"))
+def with_words(articles: DataFrame) -> DataFrame:
+    """Replace the TEXT_COLUMNS by their distinct `words`."""
+    return articles.withColumn("words", words(*TEXT_COLUMNS)).drop(*TEXT_COLUMNS)
 
 
 def positive_share(labelled: DataFrame) -> float:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arbordex.operators.joins import Salting, fits_broadcast, join_lookup
 from arbordex.operators.subject_graph import DAMPING, ITERATIONS
-from arbordex.session import task_count
+from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
 
@@ -37,8 +37,7 @@ def join_both_ends(links: DataFrame, articles: DataFrame) -> DataFrame:
 def _follower(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins articles to their outgoing links, which are shuffled only once."""
     salting = Salting.measure(links, ["pmid"])
-    tasks = task_count(links.sparkSession)
-    outgoing = salting.scatter(links).repartition(tasks, *salting.join_keys)
+    outgoing = salting.scatter(links).repartition(task_count_for(links), *salting.join_keys)
     outgoing = outgoing.sortWithinPartitions(*salting.join_keys).persist()
     try:
         yield lambda articles: outgoing.join(salting.replicate(articles), salting.join_keys)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbordex.operators.vocabulary import Vocabulary
-from arbordex.session import task_count
+from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
 DAMPING = 0.85
@@ -96,7 +96,7 @@ def weighted_page_rank(
         edges.join(vocabulary.lookup(sources), "source")
         .join(vocabulary.lookup(targets), "target")
         .select("id", "target_id", (F.col("weight") / F.col("strength")).alias("share"))
-        .repartition(task_count(edges.sparkSession), "target_id")
+        .repartition(task_count_for(edges), "target_id")
         .persist()
     )
     uniform = 1 / max(vertices.count(), 1)

@@ -143,9 +143,10 @@ def related_articles(
     )
     others = nearest_sets(sets.select("set_id", "tokens"), min_similarity, limit)
     copies = sets.where(F.size("first_pmids") > 1).select("set_id", "set_id", F.lit(1.0))
+    neighbours = materialize(others.unionByName(copies.toDF("source", "target", "similarity")))
+    targets = sets.select(F.col("set_id").alias("target"), "first_pmids")
     answers = materialize(
-        others.unionByName(copies.toDF("source", "target", "similarity"))
-        .join(sets.select(F.col("set_id").alias("target"), "first_pmids"), "target")
+        join_lookup(neighbours, targets, ["target"])
         .join(sets.select(F.col("set_id").alias("source"), "tokens"), "source")
         .select("tokens", "first_pmids", "similarity")
     )

@@ -1,10 +1,12 @@
 """Spark session set-up and the session settings that the library reads."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_SETTING = "spark.arbordex.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_MIN_ROWS_PER_TASK = 20_000
+
 
 def session_builder(app_name: str = "arbordex") -> SparkSession.Builder:
     """A builder with the library's defaults; master and sizing are left to the caller."""
@@ -14,6 +16,8 @@ def session_builder(app_name: str = "arbordex") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Each job has its own application, and isolation slows down every code generation.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 
@@ -26,3 +30,8 @@ def task_count(spark: SparkSession) -> int:
     """The number of tasks over which to spread work whose input size understates its cost."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def task_count_for(table: DataFrame) -> int:
+    """`task_count`, or fewer if an iteration over this stored table would leave them idle."""
+    return min(task_count(table.sparkSession), table.count() // _MIN_ROWS_PER_TASK + 1)

@@ -11,6 +11,7 @@ Each element is judged alone. Spark's own XML reader gives up on a file at its f
 and silently loses the records after it.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -24,6 +25,8 @@ from arbordex.session import task_count
 from arbordex.sources import xml_batches, xml_framing, xml_records
 from arbordex.storage import filesystem
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RECORD_TAG = "ArticleRecord"
 DELIVERY_FILES = "*.xml.gz"
 ALL_FIELDS = tuple(xml_records.FIELDS)
@@ -63,6 +66,8 @@ def read_deliveries(
     """
     sizes = list_deliveries(spark, source).agg(F.sum("length"), F.max("length"))
     total, largest = (size or 0 for size in sizes.first())
+    if total == 0:
+        log.warning("found no deliveries in %s", source)
     fair_share = max(total // task_count(spark), MIN_SPREAD_BYTES)
     pieces = _load(spark, "text", source, lineSep=record_separator(record_tag))
     if largest <= fair_share:

@@ -10,6 +10,7 @@ from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources.vocabulary_csv import accepted_lines, parse_lines
 from arbordex.storage import filesystem
 from arbordex.storage.store import Store
+from arbordex.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Tables:
     @cached_property
     def next_vocabulary(self) -> Vocabulary:
         """The accepted lines of the next edition."""
-        return Vocabulary(accepted_lines(parse_lines(self.vocabulary_lines)))
+        return Vocabulary(accepted_lines(materialize(parse_lines(self.vocabulary_lines))))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         store = Store(self.spark, str(self.folder))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbordex.functions.text import quoted_field
+from arbordex.functions.text import quoted_fields
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.storage import filesystem
+from arbordex.storage.workspace import materialize
 
 FIELDS = ["descriptor_ui", "descriptor_name", "tree_number"]
 
@@ -38,16 +39,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the three fields and a status: 'blank', 'rejected' (no id or no tree number) or 'ok'."""
     is_blank = F.trim("line_text") == ""
-    fields = {
-        name: F.when(~is_blank, quoted_field("line_text", index))
-        for index, name in enumerate(FIELDS)
-    }
     status = (
         F.when(is_blank, "blank")
         .when(F.col("descriptor_ui").isNull() | F.col("tree_number").isNull(), "rejected")
         .otherwise("ok")
     )
-    return lines.withColumns(fields).withColumn("status", status)
+    return (
+        lines.withColumn("fields", F.when(~is_blank, quoted_fields("line_text", len(FIELDS))))
+        .withColumns({name: F.get("fields", index) for index, name in enumerate(FIELDS)})
+        .withColumn("status", status)
+        .drop("fields")
+    )
 
 
 def mark_repeats(parsed: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """The vocabulary of a file in which every line is sound; a rejected line is an error."""
-    parsed = parse_lines(read_lines(spark, path))
+    parsed = materialize(parse_lines(read_lines(spark, path)))
     fail_on_rejected_lines(parsed)
     return Vocabulary(accepted_lines(parsed))
 

@@ -42,10 +42,13 @@ class ArticleTable:
             commit.append(self.name, rows.withColumn("written_in", number))
             commit.append(self._revisions, revised)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, pmids: DataFrame | None = None) -> DataFrame:
+        """The current rows of all articles, or of those in a one-column table of ids."""
         rows = self.store.read(self.name)
         revised = self.store.read(self._revisions, _REVISIONS)
+        if pmids is not None:
+            rows = rows.join(pmids.toDF("pmid"), "pmid", "left_semi")
+            revised = revised.join(pmids.toDF("revised_pmid"), "revised_pmid", "left_semi")
         superseded = (rows.pmid == revised.revised_pmid) & (rows.written_in < revised.revised_in)
         return rows.join(revised, superseded, "left_anti").drop("written_in")
 

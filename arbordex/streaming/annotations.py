@@ -10,7 +10,8 @@ from arbordex.operators.reports import attach_names, filter_subtree
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.storage.store import Commit, Store
 from arbordex.storage.workspace import materialize
-from arbordex.streaming.sink import add_to_totals, write_to_store
+from arbordex.streaming.counting import add_to_totals, first_sightings
+from arbordex.streaming.sink import write_to_store
 
 
 def annotate_deliveries(
@@ -31,11 +32,11 @@ def maintain_subtree_report(
 
     Spark's state store lets each (node, article) through once, so a batch only adds to the counts.
     """
-    first_sightings = filter_subtree(annotations, root).select("tree_number", "pmid").distinct()
+    sightings = filter_subtree(annotations, root).select("tree_number", "pmid")
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         added = batch.groupBy("tree_number").agg(F.count("pmid").alias("articles"))
         counts = add_to_totals(store, "report", added, ["tree_number"])
         commit.replace("report", attach_names(counts, vocabulary))
 
-    return write_to_store(first_sightings, store, write_batch)
+    return write_to_store(first_sightings(sightings), store, write_batch)

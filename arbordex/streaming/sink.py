@@ -1,9 +1,8 @@
 """Exactly-once delivery of a stream's batches to a store."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from arbordex.storage import filesystem
@@ -33,18 +32,10 @@ def write_to_store(
             write_batch(commit, batch)
 
     checkpoint = filesystem.child(store.location, "_checkpoint")
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(handle)
 
 
 def run_available(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop. A later call resumes from there."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def add_to_totals(
-    store: Store, table: str, increments: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The totals that `table` holds, if it exists, raised by a batch's increments."""
-    stored = store.read(table, increments.schema.toNullable().toDDL())
-    sums = (F.sum(name).alias(name) for name in increments.drop(*keys).columns)
-    return stored.unionByName(increments).groupBy(*keys).agg(*sums)

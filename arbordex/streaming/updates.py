@@ -13,7 +13,8 @@ from arbordex.operators.vocabulary import Vocabulary
 from arbordex.storage.article_table import ArticleTable
 from arbordex.storage.store import Commit, Store
 from arbordex.storage.workspace import materialize
-from arbordex.streaming.sink import add_to_totals, write_to_store
+from arbordex.streaming.counting import add_to_totals, first_sightings
+from arbordex.streaming.sink import write_to_store
 
 LATE_AFTER_HOURS = 48
 
@@ -39,15 +40,14 @@ def monitor_weekly_activity(
         times.micros_between("revised_at", "received_at") > LATE_AFTER_HOURS * times.MICROS_PER_HOUR
     )
     update_kind = F.when(is_late, "late update").otherwise("update")
-    sightings = F.create_map(update_kind, "update_id", F.lit("article"), "pmid")
+    ids_by_kind = F.create_map(update_kind, "update_id", F.lit("article"), "pmid")
     branches = materialize(vocabulary.branches().withColumnRenamed("tree_number", "branch"))
     week_start = times.utc_week_start("revised_at").alias("week_start")
-    first_sightings = (
+    sightings = (
         _dated_revisions(updates)
         .withColumn("descriptor_ui", F.explode("headings.descriptor_ui"))
         .join(vocabulary.lookup(branches), "descriptor_ui")
-        .select(week_start, "branch", F.explode(sightings).alias("kind", "id"))
-        .distinct()
+        .select(week_start, "branch", F.explode(ids_by_kind).alias("kind", "id"))
     )
     keys, kind = ["week_start", "branch"], F.col("kind")
 
@@ -59,7 +59,7 @@ def monitor_weekly_activity(
         )
         commit.replace("activity", add_to_totals(store, "activity", added, keys))
 
-    return write_to_store(first_sightings, store, write_batch)
+    return write_to_store(first_sightings(sightings), store, write_batch)
 
 
 def raise_search_alerts(

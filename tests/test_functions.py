@@ -53,7 +53,7 @@ def test_only_strict_descendants_are_below_a_root(spark):
 
 def test_fields_of_every_short_line(spark):
     lines = [*all_strings('x," ', 6), 'D2,"say ""hi""",X2', "D5," + "n," * 50_000]
-    fields = F.struct(*(text.quoted_field("value", index) for index in range(3)))
+    fields = F.struct(*(F.get(text.quoted_fields("value", 3), index) for index in range(3)))
     assert evaluate(spark, fields, lines) == [brute_force.line_fields(line) for line in lines]
 
 
