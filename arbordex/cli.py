@@ -180,7 +180,10 @@ def _analyze(spark: SparkSession, args: Arguments) -> None:
     settings = dict(setting.split("=", 1) for setting in args.set)
     if unknown := settings.keys() - defaults.keys():
         raise SystemExit(f"{args.analysis} has no parameter {', '.join(sorted(unknown))}")
-    values = {name: type(defaults[name])(text) for name, text in settings.items()}
+    values = {
+        name: text if defaults[name] is None else type(defaults[name])(text)
+        for name, text in settings.items()
+    }
     result = analysis(spark, args.tables, **values)
     if args.output:
         result.write.parquet(args.output)

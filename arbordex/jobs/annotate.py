@@ -78,7 +78,7 @@ def run_resumable_annotate(
 
 
 def append_annotations(commit: Commit, parsed: DataFrame, vocabulary: Vocabulary) -> None:
-    """Add the annotations and the faults of judged elements to a commit."""
+    """Add the annotations and the faults of parsed elements to a commit."""
     commit.append("annotations", annotate(citation_xml.records(parsed), vocabulary, "file_name"))
     commit.append("quarantined_elements", citation_xml.faults(parsed))
 

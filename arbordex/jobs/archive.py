@@ -74,7 +74,10 @@ def repair_archive(store: Store, archive: DataFrame, vocabulary: Vocabulary) ->
     return added.unionByName(changes(F.array_except("stored_nodes", due), "remove"))
 
 
-def archive_reannotation(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_reannotation(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """`repair_archive` on the annotation archive of a table folder."""
     tables = Tables(spark, data_dir)
-    return repair_archive(Store.new(spark, "repaired-archive"), tables.archive, tables.vocabulary)
+    store = Store.at(spark, location, "repaired-archive")
+    return repair_archive(store, tables.archive, tables.vocabulary)

@@ -30,7 +30,7 @@ def load_vocabulary(store: Store, vocabulary_path: str) -> DataFrame:
 
 
 def load_citations(store: Store, parsed: DataFrame) -> DataFrame:
-    """Publish judged elements as `citations`, which is returned, and `quarantined_elements`.
+    """Publish parsed elements as `citations`, which is returned, and `quarantined_elements`.
 
     Headings and qualifiers stay nested, so every analysis of the catalogue runs on the result.
     """
@@ -42,7 +42,7 @@ def load_citations(store: Store, parsed: DataFrame) -> DataFrame:
 
 
 def validate_elements(store: Store, parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """Account for every judged element in the tables `status_counts` and `quarantined_elements`.
+    """Account for every parsed element in the tables `status_counts` and `quarantined_elements`.
 
     Returns each element's status and id. In strict mode any fault raises ValueError, after the
     tables that explain it have been written.
@@ -87,12 +87,12 @@ def compare_live_counts(
     return attach_names(all_counts.join(live_counts, "tree_number", "left").fillna(0), vocabulary)
 
 
-def citation_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_xml_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the XML elements of a table folder, and summarize each loaded record."""
     elements = Tables(spark, data_dir).elements
     parsed = citation_xml.parse_elements(elements, fields=citation_xml.ALL_FIELDS)
     descriptors = F.array_join("headings.descriptor_ui", " ")
-    return load_citations(Store.new(spark, "citations"), parsed).select(
+    return load_citations(Store.at(spark, location, "citations"), parsed).select(
         "file_name",
         "pmid",
         "pmid_version",
@@ -104,17 +104,21 @@ def citation_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def citation_xml_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_xml_validation(
+    spark: SparkSession, data_dir: str, location: str | None = None, strict: bool = False
+) -> DataFrame:
     """`validate_elements` on the XML elements of a table folder."""
     elements = Tables(spark, data_dir).elements.drop("received_at")
     parsed = citation_xml.parse_elements(elements, fields=())
-    return validate_elements(Store.new(spark, "validation"), parsed)
+    return validate_elements(Store.at(spark, location, "validation"), parsed, strict)
 
 
-def reconciled_xml_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciled_xml_report(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Reconcile the XML elements of a table folder, and show what that does to the counts."""
     tables = Tables(spark, data_dir)
     parsed = citation_xml.parse_elements(tables.elements, fields=citation_xml.ALL_FIELDS)
     parsed = materialize(parsed)
-    live = reconcile_records(Store.new(spark, "live-records"), parsed, F.col("element_id"))
+    live = reconcile_records(Store.at(spark, location, "live-records"), parsed, F.col("element_id"))
     return compare_live_counts(citation_xml.records(parsed), live, tables.vocabulary)

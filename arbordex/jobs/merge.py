@@ -176,10 +176,12 @@ def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
 
 
-def citation_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def citation_upsert(
+    spark: SparkSession, data_dir: str, batches: int = 2, location: str | None = None
+) -> DataFrame:
     """Merge a table folder's updates into its catalogue in order of arrival; list the result."""
     tables = Tables(spark, data_dir)
-    catalogue = StoredCatalogue(Store.new(spark, "catalogue"))
+    catalogue = StoredCatalogue(Store.at(spark, location, "catalogue"))
     catalogue.load(tables.citations)
     for batch in split_by_arrival(tables.updates, batches):
         catalogue.merge(batch)
@@ -189,26 +191,26 @@ def citation_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> Dat
     )
 
 
-def annotation_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotation_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the annotations of a table folder's catalogue, then merge its updates into them."""
     tables = Tables(spark, data_dir)
-    annotations = StoredAnnotations(Store.new(spark, "annotations"), tables.vocabulary)
+    annotations = StoredAnnotations(Store.at(spark, location, "annotations"), tables.vocabulary)
     annotations.load(tables.citations)
     return annotations.merge(tables.updates)
 
 
 def subtree_report_refresh(
-    spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT
+    spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT, location: str | None = None
 ) -> DataFrame:
     """Store the subtree report of a table folder's catalogue, then refresh it from its updates."""
     tables = Tables(spark, data_dir)
-    report = StoredReport(Store.new(spark, "report"), tables.vocabulary, root)
+    report = StoredReport(Store.at(spark, location, "report"), tables.vocabulary, root)
     report.load(tables.citations)
     return report.merge(tables.updates)
 
 
-def heading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def heading_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the `heading_spells` of a table folder's catalogue and updates as a table."""
     tables = Tables(spark, data_dir)
     spells = heading_spells(tables.citations, tables.updates)
-    return Store.new(spark, "heading-history").publish("heading_history", spells)
+    return Store.at(spark, location, "heading-history").publish("heading_history", spells)

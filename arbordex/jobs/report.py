@@ -76,10 +76,12 @@ def run_branch_reports(annotations: DataFrame, vocabulary: Vocabulary, output: s
     return ranked
 
 
-def all_branch_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_branch_reports_job(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """`run_branch_reports` on the annotation archive of a table folder."""
     tables = Tables(spark, data_dir)
-    output = new_location(spark, "branch-reports")
+    output = location or new_location(spark, "branch-reports")
     return run_branch_reports(tables.archive, tables.vocabulary, output)
 
 

@@ -58,10 +58,13 @@ def suggest_headings(
     return store.read("suggestions")
 
 
-def heading_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def heading_suggestions(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Suggest five descriptors for each test and unindexed article of a table folder."""
     tables = Tables(spark, data_dir)
-    return suggest_headings(Store.new(spark, "suggestions"), tables.citations, tables.vocabulary)
+    store = Store.at(spark, location, "suggestions")
+    return suggest_headings(store, tables.citations, tables.vocabulary)
 
 
 def _learn_cues(known: Baskets) -> DataFrame:

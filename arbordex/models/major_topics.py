@@ -41,10 +41,11 @@ def score_major_topics(store: Store, citations: DataFrame, vocabulary: Vocabular
     return store.read("scores")
 
 
-def major_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def major_topic_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Score the test and unflagged headings of a table folder for being a major topic."""
     tables = Tables(spark, data_dir)
-    return score_major_topics(Store.new(spark, "major-topics"), tables.citations, tables.vocabulary)
+    store = Store.at(spark, location, "major-topics")
+    return score_major_topics(store, tables.citations, tables.vocabulary)
 
 
 def _labelled_headings(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -28,11 +28,11 @@ def classify_articles(
 ) -> DataFrame:
     """Publish and return `scores`: (pmid, data_split, label, score) for every article."""
     is_inside = paths.is_below(paths.position("tree_number"), root)
-    verdicts = vocabulary.lookup(vocabulary.lines.groupBy("descriptor_ui").agg(F.max(is_inside)))
+    memberships = vocabulary.lookup(vocabulary.lines.groupBy("descriptor_ui").agg(F.max(is_inside)))
     split = training.data_split(F.col("label").isNull(), "unindexed").alias("data_split")
     articles = materialize(
-        training.with_words(pool(citations, verdicts, "verdicts", training.TEXT_COLUMNS))
-        .withColumn("label", F.array_max("verdicts"))
+        training.with_words(pool(citations, memberships, "memberships", training.TEXT_COLUMNS))
+        .withColumn("label", F.array_max("memberships"))
         .select("pmid", split, "label", "words")
     )
     features = materialize(_summarize_evidence(articles))
@@ -46,10 +46,12 @@ def classify_articles(
     return store.read("scores")
 
 
-def subtree_classifier(spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def subtree_classifier(
+    spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT, location: str | None = None
+) -> DataFrame:
     """Score every article of a table folder for belonging below `root`, from its text."""
     tables = Tables(spark, data_dir)
-    store = Store.new(spark, "subtree-classifier")
+    store = Store.at(spark, location, "subtree-classifier")
     return classify_articles(store, tables.citations, tables.vocabulary, root)
 
 

@@ -68,10 +68,12 @@ def article_topics(store: Store) -> DataFrame:
     )
 
 
-def heading_topic_model(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
+def heading_topic_model(
+    spark: SparkSession, data_dir: str, topics: int = TOPICS, location: str | None = None
+) -> DataFrame:
     """Learn topics from the catalogue of a table folder, and give each article its mixture."""
     tables = Tables(spark, data_dir)
-    store = Store.new(spark, "topics")
+    store = Store.at(spark, location, "topics")
     learn_topics(store, tables.citations, tables.vocabulary, topics)
     return article_topics(store)
 

@@ -46,9 +46,11 @@ def estimate_unions(sketches: DataFrame, searches: DataFrame) -> DataFrame:
     return sizes.join(estimates, "search_id", "left").fillna(0)
 
 
-def approx_subtree_unions(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_subtree_unions(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the node sketches, and size the saved searches from the stored sketches alone."""
     tables = Tables(spark, data_dir)
     sketches = node_sketches(tables.citations, tables.vocabulary)
-    stored = Store.new(spark, "node-sketches").publish("sketches", sketches)
+    stored = Store.at(spark, location, "node-sketches").publish("sketches", sketches)
     return estimate_unions(stored, tables.searches)

@@ -16,7 +16,9 @@ def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).vocabulary.size()
 
 
-def descriptor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def descriptor_closure(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish each descriptor's positions and their ancestors as a table for other tools."""
     positions = Tables(spark, data_dir).vocabulary.positions().toDF("descriptor_ui", "position")
     closure = (
@@ -27,7 +29,7 @@ def descriptor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").cast("int").alias("positions"),
         )
     )
-    return Store.new(spark, "closure").publish("descriptor_closure", closure)
+    return Store.at(spark, location, "closure").publish("descriptor_closure", closure)
 
 
 def node_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ _ARTICLES_PER_RANGE = 500_000
 
 
 def subtree_article_extract(
-    spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT
+    spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT, location: str | None = None
 ) -> DataFrame:
     """Publish the newest record of each article below `root`, with the headings that put it there.
 
@@ -47,16 +47,18 @@ def subtree_article_extract(
     if fits_broadcast(chosen.select("pmid")):
         citations = citations.join(F.broadcast(chosen.select("pmid")), "pmid", "left_semi")
     records = newest_records(citations).join(chosen, "pmid")
-    extract = Store.new(spark, "extract").publish("articles", records)
+    extract = Store.at(spark, location, "extract").publish("articles", records)
     return extract.drop("lang", "abstract_text", "headings")
 
 
-def subject_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_search_batch(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the matches of all saved searches, and summarize each search."""
     tables = Tables(spark, data_dir)
     matches = SavedSearches(tables.searches, tables.vocabulary).match(tables.citations)
     summary = (
-        Store.new(spark, "search-matches")
+        Store.at(spark, location, "search-matches")
         .publish("matches", matches)
         .groupBy("search_id")
         .agg(
@@ -69,7 +71,9 @@ def subject_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.join(summary, "search_id", "left").fillna({"articles": 0})
 
 
-def node_article_index(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def node_article_index(
+    spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE, location: str | None = None
+) -> DataFrame:
     """Publish each node's ascending article ids in pages.
 
     A busy node has most of the literature, so no task lists a whole node. Each range of ids gives
@@ -100,7 +104,7 @@ def node_article_index(spark: SparkSession, data_dir: str, page_size: int = PAGE
             F.array_join(F.col("pmids").cast("array<string>"), " ").alias("pmids"),
         )
     )
-    return Store.new(spark, "node-index").publish("pages", index)
+    return Store.at(spark, location, "node-index").publish("pages", index)
 
 
 def _node_runs(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:

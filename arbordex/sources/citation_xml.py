@@ -7,7 +7,7 @@ Both give one row per element with a `status`:
     other                            a sound element of another kind
     malformed, missing_id, bad_id    a faulty element, with its xml_text
 
-Each element is judged alone. Spark's own XML reader gives up on a file at its first unclosed tag,
+Each element is parsed alone. Spark's own XML reader gives up on a file at its first unclosed tag,
 and silently loses the records after it.
 """
 
@@ -58,7 +58,7 @@ def read_deliveries(
     record_tag: str = DEFAULT_RECORD_TAG,
     fields: Sequence[str] = HEADING_FIELDS,
 ) -> DataFrame:
-    """Judge every element of a folder's *.xml.gz files, of one file or of a list of files.
+    """Parse every element of a folder's *.xml.gz files, of one file or of a list of files.
 
     Rows carry their file_name and an element_no that ascends within the file. Files are streamed,
     never held whole. One task must decompress a gzip file, but if the file is more than a task's
@@ -73,11 +73,8 @@ def read_deliveries(
     if largest <= fair_share:
         return parse_pieces(pieces, record_tag, fields)
     is_large = F.col("_metadata.file_size") > fair_share
-    frame = partial(xml_batches.frame, cut=record_separator(record_tag).encode())
-    elements = _with_origin(pieces.where(is_large)).mapInArrow(frame, f"{_ORIGIN}, xml_text binary")
-    spread = elements.repartition(task_count(spark), "file_name", "element_no")
     in_place = parse_pieces(pieces.where(~is_large), record_tag, fields)
-    return in_place.unionByName(parse_elements(spread, record_tag, fields))
+    return in_place.union(parse_pieces(pieces.where(is_large), record_tag, fields, spread=True))
 
 
 def record_separator(record_tag: str) -> str:
@@ -85,13 +82,23 @@ def record_separator(record_tag: str) -> str:
     return f"<{record_tag}"
 
 
-def parse_pieces(pieces: DataFrame, record_tag: str, fields: Sequence[str]) -> DataFrame:
-    """Judge the elements in the rows of a text reader, batch or streaming, without a shuffle."""
-    cut = record_separator(record_tag).encode()
-    judge, verdict = _judge(record_tag, fields)
-    schema = StructType([*StructType.fromDDL(_ORIGIN), *verdict])
-    frame = partial(xml_batches.frame, cut=cut)
-    return _with_origin(pieces).mapInArrow(lambda batches: judge(frame(batches)), schema)
+def parse_pieces(
+    pieces: DataFrame, record_tag: str, fields: Sequence[str], spread: bool = False
+) -> DataFrame:
+    """Parse the elements in the rows of a text reader, batch or streaming.
+
+    With `spread` the elements are first dealt to all tasks; without it nothing is shuffled.
+    """
+    origin = ["_metadata.file_path", "_metadata.file_block_start"]
+    pieces = pieces.select(*origin, F.col("value").cast("binary"))
+    frame = partial(xml_batches.frame, cut=record_separator(record_tag).encode())
+    if spread:
+        elements = pieces.mapInArrow(frame, f"{_ORIGIN}, xml_text binary")
+        dealt = elements.repartition(task_count(pieces.sparkSession), "file_name", "element_no")
+        return parse_elements(dealt, record_tag, fields)
+    parse, outcome = _parse_step(record_tag, fields)
+    schema = StructType([*StructType.fromDDL(_ORIGIN), *outcome])
+    return pieces.mapInArrow(lambda batches: parse(frame(batches)), schema)
 
 
 def parse_elements(
@@ -99,15 +106,15 @@ def parse_elements(
     record_tag: str = DEFAULT_RECORD_TAG,
     fields: Sequence[str] = HEADING_FIELDS,
 ) -> DataFrame:
-    """Judge the element in each row's xml_text. The other columns pass through."""
-    judge, verdict = _judge(record_tag, fields)
-    schema = StructType([*elements.drop("xml_text").schema, *verdict])
+    """Parse the element in each row's xml_text. The other columns pass through."""
+    parse, outcome = _parse_step(record_tag, fields)
+    schema = StructType([*elements.drop("xml_text").schema, *outcome])
     as_bytes = elements.withColumn("xml_text", F.col("xml_text").cast("binary"))
-    return as_bytes.mapInArrow(judge, schema)
+    return as_bytes.mapInArrow(parse, schema)
 
 
 def records(parsed: DataFrame) -> DataFrame:
-    """The sound records among judged elements, shaped like rows of the catalogue."""
+    """The sound records among parsed elements, shaped like rows of the catalogue."""
     sound = parsed.where(F.col("status").isin(RECORD_STATUSES))
     return sound.drop("status", "deleted_pmids", "xml_text")
 
@@ -137,10 +144,10 @@ def read_citations(
     return records(parsed.withColumn("status", status.otherwise(F.col("status"))))
 
 
-def _judge(record_tag: str, fields: Sequence[str]) -> tuple[partial, StructType]:
-    verdict = StructType.fromDDL(xml_records.verdict_schema(fields))
-    options = {"record_tag": record_tag, "fields": fields, "verdict_type": to_arrow_type(verdict)}
-    return partial(xml_batches.judge, **options), verdict
+def _parse_step(record_tag: str, fields: Sequence[str]) -> tuple[partial, StructType]:
+    outcome = StructType.fromDDL(xml_records.parsed_schema(fields))
+    options = {"record_tag": record_tag, "fields": fields, "parsed_type": to_arrow_type(outcome)}
+    return partial(xml_batches.parse, **options), outcome
 
 
 def _load(spark: SparkSession, file_format: str, source: Source, **options: str) -> DataFrame:
@@ -149,9 +156,3 @@ def _load(spark: SparkSession, file_format: str, source: Source, **options: str)
         return reader.option("pathGlobFilter", DELIVERY_FILES).load(source)
     files = [source] if isinstance(source, str) else source
     return reader.load([filesystem.escape_glob(path) for path in files])
-
-
-def _with_origin(pieces: DataFrame) -> DataFrame:
-    return pieces.select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
-    )

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 
 from arbordex.sources.xml_framing import frame_elements
-from arbordex.sources.xml_records import judge_element
+from arbordex.sources.xml_records import parse_element
 
 _ELEMENTS_PER_BATCH = 1000
 
@@ -27,16 +27,16 @@ def frame(batches: Batches, cut: bytes) -> Batches:
             yield pa.record_batch({"file_name": names, "element_no": numbers, "xml_text": texts})
 
 
-def judge(
-    batches: Batches, record_tag: str, fields: Sequence[str], verdict_type: pa.StructType
+def parse(
+    batches: Batches, record_tag: str, fields: Sequence[str], parsed_type: pa.StructType
 ) -> Batches:
-    """Replace the xml_text column of each batch by the columns of its verdict."""
+    """Replace the xml_text column of each batch by the columns of its outcome."""
     for batch in batches:
         for start in range(0, batch.num_rows, _ELEMENTS_PER_BATCH):
             chunk = batch.slice(start, _ELEMENTS_PER_BATCH)
             texts, carried = chunk["xml_text"].to_pylist(), chunk.drop_columns("xml_text")
-            verdicts = [judge_element(xml, record_tag, fields) for xml in texts]
+            outcomes = [parse_element(xml, record_tag, fields) for xml in texts]
             yield pa.record_batch(
-                [*carried.columns, *pa.array(verdicts, verdict_type).flatten()],
-                names=[*carried.column_names, *(field.name for field in verdict_type)],
+                [*carried.columns, *pa.array(outcomes, parsed_type).flatten()],
+                names=[*carried.column_names, *(field.name for field in parsed_type)],
             )

@@ -13,12 +13,13 @@ from xml.parsers import expat
 
 DELETION_TAG = "DeleteCitation"
 
-# How many parts after an unfinished element its end is still looked for.
+# How many parts back a faulty part looks for its beginning, and how many beginnings it tries.
+# Text that stays apart is quarantined.
 _REJOIN_WINDOW = 256
+_REJOIN_ATTEMPTS = 8
 
 _FILLER = re.compile(rb"(?:\s|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\])?\s*>)*+", re.DOTALL)
 _START_TAG = re.compile(rb"""<[^\s<>/!?](?:[^<>"']|"[^<"]*"|'[^<']*')*+>""")
-_TAG_NAME = re.compile(rb"<([^\s<>/!?]+)")
 _LONE_END_TAG = re.compile(rb"</[^<>]*>" + _FILLER.pattern, re.DOTALL)
 _NAME_CHARACTER = re.compile(rb"[\w.:\x80-\xff-]")
 
@@ -107,18 +108,11 @@ def _merge_tail(window: list[Part]) -> list[Part]:
     last, last_kind = window[-1]
     if last_kind in _WELL_FORMED:
         return window
-    for at in reversed(range(len(window) - 1)):
-        text, kind = window[at]
-        if kind == "unfinished" and _may_end(text, last):
-            earlier = b"".join(part[0] for part in window[at:-1])
-            merged = _split(earlier + last)
-            head = next(merged)
-            if head[1] in _WELL_FORMED and len(head[0]) > len(earlier):
-                return _merge_tail([*window[:at], head, *merged])
+    unfinished = [at for at, (_, kind) in enumerate(window[:-1]) if kind == "unfinished"]
+    for at in reversed(unfinished[-_REJOIN_ATTEMPTS:]):
+        earlier = b"".join(text for text, _ in window[at:-1])
+        merged = _split(earlier + last)
+        text, kind = next(merged)
+        if kind in _WELL_FORMED and len(text) > len(earlier):
+            return _merge_tail([*window[:at], (text, kind), *merged])
     return window
-
-
-def _may_end(beginning: bytes, text: bytes) -> bool:
-    """Whether `text` has the mark that would close the element or comment in `beginning`."""
-    name = _TAG_NAME.match(beginning)
-    return (b"</" + name[1] if name else b"-->") in text

@@ -1,4 +1,4 @@
-"""Judges one XML element and reads its fields. Runs inside tasks, one Arrow batch at a time.
+"""Classifies one XML element and reads its fields. Runs inside tasks, one Arrow batch at a time.
 
 Spark's `from_xml` cannot do this exactly: it accepts text after the end tag, matches tags in any
 case, loses the text before a comment, and cannot tell inline markup from escaped brackets.
@@ -86,13 +86,13 @@ FIELDS = {
 }
 
 
-def verdict_schema(fields: Sequence[str]) -> str:
-    """The declared layout of what `judge_element` returns."""
+def parsed_schema(fields: Sequence[str]) -> str:
+    """The declared layout of what `parse_element` returns."""
     content = "".join(f"{name} {FIELDS[name][0]}, " for name in fields)
     return f"status string, pmid bigint, {content}deleted_pmids array<bigint>, xml_text string"
 
 
-def judge_element(xml: bytes, record_tag: str, fields: Sequence[str]) -> dict:
+def parse_element(xml: bytes, record_tag: str, fields: Sequence[str]) -> dict:
     """An element's status, with a record's fields, a notice's ids or a faulty element's text."""
 
     def faulty(status: str) -> dict:

@@ -4,11 +4,11 @@
     LOCATION/commit-00000002/alerts.added/    adds rows to the table `alerts`
 
 A commit is written under `_pending` and published by one folder rename, so a job that stops
-leaves either all of it or none of it. Nothing is overwritten or removed, which keeps readers of an
-earlier commit valid. A store takes one writer at a time.
+leaves either all of it or none of it. Nothing published is overwritten or removed, which keeps
+readers of an earlier commit valid. A store takes one writer at a time.
 """
 
-import uuid
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arbordex.storage import filesystem
 from arbordex.storage.workspace import new_location
 
+log = logging.getLogger(__name__)
+
 _COMMIT_PREFIX = "commit-"
 _WHOLE = "whole"
 _ADDED = "added"
@@ -52,6 +54,11 @@ class Store:
         """An empty store in the session's shared folder."""
         return cls(spark, new_location(spark, label))
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None, label: str) -> "Store":
+        """The store at `location`, or a `new` one if no location is given."""
+        return cls(spark, location) if location else cls.new(spark, label)
+
     def last_commit(self) -> int:
         """The number of the newest commit; -1 for an empty store."""
         commits = self._find(f"{_COMMIT_PREFIX}*")
@@ -69,11 +76,12 @@ class Store:
             number = following
         elif number < following:
             raise FileExistsError(f"{self.location} is already past commit {number}")
-        pending = filesystem.child(self.location, "_pending", uuid.uuid4().hex)
-        filesystem.make_folder(self.spark, pending)
-        yield Commit(number, pending)
+        pending = filesystem.child(self.location, "_pending")
         published = filesystem.child(self.location, f"{_COMMIT_PREFIX}{number:08d}")
-        filesystem.rename(self.spark, pending, published)
+        with filesystem.temporary_folder(self.spark, pending) as attempt:
+            yield Commit(number, attempt)
+            filesystem.rename(self.spark, attempt, published)
+        log.info("published %s", published)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""

@@ -17,7 +17,7 @@ from arbordex.streaming.sink import write_to_store
 def annotate_deliveries(
     parsed: DataFrame, store: Store, vocabulary: Vocabulary
 ) -> DataStreamWriter:
-    """Append each batch of judged elements to `annotations` and `quarantined_elements`."""
+    """Append each batch of parsed elements to `annotations` and `quarantined_elements`."""
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         append_annotations(commit, materialize(batch), vocabulary)

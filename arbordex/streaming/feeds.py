@@ -15,13 +15,16 @@ def delivery_feed(
     record_tag: str = DEFAULT_RECORD_TAG,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The judged elements of the *.xml.gz files that arrive in a folder."""
+    """The parsed elements of the *.xml.gz files that arrive in a folder.
+
+    A batch usually has fewer files than the cluster has cores, so its elements are spread.
+    """
     pieces = _reader(spark, "value string", files_per_batch).text(
         folder,
         lineSep=citation_xml.record_separator(record_tag),
         pathGlobFilter=citation_xml.DELIVERY_FILES,
     )
-    return citation_xml.parse_pieces(pieces, record_tag, citation_xml.HEADING_FIELDS)
+    return citation_xml.parse_pieces(pieces, record_tag, citation_xml.HEADING_FIELDS, spread=True)
 
 
 def element_feed(
@@ -30,7 +33,7 @@ def element_feed(
     record_tag: str = DEFAULT_RECORD_TAG,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The judged elements of arriving Parquet files that hold one XML element per row."""
+    """The parsed elements of arriving Parquet files that hold one XML element per row."""
     elements = _reader(spark, schemas.ELEMENTS, files_per_batch).parquet(folder)
     return citation_xml.parse_elements(elements, record_tag)
 

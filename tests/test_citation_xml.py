@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from arbordex.jobs import load
 from arbordex.sources import citation_xml
 from arbordex.sources.xml_framing import frame_elements
-from arbordex.sources.xml_records import judge_element
+from arbordex.sources.xml_records import parse_element
 from tests import brute_force
 from tests.helpers import bag, physical_plan, record_xml, settings, write_delivery, write_gzip
 
@@ -37,8 +37,8 @@ def frame(*elements):
     return [element.decode() for element in frame_elements(pieces, CUT, at_file_start=True)]
 
 
-def judge(xml):
-    return judge_element(xml.encode(), "ArticleRecord", citation_xml.ALL_FIELDS)
+def parse(xml):
+    return parse_element(xml.encode(), "ArticleRecord", citation_xml.ALL_FIELDS)
 
 
 @hypothesis_settings(database=None, deadline=None)
@@ -83,12 +83,12 @@ def test_a_commented_out_record_is_no_element():
     ],
 )
 def test_status_and_id(xml, status, pmid):
-    verdict = judge(xml)
-    assert (verdict["status"], verdict.get("pmid")) == (status, pmid)
+    outcome = parse(xml)
+    assert (outcome["status"], outcome.get("pmid")) == (status, pmid)
 
 
 def test_fields_of_a_whole_record():
-    verdict = judge("""<ArticleRecord><MedlineCitation><PMID Version=" 2 ">1</PMID>
+    outcome = parse("""<ArticleRecord><MedlineCitation><PMID Version=" 2 ">1</PMID>
       <Article><Journal><JournalID> J 1 </JournalID>
         <JournalIssue><PubDate><Year>19x9</Year></PubDate></JournalIssue></Journal>
         <ArticleTitle>\tA <i>b</i><!-- c --> &lt;d&gt; &#233;&#160;</ArticleTitle>
@@ -97,7 +97,7 @@ def test_fields_of_a_whole_record():
       <MeshHeadingList><MeshHeading/><MeshHeading><DescriptorName MajorTopicYN='' UI=' D1'/>
         <QualifierName UI="Q1" MajorTopicYN="Y"/></MeshHeading></MeshHeadingList>
       </MedlineCitation></ArticleRecord>""")
-    assert verdict == {
+    assert outcome == {
         "status": "ok",
         "pmid": 1,
         "pmid_version": 2,

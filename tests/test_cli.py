@@ -59,6 +59,11 @@ def test_an_analysis_takes_parameters(spark, awkward_dir, tmp_path):
         main(["analyze", "catalogue_report", awkward_dir, "--set", "depth=2"])
 
 
+def test_an_analysis_publishes_to_the_store_that_it_is_given(store, awkward_dir):
+    main(["analyze", "subject_search_batch", awkward_dir, "--set", f"location={store.location}"])
+    assert set(bag(store.read("matches")).values()) == {1}
+
+
 def test_help_lists_the_analyses(capsys):
     with pytest.raises(SystemExit):
         main(["analyze", "--help"])

@@ -148,8 +148,8 @@ def test_lines_of_a_plain_file_keep_their_numbers_across_splits(spark, tmp_path)
 def test_loading_a_vocabulary(store, tmp_path, caplog):
     lines = ["D1,,X1", "  ", "D2,n", '"D1","",X1,more', "D1 ,,X1"]
     with caplog.at_level(logging.INFO, "arbordex"):
-        verdicts = load.load_vocabulary(store, write_gzip(tmp_path / "v.gz", "\n".join(lines)))
-    statuses = mapping(verdicts, "line_no", "status")
+        outcomes = load.load_vocabulary(store, write_gzip(tmp_path / "v.gz", "\n".join(lines)))
+    statuses = mapping(outcomes, "line_no", "status")
     assert statuses == {1: "ok", 2: "blank", 3: "rejected", 4: "repeat", 5: "ok"}
     assert set(bag(store.read("vocabulary"), "line_no")) == {(1,), (4,), (5,)}
     assert bag(store.read("quarantined_lines")) == {(3, "D2,n"): 1}

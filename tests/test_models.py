@@ -1,4 +1,4 @@
-"""Models, judged on held-out articles or on structure that the test plants."""
+"""Models, measured on held-out articles or on structure that the test plants."""
 
 import random
 from collections import Counter, defaultdict

@@ -56,6 +56,7 @@ def test_a_commit_that_fails_changes_nothing(spark, store):
         commit.replace("t", spark.range(9))
         raise ConnectionError
     assert (store.last_commit(), ids(store.read("t"))) == (0, [0])
+    assert not list(Path(store.location, "_pending").iterdir())
 
 
 def test_a_commit_number_is_used_once(spark, store):
