@@ -24,6 +24,8 @@ SUGGESTIONS = 5
 # A word is a cue only if it makes a descriptor this likely, and this much likelier than usual.
 _MIN_CUE_STRENGTH = 0.1
 _MIN_CUE_LIFT = 1.2
+# Words in more articles than this are no cues. Five average articles have room for them all.
+_STOP_WORD_SHARE = 0.2
 
 
 def suggest_headings(
@@ -69,15 +71,17 @@ def heading_suggestions(
 
 def _learn_cues(known: Baskets) -> DataFrame:
     """(word, descriptor_ui, score) rows. The estimate is discounted, most for rare words."""
-    word_counts = (
+    word_counts = materialize(
         known.articles.select(F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("uses"))
     )
-    lists = known.articles.select("words", "descriptors").toDF("word", "descriptor_ui")
+    ubiquitous = word_counts.where(F.col("uses") > _STOP_WORD_SHARE * known.total)
+    stop_words = ubiquitous.agg(F.collect_list("word")).scalar()
+    lists = known.articles.select(F.array_except("words", stop_words), "descriptors")
     usual_share = F.col("articles") / max(known.total, 1)
     return (
-        pairs_between(lists, "word", "descriptor_ui")
+        pairs_between(lists.toDF("word", "descriptor_ui"), "word", "descriptor_ui")
         .groupBy("word", "descriptor_ui")
         .agg(F.count("*").alias("together"))
         .join(word_counts, "word")

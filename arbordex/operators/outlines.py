@@ -67,15 +67,21 @@ def stack_outlines(articles: DataFrame, *kinds: str) -> DataFrame:
 def count_node_changes(articles: DataFrame, below: str | None = None) -> DataFrame:
     """Per tree_number, its old_articles and new_articles, and how many it `gained` and `lost`.
 
-    Each article has the outlines `old` and `new`, either of which may be null.
+    Each article has the outlines `old` and `new`, either of which may be null. Only an entry that
+    is in just one of them can bring or take a node.
     """
-    either = F.sort_array(F.concat(F.coalesce("old", F.array()), F.coalesce("new", F.array())))
-    kinds = ["old", "new", "either"]
-    nodes = outline_nodes(stack_outlines(articles.withColumn("either", either), *kinds), below)
-    in_old, in_new, in_either = (F.count_if(F.col("kind") == kind) for kind in kinds)
-    return nodes.groupBy("tree_number").agg(
-        in_old.alias("old_articles"),
-        in_new.alias("new_articles"),
-        (in_either - in_old).alias("gained"),
-        (in_either - in_new).alias("lost"),
+    old, new = F.coalesce("old", F.array()), F.coalesce("new", F.array())
+    outlines = {"had": old, "added": F.array_except(new, old), "dropped": F.array_except(old, new)}
+    kind, line_break = F.col("kind"), F.lit("\n")
+    # As lines of one text the other outline is searched in generated code; F.exists is interpreted.
+    other_lines = F.concat_ws("\n", F.lit(""), F.when(kind == "added", old).otherwise(new))
+    stacked = stack_outlines(articles.withColumns(outlines), *outlines)
+    is_in_both = F.col("other_lines").contains(F.concat(line_break, "tree_number", F.lit(".")))
+    had, gained, lost = (F.count_if(kind == name) for name in outlines)
+    return (
+        outline_nodes(stacked.select(kind, "outline", other_lines.alias("other_lines")), below)
+        .where((kind == "had") | ~is_in_both)
+        .groupBy("tree_number")
+        .agg(had, had + gained - lost, gained, lost)
+        .toDF("tree_number", "old_articles", "new_articles", "gained", "lost")
     )

@@ -17,6 +17,7 @@ from arbordex.operators.citation_graph import (
     personalized_page_rank,
     shortest_paths,
 )
+from arbordex.operators.crosstab import crosstab
 from arbordex.operators.joins import join_lookup
 from arbordex.operators.outlines import outline_nodes
 from arbordex.operators.ranking import assign_codes
@@ -52,14 +53,16 @@ def linked_article_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_citation_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations from each branch to each other, whole (links) and shared out (weight)."""
     tables = Tables(spark, data_dir)
-    articles = materialize(article_branches(tables.citations, tables.vocabulary))
+    vocabulary = tables.vocabulary
+    codes = assign_codes(vocabulary.branches().select("tree_number").distinct(), ["tree_number"])
+    articles = materialize(article_node_codes(tables.citations, vocabulary, codes))
+    links = join_both_ends(citing_links(tables.links), articles)
+    weight = 1 / F.size("nodes") / F.size("ref_nodes")
     return (
-        join_both_ends(citing_links(tables.links), articles)
-        .withColumn("weight", 1 / F.size("branches") / F.size("ref_branches"))
-        .withColumn("from_branch", F.explode("branches"))
-        .withColumn("to_branch", F.explode("ref_branches"))
-        .groupBy("from_branch", "to_branch")
-        .agg(F.count("*").alias("links"), F.sum("weight").alias("weight"))
+        crosstab(links, "nodes", "ref_nodes", codes.count(), links=F.lit(1), weight=weight)
+        .join(vocabulary.lookup(codes.toDF("from_branch", "code_a")), "code_a")
+        .join(vocabulary.lookup(codes.toDF("to_branch", "code_b")), "code_b")
+        .select("from_branch", "to_branch", F.col("links").cast("bigint"), "weight")
     )
 
 

@@ -7,6 +7,7 @@ from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_OTHER_ROOT, DEFAULT_ROOT
 from arbordex.functions.statistics import exact_product, log10_hypergeometric_tail
 from arbordex.operators.articles import article_node_codes, article_outlines, pool
+from arbordex.operators.crosstab import crosstab
 from arbordex.operators.outlines import TOP, count_nodes, outline_nodes
 from arbordex.operators.pairs import pairs_between, pairs_within
 from arbordex.operators.ranking import assign_codes
@@ -52,8 +53,8 @@ def sibling_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     neighbour = paths.first_segments(paths.position("previous_entry"), paths.depth("tree_number"))
     sibling_sets = (
         outline_nodes(outlines)
+        .where(paths.branch("previous_entry") == paths.branch("tree_number"))
         .withColumns({"parent": paths.parent("tree_number"), "neighbour": neighbour})
-        .where(F.col("previous_entry").startswith(F.col("parent")))
         .where(paths.parent("neighbour") == F.col("parent"))
         .withColumn("sibling", F.explode(F.array("neighbour", "tree_number")))
         .groupBy("pmid", "parent")
@@ -139,8 +140,8 @@ def descriptor_similarity(
 def frequent_node_pairs(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:
     """The pairs of nodes in different branches that at least `min_share` of the articles have.
 
-    A pair cannot be more frequent than either node, so only the few frequent nodes are paired, as
-    small integers. That is cheap enough for approx_articles to be the exact count.
+    A pair cannot be more frequent than either node, so only the few frequent nodes are
+    cross-tabulated. That is cheap enough for approx_articles to be the exact count.
     """
     tables = Tables(spark, data_dir)
     vocabulary = tables.vocabulary
@@ -150,14 +151,12 @@ def frequent_node_pairs(spark: SparkSession, data_dir: str, min_share: float = 0
     codes = assign_codes(frequent, ["tree_number"])
     node_sets = article_node_codes(tables.citations, vocabulary, codes)
     return (
-        pairs_within(node_sets.select("nodes"), "nodes", "code_a", "code_b")
-        .groupBy("code_a", "code_b")
-        .agg(F.count("*").alias("articles"))
-        .where(is_frequent)
+        crosstab(node_sets, "nodes", "nodes", codes.count(), articles=F.lit(1))
+        .where(is_frequent & (F.col("code_a") < F.col("code_b")))
         .join(vocabulary.lookup(codes.toDF("node_a", "code_a")), "code_a")
         .join(vocabulary.lookup(codes.toDF("node_b", "code_b")), "code_b")
         .where(paths.branch("node_a") != paths.branch("node_b"))
-        .select("node_a", "node_b", F.col("articles").alias("approx_articles"))
+        .select("node_a", "node_b", F.col("articles").cast("bigint").alias("approx_articles"))
     )
 
 

@@ -1,11 +1,13 @@
 """The operators that keep a hot key or a long list from landing in one task."""
 
 import itertools
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from arbordex.operators.crosstab import MAX_MATRIX_CODES, crosstab
 from arbordex.operators.joins import Salting, fits_broadcast, join_lookup
 from arbordex.operators.pairs import STRIP_WIDTH, pairs_between, pairs_within
 from arbordex.operators.ranking import assign_codes, number_rows, top_per_group
@@ -82,3 +84,16 @@ def test_pairs_between_two_lists(spark):
     lists = [(list(range(STRIP_WIDTH + 1)), [7, 8]), ([], [1]), ([1], [])]
     pairs = pairs_between(spark.createDataFrame(lists, "a array<int>, b array<int>"), "a", "b")
     assert bag(pairs) == Counter(itertools.product(*lists[0]))
+
+
+@pytest.mark.parametrize("codes", [20, MAX_MATRIX_CODES + 1])
+def test_a_crosstab_by_matrices_or_by_pairs_equals_counting(spark, codes):
+    rng = random.Random(0)
+    rows = [(rng.sample(range(20), n % 5), rng.sample(range(9), n % 4), n) for n in range(1, 5000)]
+    counts, sums = Counter(), Counter()
+    for first, second, number in rows:
+        counts.update(itertools.product(first, second))
+        sums.update(dict.fromkeys(itertools.product(first, second), number))
+    table = spark.createDataFrame(rows, "a array<int>, b array<int>, n int").coalesce(2)
+    cells = crosstab(table, "a", "b", codes, rows=F.lit(1), total=F.col("n"))
+    assert bag(cells) == Counter((*pair, counts[pair], sums[pair]) for pair in counts)
