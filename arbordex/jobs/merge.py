@@ -3,6 +3,8 @@
 Each store remembers in `applied_updates` which update it last applied to an article, deletions
 included. An update that is not newer than that one is ignored, so batches may come in any order
 and any number of times. A merge is one commit: a stop leaves the old state or the new.
+
+A store keeps to the vocabulary that it was loaded with; load a new one for a new edition.
 """
 
 from dataclasses import dataclass
@@ -155,7 +157,8 @@ class StoredReport:
 
     @property
     def _table(self) -> ArticleTable:
-        return ArticleTable(self.store, "outlines")
+        # Named by the root, so that merging under another root fails instead of miscounting.
+        return ArticleTable(self.store, f"outlines_below_{self.root}" if self.root else "outlines")
 
 
 def _unapplied_winners(store: Store, updates: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ SUGGESTIONS = 5
 # A word is a cue only if it makes a descriptor this likely, and this much likelier than usual.
 _MIN_CUE_STRENGTH = 0.1
 _MIN_CUE_LIFT = 1.2
-# Words in more articles than this are no cues. Five average articles have room for them all.
+# Words in more articles than this are no cues. There are at most five articles' worth of them.
 _STOP_WORD_SHARE = 0.2
 
 

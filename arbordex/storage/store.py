@@ -91,7 +91,8 @@ class Store:
 
     def parts(self, table: str) -> list[str]:
         """The folders that make up `table` now: its last replacement and what was added since."""
-        parts = self._find(f"{_COMMIT_PREFIX}*/{table}.*")
+        name = filesystem.escape_glob(table)
+        parts = self._find(f"{_COMMIT_PREFIX}*/{name}.{{{_WHOLE},{_ADDED}}}")
         replacements = [at for at, part in enumerate(parts) if part.endswith(_WHOLE)]
         return parts[max(replacements, default=0) :]
 

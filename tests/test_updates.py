@@ -50,6 +50,14 @@ def test_a_stored_report_drops_nodes_that_lost_all_articles(spark, store, vocabu
     assert bag(report.read()) == {("A11.3", None, 3): 1}
 
 
+def test_a_stored_report_cannot_be_merged_under_another_root(spark, store, vocabulary):
+    baseline = spark.createDataFrame(BASELINE, schemas.CITATIONS)
+    StoredReport(store, vocabulary, "A11.1").load(baseline)
+    with pytest.raises(FileNotFoundError, match="outlines_below_A11"):
+        StoredReport(store, vocabulary, "A11").merge(spark.createDataFrame(NEWER, schemas.UPDATES))
+    assert store.last_commit() == 0
+
+
 def test_a_baseline_cannot_be_loaded_over_merged_updates(spark, store):
     citations = spark.createDataFrame(BASELINE, schemas.CITATIONS)
     StoredCatalogue(store).load(citations)
