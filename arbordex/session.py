@@ -1,5 +1,8 @@
 """Spark session set-up and the session settings that the library reads."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_SETTING = "spark.arbordex.broadcastLimitBytes"
@@ -21,6 +24,19 @@ def session_builder(app_name: str = "arbordex") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give these values to the settings that the caller left unset."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that the library asks Spark to broadcast."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -29,6 +29,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, for libraries that lack Hadoop's defaults."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names an existing file rather than a folder or a pattern."""
     filesystem, hadoop_path = _resolve(spark, path)

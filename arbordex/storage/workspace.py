@@ -4,7 +4,7 @@ A result that is written there outlives any executor, starts a fresh lineage and
 statistics, which is what iterative jobs and plans with several readers need.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,24 +12,33 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arbordex.session import default_settings
 from arbordex.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_SESSION_FOLDER_VARIABLE = "ARBORDEX_LOCAL_SESSION_DIR"
+
+# Nothing reads the shuffles behind a written table again, so their disk space is freed at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then gets a folder that ends with the application,
+    inside the one that `ARBORDEX_LOCAL_SESSION_DIR` names or else inside its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="arbordex-"))
-    return context.getCheckpointDir()
+    named = os.environ.get(LOCAL_SESSION_FOLDER_VARIABLE)
+    return _application_folder(spark, named or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def new_location(spark: SparkSession, label: str) -> str:
@@ -37,21 +46,24 @@ def new_location(spark: SparkSession, label: str) -> str:
     return filesystem.child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table.
+def scratch_location(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
+    return filesystem.child(_scratch_folder(spark), uuid.uuid4().hex)
 
-    The table lasts until the enclosing `scratch_scope` ends, or else as long as the application.
-    """
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table at a `scratch_location`."""
     spark = rows.sparkSession
-    path = filesystem.child(_scope_folder.get() or _application_folder(spark), uuid.uuid4().hex)
-    rows.write.parquet(path)
+    path = scratch_location(spark)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard what this thread materializes in the block, so that a stream does not pile it up."""
-    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+    with filesystem.temporary_folder(spark, _scratch_folder(spark)) as folder:
         token = _scope_folder.set(folder)
         try:
             yield
@@ -59,8 +71,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def _application_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
+def _scratch_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
+def _application_folder(spark: SparkSession, parent: str) -> str:
     key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
         _application_folders[key] = filesystem.make_transient_folder(spark, parent)
