@@ -6,7 +6,7 @@ statistics, which is what iterative jobs and plans with several readers need.
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,11 +53,14 @@ def scratch_location(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table at a `scratch_location`."""
-    spark = rows.sparkSession
+    return _written(rows, scratch_location(rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `step`, and discard the tables that it made on the way."""
     path = scratch_location(spark)
-    with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
+    with scratch_scope(spark):
+        return _written(step(), path)
 
 
 @contextmanager
@@ -71,6 +74,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     return _scope_folder.get() or _application_folder(spark, shared_folder(spark))
 
