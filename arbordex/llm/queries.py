@@ -1,20 +1,49 @@
 """The operators applied to a table folder, with production parameters and compact results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbordex.llm import packing
+from arbordex.llm import packing, quality
 from arbordex.llm.jaccard_join import JaccardJoin
+from arbordex.llm.language_id import fit_language_model
+from arbordex.llm.mixing import mixture_decisions
+from arbordex.llm.neighbours import HammingIndex
+from arbordex.llm.perspectives import render_examples, rotate_perspectives
+from arbordex.llm.secret_ledger import SecretLedger
+from arbordex.llm.secret_rules import BASE_RULES
 from arbordex.llm.token_output import read_token_files, write_token_files
 from arbordex.llm.tokenizing import tokenizer_path
+from arbordex.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from arbordex.storage import filesystem
-from arbordex.storage.workspace import scratch_location
+from arbordex.storage.store import Store
+from arbordex.storage.workspace import materialize, scratch_location
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 STREAM_END_ID = 0
 PACKING_END_ID = 1
 SEQUENCE_TOKENS = 4096
+QUERY_ID_STEP = 50
+URL_RULES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
+
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r
+  ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,11 +51,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.child(str(data_dir), f"{name}.parquet"))
 
 
+def secret_ledger(spark: SparkSession, location: str | None = None) -> SecretLedger:
+    """The ledger at `location`, or an empty one that ends with the application."""
+    return SecretLedger(Store(spark, location or scratch_location(spark)))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation once per participant, with text, token ids and loss masks."""
+    perspectives = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return render_examples(perspectives, tokenizer_path(BYTE_TOKENIZER))
+
+
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its probability in a mixture of flatter sources, languages and topics."""
+    return mixture_decisions(read_table(spark, data_dir, "documents")).drop("draw")
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles are at least 80% alike, directly or in chains."""
+    """Group the documents whose five-word shingles are 80% alike, directly or in chains."""
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
 
 
+def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the five nearest neighbours of every fiftieth."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return HammingIndex.build(embeddings, k=5).search(queries)
+
+
 def token_planes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the corpus as token plane files, and give each stored document's place and checksum."""
     location = location or scratch_location(spark)
@@ -36,6 +88,55 @@ def token_planes(spark: SparkSession, data_dir: str, location: str | None = None
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+def centroid_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from three quarters of them."""
+    documents = read_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    held_out = fold.eqNullSafe(2)
+    model = fit_language_model(documents.where(~held_out))
+    found = model.predict(F.col("text")).alias("found")
+    return documents.select("doc_id", held_out.alias("held_out"), found).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Count and locate each document's secrets, through the ledger at `location` or a new one."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    documents = read_table(spark, data_dir, "documents")
+    report = secret_ledger(spark, location).report(documents, ["doc_id"])
+    return report.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def boosted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that pass the base rules and the learned forest."""
+    statistics = materialize(quality.document_statistics(read_table(spark, data_dir, "documents")))
+    forest = quality.fit_quality_model(statistics, read_table(spark, data_dir, "labels"))
+    return quality.judge_quality(statistics, forest).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "score"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 4096 tokens, and give each piece's place and checksum."""
     documents = read_table(spark, data_dir, "documents")
