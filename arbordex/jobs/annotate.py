@@ -81,6 +81,7 @@ def append_annotations(commit: Commit, parsed: DataFrame, vocabulary: Vocabulary
     """Add the annotations and the faults of parsed elements to a commit."""
     commit.append("annotations", annotate(citation_xml.records(parsed), vocabulary, "file_name"))
     commit.append("quarantined_elements", citation_xml.faults(parsed))
+    citation_xml.warn_of_files_without_records(parsed)
 
 
 def annotation_progress(store: Store) -> DataFrame:

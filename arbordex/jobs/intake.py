@@ -44,6 +44,7 @@ class Intake:
         """The ids and headings of the sound records in a folder of deliveries or in one file."""
         parsed = materialize(citation_xml.read_deliveries(self.spark, source, record_tag))
         self._set_aside("elements", citation_xml.faults(parsed))
+        citation_xml.warn_of_files_without_records(parsed)
         if self.strict:
             citation_xml.fail_on_faults(parsed)
         return citation_xml.records(parsed)

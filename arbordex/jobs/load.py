@@ -10,6 +10,7 @@ from arbordex.operators.outlines import count_nodes
 from arbordex.operators.reports import attach_names
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources import citation_xml, vocabulary_csv
+from arbordex.sources.citation_xml import DEFAULT_RECORD_TAG
 from arbordex.sources.tables import Tables
 from arbordex.storage.store import Store
 from arbordex.storage.workspace import materialize
@@ -38,6 +39,7 @@ def load_citations(store: Store, parsed: DataFrame) -> DataFrame:
     with store.commit() as commit:
         commit.replace("citations", citation_xml.records(parsed))
         commit.replace("quarantined_elements", citation_xml.faults(parsed))
+    citation_xml.warn_of_files_without_records(parsed)
     return store.read("citations")
 
 
@@ -52,6 +54,7 @@ def validate_elements(store: Store, parsed: DataFrame, strict: bool = False) ->
     with store.commit() as commit:
         commit.replace("status_counts", counts)
         commit.replace("quarantined_elements", citation_xml.faults(parsed))
+    citation_xml.warn_of_files_without_records(parsed)
     if strict:
         citation_xml.fail_on_faults(parsed)
     return parsed.drop("deleted_pmids", "xml_text")
@@ -71,6 +74,7 @@ def reconcile_records(store: Store, parsed: DataFrame, source_order: Column) ->
     with store.commit() as commit:
         commit.replace("live_records", last.select("record.*").where(F.col("pmid").isNotNull()))
         commit.replace("quarantined_elements", citation_xml.faults(parsed))
+    citation_xml.warn_of_files_without_records(parsed)
     return store.read("live_records")
 
 
@@ -87,10 +91,15 @@ def compare_live_counts(
     return attach_names(all_counts.join(live_counts, "tree_number", "left").fillna(0), vocabulary)
 
 
-def citation_xml_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def citation_xml_load(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    record_tag: str = DEFAULT_RECORD_TAG,
+) -> DataFrame:
     """Load the XML elements of a table folder, and summarize each loaded record."""
     elements = Tables(spark, data_dir).elements
-    parsed = citation_xml.parse_elements(elements, fields=citation_xml.ALL_FIELDS)
+    parsed = citation_xml.parse_elements(elements, record_tag, citation_xml.ALL_FIELDS)
     descriptors = F.array_join("headings.descriptor_ui", " ")
     return load_citations(Store.at(spark, location, "citations"), parsed).select(
         "file_name",
@@ -105,20 +114,27 @@ def citation_xml_load(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def citation_xml_validation(
-    spark: SparkSession, data_dir: str, location: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    record_tag: str = DEFAULT_RECORD_TAG,
+    strict: bool = False,
 ) -> DataFrame:
     """`validate_elements` on the XML elements of a table folder."""
     elements = Tables(spark, data_dir).elements.drop("received_at")
-    parsed = citation_xml.parse_elements(elements, fields=())
+    parsed = citation_xml.parse_elements(elements, record_tag, fields=())
     return validate_elements(Store.at(spark, location, "validation"), parsed, strict)
 
 
 def reconciled_xml_report(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    record_tag: str = DEFAULT_RECORD_TAG,
 ) -> DataFrame:
     """Reconcile the XML elements of a table folder, and show what that does to the counts."""
     tables = Tables(spark, data_dir)
-    parsed = citation_xml.parse_elements(tables.elements, fields=citation_xml.ALL_FIELDS)
+    parsed = citation_xml.parse_elements(tables.elements, record_tag, citation_xml.ALL_FIELDS)
     parsed = materialize(parsed)
     live = reconcile_records(Store.at(spark, location, "live-records"), parsed, F.col("element_id"))
     return compare_live_counts(citation_xml.records(parsed), live, tables.vocabulary)

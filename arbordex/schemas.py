@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 QUALIFIERS = "array<struct<qualifier_ui: string, major_topic: string>>"
 HEADINGS = f"array<struct<descriptor_ui: string, major_topic: string, qualifiers: {QUALIFIERS}>>"
+PLAIN_HEADINGS = "array<struct<descriptor_ui: string, major_topic: string>>"
 
 _RECORD_CONTENT = (
     "pmid_version int, journal_id string, pub_year int, lang string, title string, "

@@ -13,24 +13,24 @@ and silently loses the records after it.
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from arbordex.session import task_count
-from arbordex.sources import xml_batches, xml_framing, xml_records
+from arbordex.sources import backlog, xml_batches, xml_framing, xml_records, xml_structure
+from arbordex.sources.xml_records import ALL_FIELDS, HEADING_FIELDS, Field
 from arbordex.storage import filesystem
 
 log = logging.getLogger(__name__)
 
 DEFAULT_RECORD_TAG = "ArticleRecord"
 DELIVERY_FILES = "*.xml.gz"
-ALL_FIELDS = tuple(xml_records.FIELDS)
-HEADING_FIELDS = ("headings",)
+PIECE_SEPARATOR = xml_batches.PIECE_SEPARATOR.decode()
 RECORD_STATUSES = ["ok", "no_headings"]
 FAULT_STATUSES = ["malformed", "missing_id", "bad_id"]
 
@@ -40,7 +40,7 @@ MIN_SPREAD_BYTES = 2 * 1024 * 1024
 _ORIGIN = "file_name string, element_no bigint"
 
 # Ship the task-side helpers with each task, so that executors need not have the package installed.
-for _module in (xml_batches, xml_framing, xml_records):
+for _module in (backlog, xml_batches, xml_framing, xml_records, xml_structure):
     cloudpickle.register_pickle_by_value(_module)
 
 Source = str | Sequence[str]
@@ -56,7 +56,7 @@ def read_deliveries(
     spark: SparkSession,
     source: Source,
     record_tag: str = DEFAULT_RECORD_TAG,
-    fields: Sequence[str] = HEADING_FIELDS,
+    fields: Sequence[Field] = HEADING_FIELDS,
 ) -> DataFrame:
     """Parse every element of a folder's *.xml.gz files, of one file or of a list of files.
 
@@ -64,39 +64,37 @@ def read_deliveries(
     never held whole. One task must decompress a gzip file, but if the file is more than a task's
     share of the input, its elements are dealt to all tasks for the far costlier parsing.
     """
-    sizes = list_deliveries(spark, source).agg(F.sum("length"), F.max("length"))
-    total, largest = (size or 0 for size in sizes.first())
-    if total == 0:
-        log.warning("found no deliveries in %s", source)
-    fair_share = max(total // task_count(spark), MIN_SPREAD_BYTES)
-    pieces = _load(spark, "text", source, lineSep=record_separator(record_tag))
-    if largest <= fair_share:
-        return parse_pieces(pieces, record_tag, fields)
-    is_large = F.col("_metadata.file_size") > fair_share
-    in_place = parse_pieces(pieces.where(~is_large), record_tag, fields)
-    return in_place.union(parse_pieces(pieces.where(is_large), record_tag, fields, spread=True))
+    parts = (
+        parse_pieces(pieces, record_tag, fields, spread)
+        for pieces, spread in _read_pieces(spark, source)
+    )
+    return reduce(DataFrame.union, parts)
 
 
-def record_separator(record_tag: str) -> str:
-    """The `lineSep` with which a text reader cuts a delivery into one piece per record."""
-    return f"<{record_tag}"
+def read_elements(
+    spark: SparkSession, source: Source, record_tag: str = DEFAULT_RECORD_TAG
+) -> DataFrame:
+    """Like `read_deliveries`, but with each element unparsed, as the bytes xml_text."""
+    parts = (_frame(pieces, record_tag, spread) for pieces, spread in _read_pieces(spark, source))
+    return reduce(DataFrame.union, parts)
+
+
+def as_pieces(lines: DataFrame) -> DataFrame:
+    """The (file_path, piece) rows of a text reader whose `lineSep` is PIECE_SEPARATOR."""
+    return lines.select("_metadata.file_path", F.col("value").cast("binary").alias("piece"))
 
 
 def parse_pieces(
-    pieces: DataFrame, record_tag: str, fields: Sequence[str], spread: bool = False
+    pieces: DataFrame, record_tag: str, fields: Sequence[Field], spread: bool = False
 ) -> DataFrame:
-    """Parse the elements in the rows of a text reader, batch or streaming.
+    """Parse the elements in the rows of `as_pieces`, batch or streaming.
 
     With `spread` the elements are first dealt to all tasks; without it nothing is shuffled.
     """
-    origin = ["_metadata.file_path", "_metadata.file_block_start"]
-    pieces = pieces.select(*origin, F.col("value").cast("binary"))
-    frame = partial(xml_batches.frame, cut=record_separator(record_tag).encode())
     if spread:
-        elements = pieces.mapInArrow(frame, f"{_ORIGIN}, xml_text binary")
-        dealt = elements.repartition(task_count(pieces.sparkSession), "file_name", "element_no")
-        return parse_elements(dealt, record_tag, fields)
+        return parse_elements(_frame(pieces, record_tag, spread), record_tag, fields)
     parse, outcome = _parse_step(record_tag, fields)
+    frame = partial(xml_batches.frame, record_tag=record_tag)
     schema = StructType([*StructType.fromDDL(_ORIGIN), *outcome])
     return pieces.mapInArrow(lambda batches: parse(frame(batches)), schema)
 
@@ -104,7 +102,7 @@ def parse_pieces(
 def parse_elements(
     elements: DataFrame,
     record_tag: str = DEFAULT_RECORD_TAG,
-    fields: Sequence[str] = HEADING_FIELDS,
+    fields: Sequence[Field] = HEADING_FIELDS,
 ) -> DataFrame:
     """Parse the element in each row's xml_text. The other columns pass through."""
     parse, outcome = _parse_step(record_tag, fields)
@@ -122,7 +120,7 @@ def records(parsed: DataFrame) -> DataFrame:
 def faults(parsed: DataFrame) -> DataFrame:
     """The elements to quarantine, with their origin, status and text."""
     faulty = parsed.where(F.col("status").isin(FAULT_STATUSES))
-    return faulty.drop("pmid", "deleted_pmids", *ALL_FIELDS)
+    return faulty.drop("pmid", "deleted_pmids", *(field.name for field in ALL_FIELDS))
 
 
 def fail_on_faults(parsed: DataFrame) -> None:
@@ -131,11 +129,20 @@ def fail_on_faults(parsed: DataFrame) -> None:
         raise ValueError(f"faulty XML element: {fault.asDict()}")
 
 
+def warn_of_files_without_records(elements: DataFrame, is_record: Column | None = None) -> None:
+    """Log each file_name that has elements but no record, which suggests a wrong record tag."""
+    if is_record is None:
+        is_record = F.col("status").isin(*RECORD_STATUSES, "missing_id", "bad_id")
+    files = elements.groupBy("file_name").agg(F.count_if(is_record).alias("records"))
+    for file in files.where(F.col("records") == 0).toLocalIterator():
+        log.warning("%s has elements, but none with the record tag", file.file_name)
+
+
 def read_citations(
     spark: SparkSession,
     source: Source,
     record_tag: str = DEFAULT_RECORD_TAG,
-    fields: Sequence[str] = HEADING_FIELDS,
+    fields: Sequence[Field] = HEADING_FIELDS,
 ) -> DataFrame:
     """The records of deliveries in which every element is sound; a faulty one fails the read."""
     parsed = read_deliveries(spark, source, record_tag, fields)
@@ -144,7 +151,35 @@ def read_citations(
     return records(parsed.withColumn("status", status.otherwise(F.col("status"))))
 
 
-def _parse_step(record_tag: str, fields: Sequence[str]) -> tuple[partial, StructType]:
+def _read_pieces(spark: SparkSession, source: Source) -> list[tuple[DataFrame, bool]]:
+    """The pieces of all files, in parts, and whether a part's elements are worth spreading."""
+    listing = list_deliveries(spark, source)
+    summary = listing.agg(F.sum("length"), F.max("length"), F.count_if(~listing.path.endswith(".gz")))
+    total, largest, splittable_files = (number or 0 for number in summary.first())
+    if total == 0:
+        log.warning("found no deliveries in %s", source)
+    fair_share = max(total // task_count(spark), MIN_SPREAD_BYTES)
+    lines = _load(spark, "text", source, lineSep=PIECE_SEPARATOR)
+    if splittable_files:
+        # A split may begin inside a comment, so the splits of a file are put in order again.
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        placed = lines.select("_metadata", "value", place.alias("place"))
+        by_file = placed.repartition("_metadata.file_path")
+        return [(as_pieces(by_file.sortWithinPartitions("_metadata.file_path", "place")), True)]
+    if largest <= fair_share:
+        return [(as_pieces(lines), False)]
+    is_large = F.col("_metadata.file_size") > fair_share
+    return [(as_pieces(lines.where(~is_large)), False), (as_pieces(lines.where(is_large)), True)]
+
+
+def _frame(pieces: DataFrame, record_tag: str, spread: bool) -> DataFrame:
+    frame = partial(xml_batches.frame, record_tag=record_tag)
+    elements = pieces.mapInArrow(frame, f"{_ORIGIN}, xml_text binary")
+    tasks = task_count(pieces.sparkSession)
+    return elements.repartition(tasks, "file_name", "element_no") if spread else elements
+
+
+def _parse_step(record_tag: str, fields: Sequence[Field]) -> tuple[partial, StructType]:
     outcome = StructType.fromDDL(xml_records.parsed_schema(fields))
     options = {"record_tag": record_tag, "fields": fields, "parsed_type": to_arrow_type(outcome)}
     return partial(xml_batches.parse, **options), outcome

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -9,18 +10,20 @@ import pyarrow as pa
 from arbordex.sources.xml_framing import frame_elements
 from arbordex.sources.xml_records import parse_element
 
+# Records, books and deletion notices all hold this, so the pieces between stay short in any file.
+PIECE_SEPARATOR = b"<PMID"
+
 _ELEMENTS_PER_BATCH = 1000
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def frame(batches: Batches, cut: bytes) -> Batches:
-    """Turn (file URL, offset of the split, piece) rows, in reading order, into elements."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (url, offset), split in groupby(rows, key=lambda row: row[:2]):
+def frame(batches: Batches, record_tag: str) -> Batches:
+    """Turn (file URL, piece) rows, in reading order, into elements."""
+    for url, runs in groupby(_joined_pieces(batches), key=itemgetter(0)):
         file_name = unquote(url.rpartition("/")[2])
-        pieces = (piece for *_, piece in split)
-        elements = enumerate(frame_elements(pieces, cut, at_file_start=offset == 0), offset + 1)
+        blocks = (PIECE_SEPARATOR + run if at else run for at, (_, run) in enumerate(runs))
+        elements = enumerate(frame_elements(blocks, record_tag), 1)
         while chunk := list(islice(elements, _ELEMENTS_PER_BATCH)):
             numbers, texts = zip(*chunk)
             names = [file_name] * len(chunk)
@@ -40,3 +43,11 @@ def parse(
                 [*carried.columns, *pa.array(outcomes, parsed_type).flatten()],
                 names=[*carried.column_names, *(field.name for field in parsed_type)],
             )
+
+
+def _joined_pieces(batches: Batches) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ELEMENTS_PER_BATCH):
+            rows = zip(*batch.slice(start, _ELEMENTS_PER_BATCH).to_pydict().values())
+            for url, run in groupby(rows, key=itemgetter(0)):
+                yield url, PIECE_SEPARATOR.join(map(itemgetter(1), run))

@@ -1,118 +1,176 @@
 """Finds the top-level elements of a delivery without trusting it to be well-formed.
 
-Spark cuts each file wherever the record tag opens, so damage cannot reach past the next record.
-The helpers here run inside tasks. They part each record from the other elements that follow it, and
-undo the cuts that fell inside a sound element, as in a comment that quotes a record.
+One forward scan looks only at tags, and judges nothing: that is left to the parser. An element runs
+to its own end tag. It ends sooner, having been cut off, where another top-level element begins and
+its own tags never balance. Tags in a *section* (a comment, CDATA or a processing instruction) begin
+nothing, whether or not the element around them is sound, unless the section itself was cut off.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
-from itertools import chain
-from xml.parsers import expat
+from typing import NamedTuple
 
-DELETION_TAG = "DeleteCitation"
+from arbordex.sources.backlog import Backlog
 
-# How many parts back a faulty part looks for its beginning, and how many beginnings it tries.
-# Text that stays apart is quarantined.
-_REJOIN_WINDOW = 256
-_REJOIN_ATTEMPTS = 8
-
-_FILLER = re.compile(rb"(?:\s|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\])?\s*>)*+", re.DOTALL)
-_START_TAG = re.compile(rb"""<[^\s<>/!?](?:[^<>"']|"[^<"]*"|'[^<']*')*+>""")
-_LONE_END_TAG = re.compile(rb"</[^<>]*>" + _FILLER.pattern, re.DOTALL)
-_NAME_CHARACTER = re.compile(rb"[\w.:\x80-\xff-]")
-
-# A part of a file is its text and its kind: 'filler', 'sound', 'unfinished' or 'broken'.
-Part = tuple[bytes, str]
-_WELL_FORMED = ("filler", "sound")
-
-
-def frame_elements(pieces: Iterable[bytes], cut: bytes, at_file_start: bool) -> Iterator[bytes]:
-    """The top-level elements, sound or not, in the pieces left by splitting a file at `cut`."""
-    stretches = _restore_cuts(iter(pieces), cut, at_file_start)
-    for text, kind in _rejoin(part for stretch in stretches for part in _split(stretch)):
-        if kind != "filler" and not _LONE_END_TAG.fullmatch(text):
-            yield text.rstrip()
-
-
-def _restore_cuts(pieces: Iterator[bytes], cut: bytes, at_file_start: bool) -> Iterator[bytes]:
-    """Put the separator back, and rejoin pieces where it only began a longer tag name."""
-    stretch = [next(pieces, b"")] if at_file_start else []
-    for piece in chain(pieces, [None]):
-        if piece is None or not _NAME_CHARACTER.match(piece):
-            text = b"".join(stretch)
-            if at_file_start and (root := _START_TAG.match(text, _FILLER.match(text).end())):
-                text = text[root.end() :]
-            yield text
-            stretch, at_file_start = [], False
-        stretch += (cut, piece)
-
-
-def _split(text: bytes) -> Iterator[Part]:
-    """Cut text into parts. A faulty element runs up to the next deletion notice."""
-    start = 0
-    while start < len(text):
-        kind, end = "filler", _FILLER.match(text, start).end()
-        if end == start:
-            kind, end = _measure_element(text, start)
-        if end is None:
-            notice = text.find(f"<{DELETION_TAG}".encode(), start + 1)
-            end = notice if notice >= 0 else len(text)
-        yield text[start:end], kind
-        start = end
-
-
-def _measure_element(text: bytes, start: int) -> tuple[str, int | None]:
-    """The kind of the element at `start`, and its end if it is sound."""
-    rest = memoryview(text)[start:]
-    with suppress(expat.ExpatError):
-        expat.ParserCreate("UTF-8").Parse(rest, True)
-        return "sound", len(text)
-
-    parser, open_tags, root_ends = expat.ParserCreate("UTF-8"), [], []
-
-    def close_tag(_name: str) -> None:
-        open_tags.pop()
-        if not open_tags:
-            root_ends.append(parser.CurrentByteIndex)
-
-    parser.StartElementHandler = lambda name, _attributes: open_tags.append(name)
-    parser.EndElementHandler = close_tag
-    kind = "broken"
-    with suppress(expat.ExpatError):
-        parser.Parse(rest, False)
-        kind = "unfinished"
-    if not root_ends:
-        return kind, None
-    if (tag := _START_TAG.match(text, start))[0].endswith(b"/>"):
-        return "sound", tag.end()
-    return "sound", text.index(b">", start + root_ends[0]) + 1
-
-
-def _rejoin(parts: Iterator[Part]) -> Iterator[Part]:
-    """Merge from an unfinished part to a later faulty one, if that makes them well-formed.
-
-    A sound part never ends a merge, so an element that was really cut off swallows no others.
-    """
-    window: list[Part] = []
-    for part in parts:
-        window = _merge_tail([*window, part])
-        while window and (window[0][1] != "unfinished" or len(window) > _REJOIN_WINDOW):
-            yield window.pop(0)
-    yield from window
-
-
-def _merge_tail(window: list[Part]) -> list[Part]:
-    """Merge a faulty last part with the nearest unfinished part that it completes."""
-    last, last_kind = window[-1]
-    if last_kind in _WELL_FORMED:
-        return window
-    unfinished = [at for at, (_, kind) in enumerate(window[:-1]) if kind == "unfinished"]
-    for at in reversed(unfinished[-_REJOIN_ATTEMPTS:]):
-        earlier = b"".join(text for text, _ in window[at:-1])
-        merged = _split(earlier + last)
-        text, kind = next(merged)
-        if kind in _WELL_FORMED and len(text) > len(earlier):
-            return _merge_tail([*window[:at], (text, kind), *merged])
-    return window
+DELETION_TAG = "DeleteCitation"
+BOOK_TAG = "BookRecord"
+
+_COMMENT, _CDATA, _INSTRUCTION = b"<!--", b"<![CDATA[", b"<?"
+_CLOSERS = {_COMMENT: rb"-->", _CDATA: rb"\]\]>", _INSTRUCTION: rb"\?>"}
+_NAME_CHARACTER = rb"[\w.:\x80-\xff-]"
+_TAG_REST = rb"""(?:(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+>)?"""
+_CONTENT = re.compile(rb"<!DOCTYPE[^\[>]*(?:\[.*?\])?\s*>|\S", re.DOTALL)
+_NO_LIMIT = float("inf")
+
+
+class _Mark(NamedTuple):
+    """A piece of markup. A section's name is its opener, and it ends after its closer."""
+
+    kind: str  # 'start', 'end', 'empty', 'section', 'unclosed' (section) or 'broken' (tag)
+    name: bytes | None
+    start: int
+    end: int
+
+
+def frame_elements(blocks: Iterable[bytes], record_tag: str) -> Iterator[bytes]:
+    """The top-level elements, sound or not, of a file whose blocks were cut only before a `<`."""
+    with Backlog(blocks) as text:
+        yield from _Scanner(text, {tag.encode() for tag in (record_tag, DELETION_TAG, BOOK_TAG)})
+
+
+def _tag_pattern(names: Iterable[bytes] | None = None) -> bytes:
+    """Matches a tag, whole or not, of one of `names` or of any name."""
+    name = b"|".join(map(re.escape, sorted(names))) if names else _NAME_CHARACTER + b"*"
+    return b"(/?)(%b)(?!%b)%b" % (name, _NAME_CHARACTER, _TAG_REST)
+
+
+def _markup_pattern(names: Iterable[bytes] | None = None) -> re.Pattern[bytes]:
+    return re.compile(rb"<(?:!--|!\[CDATA\[|\?|%b)" % _tag_pattern(names))
+
+
+_ANY_MARKUP = _markup_pattern()
+
+
+class _Scanner:
+    def __init__(self, text: Backlog, top_names: set[bytes]):
+        self._text = text
+        self._top_names = top_names
+        self._top_tags = re.compile(b"<" + _tag_pattern(top_names))
+        self._root: bytes | None = None
+        self._patterns: dict[bytes | None, re.Pattern[bytes]] = {}
+        # What looking ahead has shown is kept, so that many faults do not each scan the rest again.
+        self._unbalanced: set[int] = set()
+        self._next_closers: dict[bytes, tuple[int, float, int | None]] = {}
+
+    def __iter__(self) -> Iterator[bytes]:
+        position, is_first = 0, True
+        while found := self._text.search(_CONTENT, position):
+            start, content = found
+            self._text.release(start)
+            if len(content[0]) > 1:
+                position = start + len(content[0])
+                continue
+            first = next(self._marks(_ANY_MARKUP, start, start + 1), None)
+            first = first or _Mark("broken", None, start, start + 1)
+            position = first.end
+            if first.kind == "end" or (first.kind == "section" and first.name != _CDATA):
+                continue
+            if is_first and first.kind in ("start", "empty") and first.name not in self._top_names:
+                self._root = first.name
+            else:
+                position = first.end if first.kind == "empty" else self._element_end(first)
+                yield self._text.read(start, position).rstrip()
+            is_first = False
+
+    def _element_end(self, first: _Mark) -> int:
+        if first.name not in self._patterns:
+            names = filter(None, {*self._top_names, first.name, self._root})
+            self._patterns[first.name] = _markup_pattern(list(names))
+        balanced_end = None
+        for mark in self._marks(self._patterns[first.name], first.end):
+            if mark.kind in ("section", "unclosed"):
+                if (cut := self._cut_within(mark, first.start)) is not None:
+                    return cut
+            elif balanced_end:
+                if mark.end == balanced_end:
+                    return mark.end
+            elif mark.kind != "end":
+                if not (balanced_end := self._balanced_end(first.start)):
+                    return mark.start
+            elif mark.name in (first.name, self._root):
+                return mark.end if mark.name == first.name else mark.start
+        return self._text.end
+
+    def _cut_within(self, section: _Mark, element_start: int) -> int | None:
+        """Where the next element begins if the section was cut off, or None if it only quotes tags.
+
+        A section that was cut off seems to run to the closer in some later element. That element
+        then begins inside the section, has markup of its own there, and is still open at the closer.
+        """
+        limit = _NO_LIMIT if section.kind == "unclosed" else section.end
+        cut, still_open = None, []
+        for mark in self._marks(self._top_tags, section.start + 1, limit):
+            if mark.kind == "end":
+                del still_open[-1:]
+                continue
+            cut = cut or mark.start
+            if section.kind == "unclosed":
+                return cut
+            if mark.kind == "start":
+                still_open.append(mark)
+        if cut and section.name == _COMMENT and self._text.search(re.compile(_COMMENT), cut, limit):
+            return cut
+        begun = [mark.start for mark in still_open if self._has_content(mark, limit)]
+        if begun and (not self._balanced_end(element_start) or any(map(self._balanced_end, begun))):
+            return cut
+        return None
+
+    def _has_content(self, tag: _Mark, limit: float) -> bool:
+        following = next(self._marks(_ANY_MARKUP, tag.end, limit), None)
+        return following is not None and following.name not in self._top_names
+
+    def _balanced_end(self, start: int) -> int | None:
+        """The end of the element at `start` if all its tags pair up."""
+        if start in self._unbalanced:
+            return None
+        open_tags: list[_Mark] = []
+        for mark in self._marks(_ANY_MARKUP, start):
+            if mark.kind == "start":
+                open_tags.append(mark)
+            elif mark.kind == "end" and open_tags and open_tags[-1].name == mark.name:
+                open_tags.pop()
+                if not open_tags:
+                    return mark.end
+            elif mark.kind not in ("empty", "section"):
+                break
+            if not open_tags or open_tags[0].start != start:
+                return None
+        self._unbalanced.update(tag.start for tag in open_tags if tag.name in self._top_names)
+        return None
+
+    def _marks(
+        self, pattern: re.Pattern[bytes], position: int, limit: float = _NO_LIMIT
+    ) -> Iterator[_Mark]:
+        """The markup that `pattern` finds, passing over the content of closed sections."""
+        while found := self._text.search(pattern, position, limit):
+            start, match = found
+            markup, is_end, name = match[0], match[1], match[2]
+            position = start + len(markup)
+            if name is None:
+                end = self._section_end(markup, position)
+                kind, name, position = "section" if end else "unclosed", markup, end or position
+            elif is_end:
+                kind = "end"
+            elif name and markup.endswith(b">"):
+                kind = "empty" if markup.endswith(b"/>") else "start"
+            else:
+                kind = "broken"
+            yield _Mark(kind, name, start, position)
+
+    def _section_end(self, opener: bytes, position: int) -> int | None:
+        searched_from, closer_start, end = self._next_closers.get(opener, (0, -1, None))
+        if not searched_from <= position <= closer_start:
+            found = self._text.search(re.compile(_CLOSERS[opener]), position)
+            closer_start, end = (found[0], found[0] + len(found[1][0])) if found else (_NO_LIMIT, None)
+            self._next_closers[opener] = position, closer_start, end
+        return end

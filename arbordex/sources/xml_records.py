@@ -5,19 +5,21 @@ case, loses the text before a comment, and cannot tell inline markup from escape
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 from arbordex import schemas
 from arbordex.sources.xml_framing import DELETION_TAG
 
-_WHITE_SPACE = " \t\r\n"
+WHITE_SPACE = " \t\r\n"
+
 _ARTICLE_ID = re.compile(r"[0-9]{1,18}")
 _SMALL_NUMBER = re.compile(r"[0-9]{1,9}")
 
 
-def _parse(xml: bytes) -> Element | None:
+def parse_tree(xml: bytes) -> Element | None:
     """The element's tree, or None if it is not well-formed. Prefixes are part of a tag's name."""
     builder = TreeBuilder()
     parser = expat.ParserCreate("UTF-8")
@@ -33,11 +35,11 @@ def _parse(xml: bytes) -> Element | None:
 
 
 def _text(element: Element | None) -> str | None:
-    return None if element is None else "".join(element.itertext()).strip(_WHITE_SPACE) or None
+    return None if element is None else "".join(element.itertext()).strip(WHITE_SPACE) or None
 
 
 def _number(text: str | None, digits: re.Pattern[str]) -> int | None:
-    found = digits.fullmatch((text or "").strip(_WHITE_SPACE))
+    found = digits.fullmatch((text or "").strip(WHITE_SPACE))
     return int(found[0]) if found else None
 
 
@@ -60,6 +62,14 @@ def _headings(citation: Element) -> list[tuple] | None:
     ]
 
 
+def _descriptors(citation: Element) -> list[tuple] | None:
+    heading_list = citation.find("MeshHeadingList")
+    if heading_list is None:
+        return None
+    names = (heading.find("DescriptorName") for heading in heading_list.findall("MeshHeading"))
+    return list(map(_id_and_flag, names))
+
+
 def _version(citation: Element) -> int | None:
     return _number(citation.find("PMID").get("Version"), _SMALL_NUMBER)
 
@@ -74,31 +84,44 @@ def _abstract(citation: Element) -> str | None:
     return " ".join(filter(None, sections)) or None
 
 
-# Each field's Spark type, and how to read it from a record's MedlineCitation element.
-FIELDS = {
-    "pmid_version": ("int", _version),
-    "journal_id": ("string", lambda citation: _text(citation.find("Article/Journal/JournalID"))),
-    "pub_year": ("int", _year),
-    "lang": ("string", lambda citation: _text(citation.find("Article/Language"))),
-    "title": ("string", lambda citation: _text(citation.find("Article/ArticleTitle"))),
-    "abstract_text": ("string", _abstract),
-    "headings": (schemas.HEADINGS, _headings),
-}
+def _text_at(path: str) -> Callable[[Element], str | None]:
+    return lambda citation: _text(citation.find(path))
+
+
+class Field(NamedTuple):
+    """A column of a record: its Spark type, and how to read it from the MedlineCitation element."""
+
+    name: str
+    kind: str
+    read: Callable[[Element], object]
+
+
+ALL_FIELDS = (
+    Field("pmid_version", "int", _version),
+    Field("journal_id", "string", _text_at("Article/Journal/JournalID")),
+    Field("pub_year", "int", _year),
+    Field("lang", "string", _text_at("Article/Language")),
+    Field("title", "string", _text_at("Article/ArticleTitle")),
+    Field("abstract_text", "string", _abstract),
+    Field("headings", schemas.HEADINGS, _headings),
+)
+# All that annotation needs: each heading's descriptor and flag, without its qualifiers.
+HEADING_FIELDS = (Field("headings", schemas.PLAIN_HEADINGS, _descriptors),)
 
 
-def parsed_schema(fields: Sequence[str]) -> str:
+def parsed_schema(fields: Sequence[Field]) -> str:
     """The declared layout of what `parse_element` returns."""
-    content = "".join(f"{name} {FIELDS[name][0]}, " for name in fields)
+    content = "".join(f"{field.name} {field.kind}, " for field in fields)
     return f"status string, pmid bigint, {content}deleted_pmids array<bigint>, xml_text string"
 
 
-def parse_element(xml: bytes, record_tag: str, fields: Sequence[str]) -> dict:
+def parse_element(xml: bytes, record_tag: str, fields: Sequence[Field]) -> dict:
     """An element's status, with a record's fields, a notice's ids or a faulty element's text."""
 
     def faulty(status: str) -> dict:
         return {"status": status, "xml_text": xml.decode(errors="replace")}
 
-    root = _parse(xml)
+    root = parse_tree(xml)
     if root is None:
         return faulty("malformed")
     if root.tag == DELETION_TAG:
@@ -111,7 +134,7 @@ def parse_element(xml: bytes, record_tag: str, fields: Sequence[str]) -> dict:
         return faulty("missing_id")
     if (pmid := _number(_text(id_element), _ARTICLE_ID)) is None:
         return faulty("bad_id")
-    record = {name: FIELDS[name][1](citation) for name in fields}
-    headings = record["headings"] if "headings" in record else _headings(citation)
+    record = {field.name: field.read(citation) for field in fields}
+    headings = record["headings"] if "headings" in record else _descriptors(citation)
     is_indexed = any(descriptor_ui for descriptor_ui, *_ in headings or ())
     return {"status": "ok" if is_indexed else "no_headings", "pmid": pmid, **record}

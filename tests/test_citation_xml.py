@@ -1,6 +1,8 @@
 """Reading citation XML. All records here, sound or deliberately broken, are made up."""
 
 import random
+import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -10,13 +12,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from arbordex.jobs import load
-from arbordex.sources import citation_xml
+from arbordex.sources import backlog, citation_xml
 from arbordex.sources.xml_framing import frame_elements
 from arbordex.sources.xml_records import parse_element
 from tests import brute_force
 from tests.helpers import bag, physical_plan, record_xml, settings, write_delivery, write_gzip
 
-CUT = b"<ArticleRecord"
 SOUND_ELEMENTS = [
     record_xml(1, "D1"),
     record_xml(2, inside=f"<!-- {record_xml(90)} {record_xml(91)} -->"),
@@ -29,12 +30,33 @@ SOUND_ELEMENTS = [
     "<DeleteCitation><PMID>1</PMID></DeleteCitation>",
     "<BookRecord><PMID>8</PMID></BookRecord>",
 ]
+QUOTING_ELEMENTS = [
+    record_xml(10, inside=f"<!-- {9 * '<ArticleRecord>'} -->"),
+    record_xml(11, inside=f"<!-- {300 * record_xml(95)} -->"),
+    record_xml(12, inside=f"<Note><![CDATA[{300 * '<ArticleRecord>'}]]></Note>"),
+    record_xml(13).replace("</MedlineCitation>", "</MedlineCitation><!-- <ArticleRecord> -->"),
+    record_xml(14, inside="<!-- an <ArticleRecord> has a <PMID>; </ArticleRecordSet> -->"),
+    record_xml(15, inside="<!-- </ArticleRecord> -->"),
+]
+QUOTES = f"<!-- {record_xml(96)} {SOUND_ELEMENTS[8]} --><N><![CDATA[{record_xml(97)}]]></N>"
+MALFORMED_ELEMENTS = [
+    record_xml(20, inside=f"&{QUOTES}"),
+    record_xml(21, inside=f"{QUOTES}<Open>"),
+    record_xml(22, inside=f"<Open>{QUOTES}<!-- {9 * '<ArticleRecord>'} -->"),
+    record_xml(23, inside=f"&<Cited>{record_xml(98)}{SOUND_ELEMENTS[8]}</Cited>"),
+    record_xml(24, inside=QUOTES).rpartition("<MeshHeadingList>")[0],
+    record_xml(25).removesuffix("\n</ArticleRecord>"),
+    record_xml(26)[:50],
+    "<ArticleRecord><MedlineCitation><!-- cut",
+    "<ArticleRecord><MedlineCitation><Note><![CDATA[cut",
+    "<DeleteCitation><PMID>2</PMID>",
+]
 
 
 def frame(*elements):
     content = "\n".join(["<?xml version='1.0'?>", "<ArticleRecordSet>", *elements])
-    pieces = f"{content}\n</ArticleRecordSet>\n".encode().split(CUT)
-    return [element.decode() for element in frame_elements(pieces, CUT, at_file_start=True)]
+    blocks = re.split(b"(?=<PMID)", f"{content}\n</ArticleRecordSet>\n".encode())
+    return [element.decode() for element in frame_elements(blocks, "ArticleRecord")]
 
 
 def parse(xml):
@@ -57,6 +79,29 @@ def test_an_element_cut_off_anywhere_takes_no_other_with_it(section):
             assert found == [SOUND_ELEMENTS[0], whole[:length].rstrip(), *following]
 
 
+@hypothesis_settings(database=None, deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(SOUND_ELEMENTS + QUOTING_ELEMENTS + MALFORMED_ELEMENTS)))
+def test_a_file_gives_the_elements_that_were_put_in_it(elements):
+    assert frame(*elements) == elements
+
+
+def test_an_element_of_an_unknown_kind_is_one_element():
+    elements = [MALFORMED_ELEMENTS[0], f"<Other><Other/>{record_xml(1)}</Other>", record_xml(2)]
+    assert frame(*elements) == elements
+
+
+@pytest.mark.parametrize("cut_off", ["<ArticleRecord><![CDATA[", "<ArticleRecord>"])
+def test_looking_ahead_to_the_end_does_not_hold_the_file_in_memory(monkeypatch, cut_off):
+    monkeypatch.setattr(backlog, "_MEMORY_BYTES", 1 << 20)
+    block = (cut_off + record_xml(1, inside="x" * 20_000)).encode()
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in frame_elements(1000 * [block], "ArticleRecord")) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 250 * len(block)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_commented_out_record_is_no_element():
     assert frame(f"<!-- {record_xml(1)}\n{record_xml(2)} -->", record_xml(3)) == [record_xml(3)]
 
@@ -138,6 +183,15 @@ def test_the_record_tag_is_a_parameter(spark, tmp_path):
     assert bag(citation_xml.read_citations(spark, path, "Paper"), "pmid") == {(1,): 1}
 
 
+def test_a_file_without_records_comes_in_pieces_and_is_warned_of(spark, store, tmp_path, caplog):
+    path = write_delivery(tmp_path / "a.xml.gz", *500 * [SOUND_ELEMENTS[8], record_xml(1, tag="B")])
+    pieces = spark.read.text(path, lineSep=citation_xml.PIECE_SEPARATOR).collect()
+    assert max(len(piece.value) for piece in pieces) < 200
+    statuses = load.validate_elements(store, citation_xml.read_deliveries(spark, path))
+    assert bag(statuses, "status") == {("deletion",): 500, ("other",): 500}
+    assert "a.xml.gz has elements, but none with the record tag" in caplog.text
+
+
 def test_a_dominant_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(citation_xml, "MIN_SPREAD_BYTES", 0)
     write_delivery(tmp_path / "large.xml.gz", *(record_xml(pmid) for pmid in range(2000)))
@@ -149,7 +203,8 @@ def test_a_dominant_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch
 
 def test_a_plain_file_is_read_in_splits_and_in_order(spark, tmp_path):
     rng = random.Random(0)
-    records = "".join(record_xml(pmid, inside=" " * rng.randrange(50)) for pmid in range(300))
+    quotes = (f"<!-- {record_xml(999) * rng.randrange(4)} -->" for _ in range(300))
+    records = "".join(record_xml(pmid, inside=quote) for pmid, quote in enumerate(quotes))
     (tmp_path / "plain.xml").write_text(f"<ArticleRecordSet>{records}</ArticleRecordSet>")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4001}):
         citations = citation_xml.read_citations(spark, str(tmp_path / "plain.xml"))
