@@ -10,23 +10,25 @@ UNPARSED_LINE = "unparsed_line"
 
 # Spark trims fields on writing by default, which would turn a padded id or name into another one.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A quoted field may hold line breaks. Naming the row end keeps the reader from guessing it from
+# such a field, and from rewriting the breaks.
+READ_OPTIONS = {"pathGlobFilter": CSV_FILES, "multiLine": True, "lineSep": "\n"}
+# Files with such fields cannot be split, so none may be more than a task should read.
+ROWS_PER_FILE = 4_000_000
 
 
-def read_annotations(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of every CSV file in a folder. A line that does not parse fails the read."""
-    return spark.read.csv(folder, schemas.ANNOTATIONS, mode="FAILFAST", pathGlobFilter=CSV_FILES)
+def read_annotations(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """The rows of every CSV file in a folder. A field that is used and does not parse is an error."""
+    return spark.read.csv(folder, schemas.ANNOTATIONS, mode="FAILFAST", **READ_OPTIONS)
 
 
 def read_annotations_leniently(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_annotations`, but a line that does not parse comes back in unparsed_line."""
-    return spark.read.csv(
-        folder,
-        f"{schemas.ANNOTATIONS}, {UNPARSED_LINE} string",
-        columnNameOfCorruptRecord=UNPARSED_LINE,
-        pathGlobFilter=CSV_FILES,
-    )
+    """Like `read_annotations`, but a row that does not parse comes back in unparsed_line."""
+    schema = f"{schemas.ANNOTATIONS}, {UNPARSED_LINE} string"
+    return spark.read.csv(folder, schema, columnNameOfCorruptRecord=UNPARSED_LINE, **READ_OPTIONS)
 
 
 def write_annotations(annotations: DataFrame, folder: str) -> None:
-    """Append one CSV part per task, leaving the folder's earlier files as they are."""
-    annotations.select(*ANNOTATION_COLUMNS).write.csv(folder, mode="append", **KEEP_SPACES)
+    """Append CSV parts in parallel, leaving the folder's earlier files as they are."""
+    writer = annotations.select(*ANNOTATION_COLUMNS).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.csv(folder, mode="append", lineSep="\n", **KEEP_SPACES)

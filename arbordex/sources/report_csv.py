@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arbordex import schemas
 from arbordex.operators.reports import report_order
-from arbordex.sources.annotation_csv import CSV_FILES, KEEP_SPACES
+from arbordex.sources.annotation_csv import KEEP_SPACES, READ_OPTIONS
 
 REPORT_COLUMNS = ["tree_number", "node_name", "articles"]
 
@@ -16,7 +16,7 @@ REPORT_COLUMNS = ["tree_number", "node_name", "articles"]
 def write_report(report: DataFrame, folder: str) -> None:
     """Append the report as one file in report order."""
     ordered = report.select(*REPORT_COLUMNS).repartition(1).sortWithinPartitions(*report_order())
-    ordered.write.csv(folder, mode="append", **KEEP_SPACES)
+    ordered.write.csv(folder, mode="append", lineSep="\n", **KEEP_SPACES)
 
 
 def write_branch_reports(reports: DataFrame, folder: str) -> None:
@@ -26,11 +26,9 @@ def write_branch_reports(reports: DataFrame, folder: str) -> None:
         .repartition("branch")
         .sortWithinPartitions("branch", *report_order())
     )
-    ordered.write.partitionBy("branch").csv(folder, mode="append", **KEEP_SPACES)
+    ordered.write.partitionBy("branch").csv(folder, mode="append", lineSep="\n", **KEEP_SPACES)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every report in a folder."""
-    return spark.read.csv(
-        folder, schemas.REPORT, mode="FAILFAST", multiLine=True, pathGlobFilter=CSV_FILES
-    )
+    return spark.read.csv(folder, schemas.REPORT, mode="FAILFAST", **READ_OPTIONS)

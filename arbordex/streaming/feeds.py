@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from arbordex import schemas
 from arbordex.sources import citation_xml
-from arbordex.sources.annotation_csv import CSV_FILES
+from arbordex.sources.annotation_csv import READ_OPTIONS
 from arbordex.sources.citation_xml import DEFAULT_RECORD_TAG
 
 
@@ -19,11 +19,10 @@ def delivery_feed(
 
     A batch usually has fewer files than the cluster has cores, so its elements are spread.
     """
-    pieces = _reader(spark, "value string", files_per_batch).text(
-        folder,
-        lineSep=citation_xml.record_separator(record_tag),
-        pathGlobFilter=citation_xml.DELIVERY_FILES,
+    lines = _reader(spark, "value string", files_per_batch).text(
+        folder, lineSep=citation_xml.PIECE_SEPARATOR, pathGlobFilter=citation_xml.DELIVERY_FILES
     )
+    pieces = citation_xml.as_pieces(lines)
     return citation_xml.parse_pieces(pieces, record_tag, citation_xml.HEADING_FIELDS, spread=True)
 
 
@@ -43,7 +42,7 @@ def annotation_feed(
 ) -> DataFrame:
     """The rows of the CSV parts that annotation runs append to a folder."""
     reader = _reader(spark, schemas.ANNOTATIONS, files_per_batch)
-    return reader.csv(folder, mode="FAILFAST", pathGlobFilter=CSV_FILES)
+    return reader.csv(folder, mode="FAILFAST", **READ_OPTIONS)
 
 
 def update_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
