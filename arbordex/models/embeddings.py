@@ -18,10 +18,6 @@ from arbordex.storage.workspace import materialize
 
 DIMENSIONS = 32
 
-# A single shared article says something only about a descriptor that has few others.
-_RARE_ARTICLES = 10
-_MAX_BLOCKS = 64
-
 
 def learn_embeddings(
     citations: DataFrame, vocabulary: Vocabulary, dimensions: int = DIMENSIONS
@@ -30,8 +26,7 @@ def learn_embeddings(
     baskets = Baskets.of(citations, vocabulary)
     codes = assign_codes(baskets.descriptor_counts, ["descriptor_ui"])
     lift = F.col("articles") / F.col("articles_a") * baskets.total / F.col("articles_b")
-    is_telling = (F.col("articles") > 1) | (F.least("articles_a", "articles_b") <= _RARE_ARTICLES)
-    pairs = baskets.pair_counts(1).where((lift > 1) & is_telling)
+    pairs = baskets.pair_counts(1).where(lift > 1)
     for end, name in (("descriptor_a", "source"), ("descriptor_b", "target")):
         pairs = pairs.join(vocabulary.lookup(codes.drop("articles").toDF(end, name)), end)
     # Mutual information overrates chance meetings of rare descriptors, so support weighs in too.
@@ -48,7 +43,7 @@ def learn_embeddings(
         itemCol="target",
         checkpointInterval=4,
         seed=0,
-    ).setNumBlocks(min(task_count_for(matrix), _MAX_BLOCKS))
+    ).setNumBlocks(task_count_for(matrix))
     factors = materialize(factorizer.fit(matrix).userFactors.toDF("code", "factors"))
     factors = factors.withColumn("length", F.sqrt(_dot("factors", "factors"))).where("length > 0")
     embedding = F.transform("factors", lambda factor: factor / F.col("length")).alias("embedding")

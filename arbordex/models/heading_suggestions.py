@@ -20,18 +20,23 @@ from arbordex.storage.store import Store
 from arbordex.storage.workspace import materialize
 
 SUGGESTIONS = 5
-
-# A word is a cue only if it makes a descriptor this likely, and this much likelier than usual.
-_MIN_CUE_STRENGTH = 0.1
-_MIN_CUE_LIFT = 1.2
-# Words in more articles than this are no cues. There are at most five articles' worth of them.
-_STOP_WORD_SHARE = 0.2
+MIN_CUE_STRENGTH = 0.1
+MIN_CUE_LIFT = 1.2
 
 
 def suggest_headings(
-    store: Store, citations: DataFrame, vocabulary: Vocabulary, limit: int = SUGGESTIONS
+    store: Store,
+    citations: DataFrame,
+    vocabulary: Vocabulary,
+    limit: int = SUGGESTIONS,
+    min_strength: float = MIN_CUE_STRENGTH,
+    min_lift: float = MIN_CUE_LIFT,
 ) -> DataFrame:
-    """Publish and return `suggestions`: `limit` rows for each test and unindexed article."""
+    """Publish and return `suggestions`: `limit` rows for each test and unindexed article.
+
+    Every word of every training article is counted. It is a cue for a descriptor if it makes that at
+    least `min_strength` likely, and more than `min_lift` times as likely as usual.
+    """
     split = training.data_split(F.size("descriptors") == 0, "unindexed")
     pooled = article_subjects(citations, vocabulary, attributes=training.TEXT_COLUMNS)
     articles = materialize(training.with_words(pooled).withColumn("data_split", split))
@@ -40,7 +45,8 @@ def suggest_headings(
 
     targets, article = articles.where(~training.in_split("train")), ["pmid", "data_split"]
     uses = targets.select(*article, F.explode("words").alias("word"))
-    cued = join_lookup(uses, materialize(_learn_cues(known)), ["word"]).drop("word")
+    cues = materialize(_learn_cues(known, min_strength, min_lift))
+    cued = join_lookup(uses, cues, ["word"]).drop("word")
     usual = F.map_from_arrays(
         F.lit([row.descriptor_ui for row in commonest]).cast("array<string>"),
         F.lit([row.articles / known.total for row in commonest]).cast("array<double>"),
@@ -61,24 +67,27 @@ def suggest_headings(
 
 
 def heading_suggestions(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    min_strength: float = MIN_CUE_STRENGTH,
+    min_lift: float = MIN_CUE_LIFT,
 ) -> DataFrame:
     """Suggest five descriptors for each test and unindexed article of a table folder."""
     tables = Tables(spark, data_dir)
     store = Store.at(spark, location, "suggestions")
-    return suggest_headings(store, tables.citations, tables.vocabulary)
+    cue_limits = {"min_strength": min_strength, "min_lift": min_lift}
+    return suggest_headings(store, tables.citations, tables.vocabulary, **cue_limits)
 
 
-def _learn_cues(known: Baskets) -> DataFrame:
+def _learn_cues(known: Baskets, min_strength: float, min_lift: float) -> DataFrame:
     """(word, descriptor_ui, score) rows. The estimate is discounted, most for rare words."""
     word_counts = materialize(
         known.articles.select(F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("uses"))
     )
-    ubiquitous = word_counts.where(F.col("uses") > _STOP_WORD_SHARE * known.total)
-    stop_words = ubiquitous.agg(F.collect_list("word")).scalar()
-    lists = known.articles.select(F.array_except("words", stop_words), "descriptors")
+    lists = known.articles.select("words", "descriptors")
     usual_share = F.col("articles") / max(known.total, 1)
     return (
         pairs_between(lists.toDF("word", "descriptor_ui"), "word", "descriptor_ui")
@@ -86,9 +95,9 @@ def _learn_cues(known: Baskets) -> DataFrame:
         .agg(F.count("*").alias("together"))
         .join(word_counts, "word")
         .withColumn("score", (F.col("together") - 0.5) / (F.col("uses") + 1))
-        .where(F.col("score") >= _MIN_CUE_STRENGTH)
+        .where(F.col("score") >= min_strength)
         .join(known.vocabulary.lookup(known.descriptor_counts), "descriptor_ui")
-        .where(F.col("score") > _MIN_CUE_LIFT * usual_share)
+        .where(F.col("score") > min_lift * usual_share)
         .select("word", "descriptor_ui", "score")
     )
 

@@ -17,19 +17,24 @@ from arbordex.storage.store import Store
 from arbordex.storage.workspace import materialize
 
 TOPICS = 20
+PASSES = 10
 
-# The mini-batches add up to one pass over a large catalogue, and to several over a small one.
-_STEPS = 20
-_MIN_BATCH_ARTICLES = 2000
 _LABEL_DESCRIPTORS = 5
 _MIXTURES = "pmid bigint, mixture array<double>"
 _TOPIC_DESCRIPTORS = "topic_no int, descriptor_ui string, weight double"
 
 
 def learn_topics(
-    store: Store, citations: DataFrame, vocabulary: Vocabulary, topics: int = TOPICS
+    store: Store,
+    citations: DataFrame,
+    vocabulary: Vocabulary,
+    topics: int = TOPICS,
+    passes: int = PASSES,
 ) -> None:
-    """Publish `mixtures`, each article's topic shares, and `topics`, their descriptor weights."""
+    """Publish `mixtures`, each article's topic shares, and `topics`, their descriptor weights.
+
+    Each of the `passes` is as large as the catalogue, whatever its size.
+    """
     baskets = Baskets.of(citations, vocabulary)
     if baskets.total == 0:
         return
@@ -37,8 +42,7 @@ def learn_topics(
     vectorizer = vectorizer.setVocabSize(baskets.descriptor_counts.count()).fit(baskets.articles)
     spread = baskets.articles.repartition(task_count(store.spark), "pmid")
     vectors = materialize(vectorizer.transform(spread).select("pmid", "features"))
-    batch_share = min(max(1 / _STEPS, _MIN_BATCH_ARTICLES / baskets.total), 1.0)
-    learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1, seed=0)
+    learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1, seed=0)
     model = learner.fit(vectors)
     mixture = vector_to_array("topicDistribution").alias("mixture")
     with store.commit() as commit:
@@ -69,12 +73,16 @@ def article_topics(store: Store) -> DataFrame:
 
 
 def heading_topic_model(
-    spark: SparkSession, data_dir: str, topics: int = TOPICS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topics: int = TOPICS,
+    passes: int = PASSES,
+    location: str | None = None,
 ) -> DataFrame:
     """Learn topics from the catalogue of a table folder, and give each article its mixture."""
     tables = Tables(spark, data_dir)
     store = Store.at(spark, location, "topics")
-    learn_topics(store, tables.citations, tables.vocabulary, topics)
+    learn_topics(store, tables.citations, tables.vocabulary, topics, passes)
     return article_topics(store)
 
 

@@ -67,6 +67,18 @@ def test_suggestions_beat_the_commonest_descriptors(store, tables):
     assert quality["hit_rate"] / quality["baseline_hit_rate"] == pytest.approx(hits / baseline_hits)
 
 
+def test_a_word_in_a_quarter_of_the_articles_still_suggests_its_descriptor(spark, store, themed):
+    def article(pmid):
+        is_planted = pmid % 4 == 0
+        descriptors = THEMES[0][:6] + is_planted * ["T1D0"]
+        return citation(pmid, descriptors, title="planted" if is_planted else "other")
+
+    citations = spark.createDataFrame(list(map(article, range(200))), schemas.CITATIONS)
+    suggestions = heading_suggestions.suggest_headings(store, citations, themed[1], limit=7)
+    scores = mapping(suggestions.where("descriptor_ui = 'T1D0'"), "pmid", "score")
+    assert {pmid for pmid, score in scores.items() if score > 0.9} == set(range(0, 200, 20))
+
+
 def test_every_awkward_article_gets_five_different_ranked_suggestions(spark, awkward_dir):
     suggested = defaultdict(list)
     for row in heading_suggestions.heading_suggestions(spark, awkward_dir).sort("place").collect():
