@@ -9,6 +9,12 @@ BROADCAST_LIMIT_SETTING = "spark.arbordex.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _MIN_ROWS_PER_TASK = 20_000
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def session_builder(app_name: str = "arbordex") -> SparkSession.Builder:
@@ -37,6 +43,13 @@ def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Give new streams RocksDB state that uploads only its changes, unless the caller chose."""
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that the library asks Spark to broadcast."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -2,26 +2,29 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbordex.session import keep_state_on_disk
 from arbordex.storage.store import Store
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch that first has it.
 
-    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them
-    before the shuffle. In a stream the current time is that of the batch, and a replayed batch
-    keeps it, so a row is new as long as it has been seen at only one time.
+    Every row ever seen is remembered, so unless the session has chosen a state store, this makes it
+    RocksDB, which keeps them on disk. Tasks merge the copies that they hold before the shuffle, which
+    a streaming `dropDuplicates` alone would not, so a very frequent row overloads no task.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def merge_copies(batches):
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    keep_state_on_disk(stream.sparkSession)
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
 
 
 def add_to_totals(

@@ -47,6 +47,12 @@ def deliver(spark, inbox):
     return deliver_to
 
 
+def assert_state_is_on_disk(store):
+    checkpoint = Path(store.location, "_checkpoint")
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+    assert list(checkpoint.glob("state/**/*.changelog"))
+
+
 def test_deliveries_are_annotated_once_and_faults_set_aside(spark, store, inbox, vocabulary):
     def run():
         parsed = feeds.delivery_feed(spark, inbox, files_per_batch=1)
@@ -85,6 +91,7 @@ def test_a_crash_around_a_commit_neither_loses_nor_repeats_articles(
         take("2.csv", "1,D1,N,A11.1", "2,D1,N,A11.1")
     take("3.csv", "2,D1,N,A11.1", "3,D1,N,A11.1")
     assert bag(store.read("report")) == {("A11.1", "One", 3): 1, ("A11.9", None, 0): 1}
+    assert_state_is_on_disk(store)
 
 
 def test_counts_are_taken_back_and_late_updates_undo_nothing(spark, store, deliver, vocabulary):
@@ -110,6 +117,7 @@ def test_a_late_update_corrects_its_week(store, deliver, vocabulary):
     deliver(job, on_time, update(3, 1, 167, ["D2"], received=5000), update(4, 2, 3))
     weeks = {row[0].astimezone(UTC): row[1:] for row in store.read("activity").collect()}
     assert weeks == {hours(0): ("A11", 2, 1, 1), hours(168): ("A11", 1, 1, 0)}
+    assert_state_is_on_disk(store)
 
 
 def test_an_alert_is_raised_once_in_the_batch_that_first_matches(spark, store, deliver, vocabulary):
