@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from arbordex.operators.joins import Salting, fits_broadcast, join_lookup
 from arbordex.operators.subject_graph import DAMPING, ITERATIONS
 from arbordex.session import task_count_for
-from arbordex.storage.workspace import materialize
+from arbordex.storage.growing_table import GrowingTable
+from arbordex.storage.workspace import materialize, materialize_counted
+
+_NARROW_FRONTIER = 1000
+_NARROW_STRIDE = 4
 
 
 def citing_links(links: DataFrame) -> DataFrame:
@@ -23,14 +27,15 @@ def citing_links(links: DataFrame) -> DataFrame:
     return links.where(cites_another).select("pmid", "ref_pmid").distinct()
 
 
-def join_both_ends(links: DataFrame, articles: DataFrame) -> DataFrame:
-    """Keep the links between two of `articles`, with the columns of both; the cited get `ref_`."""
+def join_both_ends(links: DataFrame, articles: DataFrame, how: str = "inner") -> DataFrame:
+    """Give links the columns of `articles` at both ends; those of the cited one get `ref_`."""
     cited = articles.toDF(*(f"ref_{name}" for name in articles.columns))
     if fits_broadcast(articles):
-        return links.join(F.broadcast(articles), "pmid").join(F.broadcast(cited), "ref_pmid")
+        citing = links.join(F.broadcast(articles), "pmid", how)
+        return citing.join(F.broadcast(cited), "ref_pmid", how)
     links = materialize(links)
-    citing = Salting.measure(links, ["pmid"]).join(links, articles)
-    return Salting.measure(links, ["ref_pmid"]).join(citing, cited)
+    citing = Salting.measure(links, ["pmid"]).join(links, articles, how)
+    return Salting.measure(links, ["ref_pmid"]).join(citing, cited, how)
 
 
 @contextmanager
@@ -49,20 +54,33 @@ def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
     """(pmid, hops, start_pmid) for every article that can be reached from the pmids of `starts`.
 
     start_pmid is the smallest start at that distance. Each step expands only the articles that the
-    step before found.
+    step before found last. While those are few, as along a chain, a step follows several links.
     """
     first = starts.select("pmid", F.lit(0).alias("hops"), F.col("pmid").alias("start_pmid"))
-    levels = [first]
+    known, distance = GrowingTable(), 0
+    frontier, n_frontier = materialize_counted(first)
+    known.add(frontier, n_frontier)
     with _follower(links) as follow:
-        while not levels[-1].isEmpty():
+        while n_frontier:
+            levels = []
+            for _ in range(_NARROW_STRIDE if n_frontier <= _NARROW_FRONTIER else 1):
+                distance += 1
+                frontier = (
+                    follow(frontier)
+                    .groupBy(F.col("ref_pmid").alias("pmid"))
+                    .agg(F.lit(distance).alias("hops"), F.min("start_pmid").alias("start_pmid"))
+                )
+                levels.append(frontier)
             reached = (
-                follow(levels[-1])
-                .groupBy(F.col("ref_pmid").alias("pmid"))
-                .agg(F.lit(len(levels)).alias("hops"), F.min("start_pmid").alias("start_pmid"))
+                reduce(DataFrame.unionByName, levels)
+                .groupBy("pmid")
+                .agg(F.min("hops").alias("hops"), F.min_by("start_pmid", "hops").alias("start_pmid"))
+                .join(known.read(), "pmid", "left_anti")
             )
-            known = reduce(DataFrame.unionByName, levels)
-            levels.append(materialize(reached.join(known, "pmid", "left_anti")))
-    return reduce(DataFrame.unionByName, levels)
+            found, n_frontier = materialize_counted(reached, F.col("hops") == distance)
+            known.add(found, n_frontier * len(levels))
+            frontier = found.where(F.col("hops") == distance)
+    return known.read()
 
 
 def personalized_page_rank(

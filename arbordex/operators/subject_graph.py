@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.session import task_count_for
-from arbordex.storage.workspace import materialize
+from arbordex.storage.growing_table import GrowingTable
+from arbordex.storage.workspace import materialize, materialize_counted
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -29,19 +30,20 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every (source, target) of two different vertices joined by a path. Cycles are fine."""
-    edges = materialize(edges.where(F.col("source") != F.col("target")).distinct())
+    edges, n_newest = materialize_counted(edges.where("source != target").distinct())
     onward = edges.select(F.col("source").alias("via"), "target")
-    found = [edges]
-    while not found[-1].isEmpty():
+    found, newest = GrowingTable(), edges
+    found.add(newest, n_newest)
+    while n_newest:
         longer = (
-            found[-1]
-            .withColumnRenamed("target", "via")
+            newest.withColumnRenamed("target", "via")
             .join(onward, "via")
-            .where(F.col("source") != F.col("target"))
+            .where("source != target")
             .select("source", "target")
         )
-        found.append(materialize(longer.subtract(reduce(DataFrame.unionByName, found))))
-    return reduce(DataFrame.unionByName, found)
+        newest, n_newest = materialize_counted(longer.subtract(found.read()))
+        found.add(newest, n_newest)
+    return found.read()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from arbordex.session import default_settings
 from arbordex.storage import filesystem
@@ -56,6 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_location(rows.sparkSession))
 
 
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows, or of those `where`, taken from the write itself."""
+    observation = Observation()
+    count = F.count("*") if where is None else F.count_if(where)
+    table = materialize(rows.observe(observation, count.alias("rows")))
+    return table, observation.get["rows"]
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of `step`, and discard the tables that it made on the way."""
     path = scratch_location(spark)
