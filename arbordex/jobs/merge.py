@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from arbordex.functions.paths import DEFAULT_ROOT
 from arbordex.operators.annotations import ANNOTATION_COLUMNS, annotate
 from arbordex.operators.articles import article_outlines, newest_records
-from arbordex.operators.joins import broadcast_if_small
 from arbordex.operators.outlines import count_node_changes, count_nodes
 from arbordex.operators.reports import attach_names
 from arbordex.operators.updates import (
@@ -28,7 +27,7 @@ from arbordex.operators.updates import (
 )
 from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources.tables import Tables
-from arbordex.storage.article_table import ArticleTable
+from arbordex.storage.article_table import ArticleLog, Articles, ArticleTable
 from arbordex.storage.store import Commit, Store
 from arbordex.storage.workspace import materialize
 
@@ -52,7 +51,7 @@ class StoredCatalogue:
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates."""
         winners = _unapplied_winners(self.store, updates)
-        records = winners.where(~is_deletion()).select(*self.read().columns)
+        records = winners.rows.where(~is_deletion()).select(*self.read().columns)
         with self.store.commit() as commit:
             _apply(commit, self._table, winners, records)
 
@@ -80,8 +79,8 @@ class StoredAnnotations:
     def merge(self, updates: DataFrame) -> DataFrame:
         """Apply a batch of updates, and return each annotation's change in copies, row_change."""
         winners = _unapplied_winners(self.store, updates.select(*SUBJECT_UPDATE_COLUMNS))
-        old = self._table.read(broadcast_if_small(winners.select("pmid")))
-        new = annotate(winners.where(~is_deletion()), self.vocabulary)
+        old = self._table.read(winners)
+        new = annotate(winners.rows.where(~is_deletion()), self.vocabulary)
         with self.store.commit() as commit:
             _apply(commit, self._table, winners, new)
         return (
@@ -128,8 +127,8 @@ class StoredReport:
     def merge_in(self, commit: Commit, updates: DataFrame) -> DataFrame:
         """`merge` as part of a commit that the caller publishes."""
         winners = _unapplied_winners(self.store, updates.select(*SUBJECT_UPDATE_COLUMNS))
-        old = self._table.read(broadcast_if_small(winners.select("pmid")))
-        new = materialize(self._outlines(winners.where(~is_deletion())))
+        old = self._table.read(winners)
+        new = materialize(self._outlines(winners.rows.where(~is_deletion())))
         changes = materialize(attach_names(self._count_changes(old, new), self.vocabulary))
         remaining = changes.where(F.col("count_after") > 0)
         _apply(commit, self._table, winners, new)
@@ -161,18 +160,25 @@ class StoredReport:
         return ArticleTable(self.store, f"outlines_below_{self.root}" if self.root else "outlines")
 
 
-def _unapplied_winners(store: Store, updates: DataFrame) -> DataFrame:
+def _unapplied_winners(store: Store, updates: DataFrame) -> Articles:
     """Each article's newest update in the batch, if it is newer than any that the store has."""
-    applied = store.read("applied_updates", _APPLIED).select(
-        F.col("pmid").alias("applied_pmid"), revision_stamp().alias("applied_stamp")
-    )
-    is_stale = (F.col("pmid") == applied.applied_pmid) & (revision_stamp() <= applied.applied_stamp)
-    return materialize(winning_updates(updates).join(applied, is_stale, "left_anti"))
+    candidates = Articles(materialize(winning_updates(updates)))
+    log = _applied_updates(store)
+    if not store.parts(log.name):
+        return candidates
+    applied = log.read(candidates).groupBy("pmid").agg(F.max(revision_stamp()).alias("applied"))
+    is_new = F.col("applied").isNull() | (revision_stamp() > F.col("applied"))
+    winners = candidates.rows.join(applied, "pmid", "left").where(is_new).drop("applied")
+    return Articles(materialize(winners))
 
 
-def _apply(commit: Commit, table: ArticleTable, winners: DataFrame, rows: DataFrame) -> None:
+def _apply(commit: Commit, table: ArticleTable, winners: Articles, rows: DataFrame) -> None:
     table.revise(commit, winners, rows)
-    commit.append("applied_updates", winners.select("pmid", *REVISION_ORDER))
+    _applied_updates(table.store).append(commit, winners.rows.select("pmid", *REVISION_ORDER))
+
+
+def _applied_updates(store: Store) -> ArticleLog:
+    return ArticleLog(store, "applied_updates", _APPLIED)
 
 
 def _signed(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,57 +1,140 @@
-"""A stored table in which a change replaces all rows of some articles."""
+"""Stored tables keyed by pmid, of which a batch reads and writes only the part that it touches.
 
+Every file is sorted by pmid, and a table that is written whole is cut into ranges of it. A read for
+some articles filters on the ranges that they lie in, so Parquet skips all other row groups and pages.
+A table is rewritten as one part once it has `max_parts`, which bounds what a read must open.
+"""
+
+import operator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbordex.operators.joins import Salting, fits_broadcast, join_lookup
 from arbordex.storage.store import Commit, Store
 
+MAX_PARTS = 32
+
 _REVISIONS = "revised_pmid bigint, revised_in int"
+_MAX_RANGES = 32
+_SLICES = 4096
+
+
+@dataclass(frozen=True)
+class Articles:
+    """The articles of a batch. `rows` has their pmids and is read often, so it should be stored."""
+
+    rows: DataFrame
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that belong to these articles."""
+        ranges = (F.col("pmid").between(*bounds) for bounds in self.ranges)
+        return self._join(table.where(reduce(operator.or_, ranges, F.lit(False))), "left_semi")
+
+    def remove(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that belong to other articles."""
+        return self._join(table, "left_anti")
+
+    @property
+    def pmids(self) -> DataFrame:
+        return self.rows.select("pmid")
+
+    @cached_property
+    def ranges(self) -> list[tuple[int, int]]:
+        """A few ranges, ends included, that hold all the pmids and leave out the widest gaps."""
+        lowest, highest = self.rows.agg(F.min("pmid"), F.max("pmid")).first()
+        if lowest is None:
+            return []
+        slice_no = F.floor(F.col("pmid") / ((highest - lowest) // _SLICES + 1))
+        spans = self.rows.groupBy(slice_no).agg(F.min("pmid"), F.max("pmid")).collect()
+        _, firsts, lasts = zip(*sorted(spans))
+        gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+        bounds = [lowest, *(end for gap in sorted(gaps) for end in gap), highest]
+        return list(zip(bounds[::2], bounds[1::2]))
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        if self._fit_broadcast:
+            return table.join(F.broadcast(self.pmids), "pmid", how).select(*table.columns)
+        return Salting.measure(table, ["pmid"]).join(table, self.pmids, how).select(*table.columns)
+
+    @cached_property
+    def _fit_broadcast(self) -> bool:
+        return fits_broadcast(self.pmids)
+
+
+@dataclass(frozen=True)
+class ArticleLog:
+    """Rows keyed by pmid that are only ever added to."""
+
+    store: Store
+    name: str
+    schema: str
+    max_parts: int = MAX_PARTS
+
+    def append(self, commit: Commit, rows: DataFrame) -> None:
+        """Add rows."""
+        if len(self.store.parts(self.name)) < self.max_parts:
+            commit.append(self.name, rows.sortWithinPartitions("pmid"))
+        else:
+            commit.replace(self.name, _in_ranges(self.read().unionByName(rows)))
+
+    def read(self, articles: Articles | None = None) -> DataFrame:
+        """The rows of all articles, or of some."""
+        rows = self.store.read(self.name, self.schema)
+        return articles.keep(rows) if articles and self.store.parts(self.name) else rows
 
 
 @dataclass(frozen=True)
 class ArticleTable:
-    """Rows keyed by pmid, any number per article.
+    """Rows keyed by pmid, any number per article, in which a change replaces all rows of some.
 
-    A change writes only the new rows and the ids whose earlier rows no longer count, so its cost
-    follows the change and not the table. Once the table has `max_parts` parts, the next change
-    rewrites it as one.
+    A change writes only the new rows and the ids whose earlier rows no longer count.
     """
 
     store: Store
     name: str
-    max_parts: int = 32
+    max_parts: int = MAX_PARTS
 
     def load(self, commit: Commit, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        commit.replace(self.name, rows.withColumn("written_in", F.lit(commit.number)))
+        commit.replace(self.name, _in_ranges(rows.withColumn("written_in", F.lit(commit.number))))
         if self.store.parts(self._revisions):
-            commit.replace(self._revisions, self.store.spark.createDataFrame([], _REVISIONS))
+            commit.replace(self._revisions, self.store.read(self._revisions, _REVISIONS).limit(0))
 
-    def revise(self, commit: Commit, articles: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of the pmids in `articles` by `rows`, which may hold none for some."""
+    def revise(self, commit: Commit, articles: Articles, rows: DataFrame) -> None:
+        """Replace all rows of `articles` by `rows`, which may hold none for some."""
         parts = len(self.store.parts(self.name))
         if parts == 0:
             self.load(commit, rows)
         elif parts >= self.max_parts:
-            self.load(commit, self.read().join(articles, "pmid", "left_anti").unionByName(rows))
+            self.load(commit, articles.remove(self.read()).unionByName(rows))
         else:
             number = F.lit(commit.number)
-            revised = articles.select("pmid", number).toDF("revised_pmid", "revised_in")
-            commit.append(self.name, rows.withColumn("written_in", number))
-            commit.append(self._revisions, revised)
+            written = rows.withColumn("written_in", number)
+            revised = articles.pmids.select("pmid", number).toDF("revised_pmid", "revised_in")
+            commit.append(self.name, written.sortWithinPartitions("pmid"))
+            commit.append(self._revisions, revised.sortWithinPartitions("revised_pmid"))
 
-    def read(self, pmids: DataFrame | None = None) -> DataFrame:
-        """The current rows of all articles, or of those in a one-column table of ids."""
+    def read(self, articles: Articles | None = None) -> DataFrame:
+        """The current rows of all articles, or of some."""
         rows = self.store.read(self.name)
-        revised = self.store.read(self._revisions, _REVISIONS)
-        if pmids is not None:
-            rows = rows.join(pmids.toDF("pmid"), "pmid", "left_semi")
-            revised = revised.join(pmids.toDF("revised_pmid"), "revised_pmid", "left_semi")
-        superseded = (rows.pmid == revised.revised_pmid) & (rows.written_in < revised.revised_in)
-        return rows.join(revised, superseded, "left_anti").drop("written_in")
+        columns = rows.drop("written_in").columns
+        rows = articles.keep(rows) if articles else rows
+        if not self.store.parts(self._revisions):
+            return rows.select(*columns)
+        revisions = self.store.read(self._revisions, _REVISIONS).toDF("pmid", "revised_in")
+        revisions = articles.keep(revisions) if articles else revisions
+        latest = revisions.groupBy("pmid").agg(F.max("revised_in").alias("revised_in"))
+        is_current = F.col("written_in") >= F.zeroifnull("revised_in")
+        return join_lookup(rows, latest, ["pmid"], "left").where(is_current).select(*columns)
 
     @property
     def _revisions(self) -> str:
         return f"{self.name}_revisions"
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Even ranges of pmid. The hash lets a range end within an article that has very many rows."""
+    return rows.repartitionByRange("pmid", F.hash(*rows.columns)).sortWithinPartitions("pmid")

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from arbordex.functions import times
 from arbordex.jobs.merge import SUBJECT_UPDATE_COLUMNS, StoredReport
-from arbordex.operators.joins import broadcast_if_small, join_lookup
+from arbordex.operators.joins import join_lookup
 from arbordex.operators.search import SavedSearches
 from arbordex.operators.updates import is_deletion
 from arbordex.operators.vocabulary import Vocabulary
-from arbordex.storage.article_table import ArticleTable
+from arbordex.storage.article_table import ArticleLog, Articles, ArticleTable
 from arbordex.storage.store import Commit, Store
 from arbordex.storage.workspace import materialize
 from arbordex.streaming.counting import add_to_totals, first_sightings
@@ -70,10 +70,9 @@ def raise_search_alerts(
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         matches = searches.match(batch, keys=("update_id", "pmid")).drop("update_id")
         matches = materialize(matches.distinct())
-        # Cutting the history down to this batch's matches first keeps it from being shuffled.
-        history = store.read("alerts", _ALERTS)
-        raised = history.join(broadcast_if_small(matches), matches.columns, "left_semi")
-        commit.append("alerts", matches.join(raised, matches.columns, "left_anti"))
+        alerts = ArticleLog(store, "alerts", _ALERTS)
+        raised = alerts.read(Articles(matches.select("pmid").distinct()))
+        alerts.append(commit, matches.join(raised, matches.columns, "left_anti"))
 
     revisions = updates.where(~is_deletion()).select("update_id", "pmid", "headings")
     return write_to_store(revisions, store, write_batch)
@@ -88,10 +87,10 @@ def track_indexing_delay(updates: DataFrame, store: Store) -> DataStreamWriter:
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         new = materialize(batch.distinct())
-        articles = new.select("pmid").distinct()
-        earlier = store.read("sightings", _SIGHTINGS)
-        history = earlier.join(broadcast_if_small(articles), "pmid", "left_semi").unionByName(new)
-        commit.append("sightings", new)
+        articles = Articles(new.select("pmid").distinct())
+        log = ArticleLog(store, "sightings", _SIGHTINGS)
+        history = log.read(articles).unionByName(new)
+        log.append(commit, new)
         ArticleTable(store, "delays").revise(commit, articles, _delays(materialize(history)))
 
     is_indexed = F.array_max("headings.descriptor_ui").isNotNull().alias("is_indexed")

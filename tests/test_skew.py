@@ -12,6 +12,7 @@ from arbordex.operators.joins import Salting, fits_broadcast, join_lookup
 from arbordex.operators.pairs import STRIP_WIDTH, pairs_between, pairs_within
 from arbordex.operators.ranking import assign_codes, number_rows, top_per_group
 from arbordex.session import BROADCAST_LIMIT_SETTING
+from arbordex.storage.article_table import Articles, ArticleTable
 from tests.helpers import bag, mapping, physical_plan, settings
 
 ROWS = 30_000
@@ -53,6 +54,26 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert bag(joined) == bag(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_merge_spreads_the_rows_of_a_hot_article(spark, store, skewed):
+    def articles(*pmids):
+        return Articles(spark.createDataFrame([(pmid,) for pmid in pmids], "pmid bigint"))
+
+    table, rows = ArticleTable(store, "rows"), skewed.dropna().toDF("id", "pmid")
+    with store.commit() as commit:
+        table.load(commit, rows)
+    with store.commit() as commit:
+        table.revise(commit, articles(1), rows.limit(0))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        for part, kept in [
+            (table.read(), "pmid != 1"),
+            (table.read(articles(0, 1, 3)), "pmid IN (0, 3)"),
+            (articles(3).remove(table.read()), "pmid NOT IN (1, 3)"),
+        ]:
+            assert bag(part) == bag(rows.where(kept))
+            assert largest_task(part) < ROWS / 4
+
+
 def test_numbering_continues_across_ranges(spark, skewed):
     rows = skewed.fillna(-1)
     seen, expected = Counter(), {}

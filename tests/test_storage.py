@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from arbordex.storage import workspace
-from arbordex.storage.article_table import ArticleTable
+from arbordex.storage.article_table import ArticleLog, Articles, ArticleTable
+from arbordex.storage.growing_table import GrowingTable
 from arbordex.storage.store import Store
-from tests.helpers import bag
+from tests.helpers import bag, physical_plan, settings
 
 
 def ids(frame):
@@ -40,6 +41,33 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_is_left_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(workspace.LOCAL_SESSION_FOLDER_VARIABLE, str(tmp_path))
+    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "a.setting.that.is.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", None)
+    assert str(tmp_path) in workspace.materialize(spark.range(1)).inputFiles()[0]
+
+
+def test_a_step_leaves_only_its_result(spark):
+    tables = []
+
+    def step():
+        tables.append(workspace.materialize(spark.range(3)))
+        return tables[0].where("id > 0")
+
+    assert ids(workspace.materialize_step(spark, step)) == [1, 2]
+    assert not any(Path(urlparse(url).path).exists() for url in tables[0].inputFiles())
+
+
+def test_a_growing_table_keeps_few_parts(spark):
+    table, part = GrowingTable(), workspace.materialize(spark.range(1))
+    for _ in range(40):
+        table.add(part, 1)
+        assert physical_plan(table.read()).count("FileScan") <= 8
+    assert table.read().count() == 40
+
+
 def test_a_table_is_its_last_replacement_and_what_was_added_since(spark, tmp_path):
     store = Store(spark, str(tmp_path / "odd [name]"))
     first = store.publish("t", spark.range(2))
@@ -79,8 +107,39 @@ def test_an_article_table_replaces_by_article_and_compacts_itself(spark, store):
         rows = [(pmid, letter) for pmid, letters in change.items() for letter in letters]
         with store.commit() as commit:
             articles = spark.createDataFrame([(pmid,) for pmid in change], "pmid bigint")
-            table.revise(commit, articles, spark.createDataFrame(rows, "pmid bigint, x string"))
+            new_rows = spark.createDataFrame(rows, "pmid bigint, x string")
+            table.revise(commit, Articles(articles), new_rows)
         expected |= change
         current = [(pmid, letter) for pmid, letters in expected.items() for letter in letters]
         assert sorted(bag(table.read()).elements()) == sorted(current)
         assert len(store.parts("rows")) <= 3
+
+
+def test_a_log_stays_in_few_parts_over_many_batches(spark, store):
+    log = ArticleLog(store, "seen", "pmid bigint")
+    for batch in range(40):
+        with store.commit() as commit:
+            log.append(commit, spark.range(batch, 400, 40, numPartitions=1).toDF("pmid"))
+        assert len(store.parts("seen")) <= log.max_parts
+    assert sorted(row.pmid for row in log.read().collect()) == list(range(400))
+
+
+def test_a_batch_reads_only_the_ranges_of_its_articles(spark, store):
+    table = ArticleTable(store, "rows")
+    with store.commit() as commit:
+        table.load(commit, spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS pmid"))
+    wanted = [-5, *range(100, 140), 900_000]
+    batch = Articles(spark.createDataFrame([(pmid,) for pmid in wanted], "pmid bigint"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read(batch)
+        assert sorted(row.pmid for row in found.collect()) == wanted[1:]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(pmid,900000)" in scan.metadata().apply("PushedFilters")
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_the_ranges_of_scattered_articles_are_few_and_hold_them_all(spark):
+    pmids = [n**3 * (-1) ** n for n in range(500)] + [2**63 - 1, -(2**63)]
+    ranges = Articles(spark.createDataFrame([(pmid,) for pmid in pmids], "pmid bigint")).ranges
+    assert len(ranges) <= 32
+    assert all(any(first <= pmid <= last for first, last in ranges) for pmid in pmids)
