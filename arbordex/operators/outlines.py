@@ -72,14 +72,14 @@ def count_node_changes(articles: DataFrame, below: str | None = None) -> DataFra
     """
     old, new = F.coalesce("old", F.array()), F.coalesce("new", F.array())
     outlines = {"had": old, "added": F.array_except(new, old), "dropped": F.array_except(old, new)}
-    kind, line_break = F.col("kind"), F.lit("\n")
-    # As lines of one text the other outline is searched in generated code; F.exists is interpreted.
-    other_lines = F.concat_ws("\n", F.lit(""), F.when(kind == "added", old).otherwise(new))
+    kind = F.col("kind")
+    other = F.when(kind == "added", old).when(kind == "dropped", new).alias("other")
     stacked = stack_outlines(articles.withColumns(outlines), *outlines)
-    is_in_both = F.col("other_lines").contains(F.concat(line_break, "tree_number", F.lit(".")))
+    closed_node = F.concat("tree_number", F.lit("."))
+    is_in_both = F.exists("other", lambda entry: entry.startswith(closed_node))
     had, gained, lost = (F.count_if(kind == name) for name in outlines)
     return (
-        outline_nodes(stacked.select(kind, "outline", other_lines.alias("other_lines")), below)
+        outline_nodes(stacked.select(kind, "outline", other), below)
         .where((kind == "had") | ~is_in_both)
         .groupBy("tree_number")
         .agg(had, had + gained - lost, gained, lost)
