@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from arbordex import schemas
 from arbordex.analyses import analyses
 from arbordex.functions.paths import DEFAULT_ROOT
-from arbordex.jobs import annotate, archive, load, merge, report
+from arbordex.jobs import annotate, archive, links, load, mentions, merge, profile, report
 from arbordex.jobs.intake import Intake
 from arbordex.operators.search import SavedSearches
 from arbordex.session import session_builder
@@ -112,6 +112,25 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     load.validate_elements(Store(spark, args.store), parsed, args.strict)
 
 
+@_command("deliveries", "store", "--record-tag")
+def _profile(spark: SparkSession, args: Arguments) -> None:
+    """List the elements and attributes of each delivery, to catch a changed layout."""
+    elements = citation_xml.read_elements(spark, args.deliveries, args.record_tag)
+    profile.profile_structure(Store(spark, args.store), elements, args.record_tag)
+
+
+@_command("tables", "store")
+def _validate_links(spark: SparkSession, args: Arguments) -> None:
+    """Publish the references without dangling, impossible, circular and repeated ones."""
+    links.citation_link_validation_job(spark, args.tables, args.store)
+
+
+@_command("tables", "store")
+def _tag_mentions(spark: SparkSession, args: Arguments) -> None:
+    """Publish the descriptors that each article's title and abstract name."""
+    mentions.descriptor_mentions_job(spark, args.tables, args.store)
+
+
 @_command("deliveries", "store", "--record-tag")
 def _load_citations(spark: SparkSession, args: Arguments) -> None:
     """Load every delivered record into a typed table."""

@@ -1,12 +1,16 @@
 """Expressions over delivered lines and free text."""
 
 import string
+import unicodedata
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field and what ends it: plain stretches and quoted stretches, the last possibly unclosed.
 _FIELD = r'((?:[^,"]++|"[^"]*+"?+)*+)(?:,|\z)'
+_NOT_A_WORD = r"[^\p{L}\p{M}\p{Nd}]{2,}|[^\p{L}\p{M}\p{Nd} ]"
 
 
 def quoted_fields(line: Column | str, count: int) -> Column:
@@ -29,3 +33,17 @@ def words(*texts: Column | str) -> Column:
     """The distinct lower-case words of the given texts; null text has none."""
     text = F.lower(F.concat_ws(" ", *texts))
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def word_sequence(text: Column | str) -> Column:
+    """A text's runs of letters, marks and digits in order, composed (NFC) and then lower-cased.
+
+    Spark SQL cannot compose Unicode and lower-cases by the machine's locale, so this runs in Python.
+    """
+
+    def spaced_words(texts):
+        composed = [unicodedata.normalize("NFC", own or "") for own in texts.to_pylist()]
+        spaced = pc.replace_substring_regex(pa.array(composed, pa.string()), _NOT_A_WORD, " ")
+        return pa.array([own.strip(" ").lower() for own in spaced.to_pylist()], pa.string())
+
+    return F.array_remove(F.split(F.arrow_udf(spaced_words, "string")(text), " "), "")

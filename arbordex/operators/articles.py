@@ -19,6 +19,11 @@ def newest_records(citations: DataFrame) -> DataFrame:
     return citations.groupBy("pmid").agg(newest).select("newest.*")
 
 
+def article_years(citations: DataFrame) -> DataFrame:
+    """Each pmid with the pub_year of its highest version."""
+    return citations.groupBy("pmid").agg(F.max_by("pub_year", "pmid_version").alias("pub_year"))
+
+
 def pool(
     citations: DataFrame,
     values: DataFrame,

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from arbordex.operators.citation_graph import personalized_page_rank, shortest_paths
+from arbordex.operators.cycles import circular_links
 from arbordex.operators.subject_graph import connected_components, transitive_closure
-from tests.helpers import bag, mapping
+from tests.helpers import bag, mapping, physical_plan
 
 EDGES = "source int, target int"
 LINKS = "pmid bigint, ref_pmid bigint"
@@ -57,3 +58,20 @@ def test_page_rank_through_hubs_equals_power_steps(spark):
     links = spark.createDataFrame(HUB_LINKS, LINKS)
     ranked = personalized_page_rank(links, articles(spark, *seeds), iterations=5)
     assert mapping(ranked, "pmid", "score") == pytest.approx(dict(scores), rel=1e-9)
+
+
+def test_a_long_chain_is_followed_to_its_end_with_a_small_plan(spark):
+    links = [(n, n + 1) for n in range(70)] + [(30, 2), (100, 3), (99, 3)]
+    paths = shortest_paths(spark.createDataFrame(links, LINKS), articles(spark, 0, 99, 100))
+    expected = {n: (n, 0) for n in range(3)} | {n: (n - 2, 99) for n in range(3, 71)}
+    expected |= {99: (0, 99), 100: (0, 100)}
+    assert bag(paths) == Counter((pmid, *path) for pmid, path in expected.items())
+    assert physical_plan(paths).count("FileScan") <= 6
+
+
+def test_circular_links_of_a_long_ring_and_of_rings_in_a_row(spark):
+    ring = [(n, (n + 1) % 300) for n in range(300)] + [(5, 200)]
+    small_rings = [(n + a, n + b) for n in range(1000, 1012, 2) for a, b in [(0, 1), (1, 0)]]
+    bridges = [(7, 500), (500, 1000)] + [(n, n + 1) for n in range(1001, 1012, 2)]
+    found = circular_links(spark.createDataFrame(ring + small_rings + bridges, LINKS))
+    assert bag(found) == Counter(ring + small_rings)
