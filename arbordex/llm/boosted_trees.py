@@ -23,8 +23,9 @@ class Boosting:
 class Forest:
     """All nodes of all trees, side by side.
 
-    From node i, a row goes to node `left[i]` if its `feature[i]` is at most `threshold[i]`, and else
-    to the node after that. A leaf leads to itself, so all rows take `depth` steps in all trees at once.
+    From node i, a row goes to node `left[i]` if its `feature[i]` is at most `threshold[i]`, and
+    else to the node after that. A leaf leads to itself, so all rows take `depth` steps in all trees
+    at once.
     """
 
     feature: np.ndarray

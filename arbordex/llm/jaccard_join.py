@@ -16,7 +16,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from arbordex.llm.components import connected_components, relabel
@@ -40,8 +40,8 @@ class JaccardJoin:
     are one document with the links of all their texts, and rows without doc_id are left out. An
     empty table gives empty results.
 
-    `block_bytes` of text are shingled at a time, and a tile holds about `tile_sets` sets of ordinary
-    length. Both bound the memory of a task and change no result.
+    `block_bytes` of text are shingled at a time, and a tile holds about `tile_sets` sets of
+    ordinary length. Both bound the memory of a task and change no result.
     """
 
     documents: DataFrame
@@ -64,16 +64,16 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between different sets: left_id < right_id, their overlap and similarity."""
-        everyone = self._cells.withColumns({"label": F.col("set_id"), "query_shards": F.col("shards")})
+        everyone = self._cells.withColumn("query_shards", F.col("shards"))
         tiles = self._tiles(_crossed(everyone, is_query=F.lit(True)))
         min_percent = self.min_percent
         return tiles.applyInArrow(lambda tile: _Tile(tile, min_percent).links(), _LINKS).distinct()
 
     def components(self) -> DataFrame:
         """Per row: doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
-        # Each set of a large cell lies in two of its shards, which ties the shards' groups together.
+        # Each set of a large cell lies in two of its shards, which ties their groups together.
         tiles = F.array_distinct(F.array(_shard("shards", seed=0), _shard("shards", seed=1)))
-        placed = self._cells.withColumns({"label": F.col("set_id"), "tile": F.explode(tiles)})
+        placed = self._cells.withColumn("tile", F.explode(tiles))
         labels = connected_components(self._connect(placed).union(self._shared_ids()))
 
         undecided = self._undecided(labels)
@@ -110,7 +110,7 @@ class JaccardJoin:
 
     @cached_property
     def _cells(self) -> DataFrame:
-        """(cell, set_id, shards) for every cell of two or more sets.
+        """(cell, set_id, label, shards) for every cell of two or more sets, none connected yet.
 
         From the first shingle that two linked sets share, each has at least their overlap left. The
         smaller one therefore has it early enough to *head* its list, and the larger early enough to
@@ -151,7 +151,8 @@ class JaccardJoin:
             .where(F.col("sets") > 1)
             .drop("sets")
         )
-        return join_lookup(members.drop("size"), cells, ["cell"])
+        labelled = members.select("cell", "set_id", F.col("set_id").alias("label"))
+        return join_lookup(labelled, cells, ["cell"])
 
     def _shared_ids(self) -> DataFrame:
         """Links between the sets of rows that have the same doc_id."""
@@ -160,8 +161,7 @@ class JaccardJoin:
 
     def _undecided(self, labels: DataFrame) -> DataFrame:
         """The members of the cells that span several tiles and still hold several groups."""
-        wide = self._cells.where(F.col("shards") > 1).withColumn("label", F.col("set_id"))
-        wide = materialize(relabel(wide, "label", labels))
+        wide = materialize(relabel(self._cells.where(F.col("shards") > 1), "label", labels))
         outside_share = 1 - F.max("count") / F.sum("count")
         cells = materialize(
             wide.groupBy("cell", "shards", "label")
@@ -181,7 +181,7 @@ class JaccardJoin:
             lambda tile: _Tile(tile, min_percent).merged_labels(), "label bigint, smallest bigint"
         )
 
-    def _tiles(self, placed: DataFrame):
+    def _tiles(self, placed: DataFrame) -> GroupedData:
         """The sets, with their shingles, grouped by the tiles in which they are placed."""
         placed = materialize(placed.select("set_id", "label", "cell", "tile"))
         sets = self._sets.where(F.col("shared").isNotNull()).select("set_id", "size", "shared")
@@ -275,7 +275,7 @@ class _Tile:
         return pa.table({"label": distinct[moved], "smallest": smallest[moved]})
 
     def _search(self, next_wanted) -> Iterator[tuple[int, int, int, int]]:
-        """(query, record, intersection, union) for each wanted link of a set with an earlier one."""
+        """(query, record, intersection, union) for each wanted link with an earlier set."""
         percent = self._min_percent
         shared = self._sets["shared"].combine_chunks()
         index = InvertedIndex(shared.flatten().to_numpy(), shared.offsets.to_numpy())

@@ -1,9 +1,9 @@
 """Identifies a text's language by the nearest of several centroids per language.
 
 A text is the TF-IDF vector of its hashed byte n-grams, of length 1. Each language's vectors are
-clustered, so that its registers and spellings get centroids of their own. A text is *rejected* if it
-lies much farther from its nearest centroid than labelled texts of that language and about its length
-do: it is in no learned language, or hardly language at all.
+clustered, so that its registers and spellings get centroids of their own. A text is *rejected* if
+it lies much farther from its nearest centroid than labelled texts of that language and about its
+length do: it is in no learned language, or hardly language at all.
 """
 
 from dataclasses import dataclass, replace
@@ -85,9 +85,9 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of the nearest `lang`, its cosine from 0 to 1 as `score`, and `rejected`.
 
-        Texts are read whole. A null text or one without a letter is `und`, scores 0 and is rejected.
-        Ties go to the first language by name. A model that has learned nothing says `und` to every
-        text and rejects only those without a letter.
+        Texts are read whole. A null text or one without a letter is `und`, scores 0 and is
+        rejected. Ties go to the first language by name. A model that has learned nothing says `und`
+        to every text and rejects only those without a letter.
         """
         predict = F.arrow_udf(
             lambda texts: map_text_runs(self._predict, texts, **self.space.run_bounds), _PREDICTION
@@ -128,10 +128,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows of `labelled` (text, lang) that have a language and a letter.
 
-    Document frequencies and rejection limits come from all those rows, repeated ones counting again.
-    Only the centroids are fitted on a sample, of at most `sample_per_language` distinct texts. A text
-    is rejected below `rejection_ratio` times the mean cosine of its language and length. More than
-    `max_languages` labels are an error, which bounds the size of the model.
+    Document frequencies and rejection limits come from all those rows, repeated ones counting
+    again. Only the centroids are fitted on a sample, of at most `sample_per_language` distinct
+    texts. A text is rejected below `rejection_ratio` times the mean cosine of its language and
+    length. More than `max_languages` labels are an error, which bounds the size of the model.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -204,7 +204,8 @@ def _cluster(sample: pa.Table, model: LanguageModel, n_centroids: int) -> pa.Tab
         nearest = (vectors @ centroids.T).argmax(axis=1)
         members = (nearest == np.unique(nearest)[:, None]).astype(np.float32)
         centroids = _unit_rows(members @ vectors)
-    return pa.table({"lang": sample["lang"][: len(centroids)], "centroid": matrix_column(centroids)})
+    languages = sample["lang"][: len(centroids)]
+    return pa.table({"lang": languages, "centroid": matrix_column(centroids)})
 
 
 def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -131,8 +131,8 @@ def mixture_decisions(
     Returns doc_id, source, lang, topic, n_tokens, draw, probability and sampled. Unless columns are
     given for them, tokens are counted as words and topics are found by `topics.topic_column`. Texts
     of any length count in full, and a null or empty one has no tokens but is drawn like the rest of
-    its cell. The draw is a hash of the four columns and the seed, so it survives retries and repeated
-    rows share their fate. An empty table gives an empty result.
+    its cell. The draw is a hash of the four columns and the seed, so it survives retries and
+    repeated rows share their fate. An empty table gives an empty result.
     """
     keys = ["doc_id", "source", "lang", "draw"]
     given = {"n_tokens": n_tokens, "topic": topic}
@@ -163,7 +163,9 @@ def mixture_decisions(
     )
 
 
-def sample_mixture(documents: DataFrame, mixture: Mixture = Mixture(), **given: Column) -> DataFrame:
+def sample_mixture(
+    documents: DataFrame, mixture: Mixture = Mixture(), **given: Column
+) -> DataFrame:
     """The rows of `documents` that `mixture_decisions` samples."""
     sampled = mixture_decisions(documents, mixture, **given).where("sampled")
     draws = materialize(sampled.select("draw").distinct())

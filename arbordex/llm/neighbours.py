@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, through multi-index hashing of binary codes.
 
 The index is a table of all vectors with their codes, dealt into shards by id, so copies of one
-vector spread evenly. Every block of queries visits every shard. There the hash tables give all codes
-within a Hamming radius, whose vectors are ranked by exact cosine, and the best of all shards stay.
+vector spread evenly. Every block of queries visits every shard. There the hash tables give all
+codes within a Hamming radius, whose vectors are ranked by exact cosine, and the best of all shards
+stay.
 
 The radius adapts to each query: it is the distance of the k-th nearest code plus a margin, which is
 calibrated against brute force on a sample as large as one shard.
@@ -62,8 +63,8 @@ class HammingIndex:
     def search(self, queries: DataFrame) -> DataFrame:
         """For `queries` (vec_id, embedding): query_id, rank from 1, vec_id and the cosine as score.
 
-        A query never finds its own id, and gets all other vectors if there are fewer than k. Ties go
-        to the smaller vec_id. An empty index or no queries give no rows.
+        A query never finds its own id, and gets all other vectors if there are fewer than k. Ties
+        go to the smaller vec_id. An empty index or no queries give no rows.
         """
         queries = materialize(_with_codes(_usable(queries), self.model))
         n_queries = queries.count()

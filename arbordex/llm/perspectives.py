@@ -45,8 +45,8 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = 512) -> DataFrame:
 
     Turns are ordered by number, a null one last, and then by role and text; repeated rows are
     repeated turns. A null role is a user named `unknown` and no participant. A null text is empty,
-    an empty text is not trained on, and a long one is kept whole. Turns without conv_id belong to no
-    dialogue, and a dialogue without participants gives no row.
+    an empty text is not trained on, and a long one is kept whole. Turns without conv_id belong to
+    no dialogue, and a dialogue without participants gives no row.
     """
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),

@@ -46,9 +46,9 @@ _FEATURES = [
 def document_statistics(documents: DataFrame) -> DataFrame:
     """Per row of `documents` (doc_id, text), its doc_id and counts over the whole text.
 
-    word_chars are the code points in words. n_lines are the lines with a word, and n_dup_lines those
-    equal to an earlier one. n_repeat_words lie in a run of three words that the text has more than
-    once, the first time included. All counts of a null or empty text are 0.
+    word_chars are the code points in words. n_lines are the lines with a word, and n_dup_lines
+    those equal to an earlier one. n_repeat_words lie in a run of three words that the text has more
+    than once, the first time included. All counts of a null or empty text are 0.
     """
     measure = F.arrow_udf(
         lambda texts: map_text_runs(_measure, texts, max_bytes=1 << 19, max_rows=1024),
@@ -66,8 +66,8 @@ def fit_quality_model(
 ) -> Forest:
     """Learn from a sample of at most `max_rows` documents that `labels` (doc_id, quality) rates.
 
-    Quality is 1 for good and 0 for bad. Null labels are ignored, and of several for one document the
-    worst holds. Without labels, the forest objects to nothing.
+    Quality is 1 for good and 0 for bad. Null labels are ignored, and of several for one document
+    the worst holds. Without labels, the forest objects to nothing.
     """
     ratings = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int") > 0).alias("is_good"))
     rated = statistics.join(ratings.dropna(), "doc_id").select("doc_id", "is_good", _features())

@@ -101,9 +101,8 @@ def centroid_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold.eqNullSafe(2)
     model = fit_language_model(documents.where(~held_out))
     found = model.predict(F.col("text")).alias("found")
-    return documents.select("doc_id", held_out.alias("held_out"), found).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
-    )
+    predicted = documents.select("doc_id", held_out.alias("held_out"), found)
+    return predicted.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
 def secret_findings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

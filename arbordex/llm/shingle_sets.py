@@ -53,7 +53,8 @@ def shingle_sets(
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     texts = texts.where(F.col("doc_id").isNotNull())
-    total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+    row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    total_bytes = texts.agg(F.sum(row_bytes)).first()[0] or 0
     busy_tasks = min(task_count(documents.sparkSession), total_bytes // _SMALLEST_BLOCK_BYTES)
     n_blocks = max(total_bytes // block_bytes + 1, busy_tasks)
     steps = _BlockSteps(shingle_words, min_percent, n_buckets=n_blocks)

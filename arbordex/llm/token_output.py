@@ -79,11 +79,11 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
-    """The stored documents: doc_id, start in the whole stream, n_tokens, and ids as uint32 bytes."""
+    """The stored documents: doc_id, start in the stream, n_tokens, and ids as uint32 bytes."""
     files = spark.read.parquet(filesystem.escape_glob(filesystem.child(location, _MANIFEST)))
     read_files = partial(_read_files, folder_uri=filesystem.full_uri(spark, location))
     tasks = max(1, min(files.count(), task_count(spark)))
-    return files.select("file", "start").repartition(tasks).mapInArrow(read_files, _STORED_DOCUMENTS)
+    return files.repartition(tasks).mapInArrow(read_files, _STORED_DOCUMENTS)
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:

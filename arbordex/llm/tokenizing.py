@@ -59,7 +59,7 @@ class Encoder:
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The uint32 ids of all texts and their offsets, with `end_id` after each. Null is empty."""
+        """The uint32 ids of all texts, with `end_id` after each, and offsets. Null is empty."""
         ids, offsets = self._piecewise(texts) if self.is_piecewise else self._whole(texts)
         if end_id is None:
             return ids, offsets

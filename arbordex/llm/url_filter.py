@@ -36,9 +36,9 @@ def judge_urls(
     (verdict, host, path) that fit, the longest decides, then the one with the longer host, then
     `block`. Where none fits, the rule is null and the verdict is `default`.
 
-    A rule's null path is empty and fits all paths. A rule without host, or with a verdict other than
-    `allow` and `block`, is ignored. Every page keeps its one row, repeated ones too. However long a
-    URL is, it is expanded only to the lengths that rules have.
+    A rule's null path is empty and fits all paths. A rule without host, or with a verdict other
+    than `allow` and `block`, is ignored. Every page keeps its one row, repeated ones too. However
+    long a URL is, it is expanded only to the lengths that rules have.
     """
     rules = materialize(_compiled(rules))
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
@@ -67,7 +67,7 @@ def _digest(expression: Column) -> Column:
 
 
 def _compiled(rules: DataFrame) -> DataFrame:
-    """Each rule that can fit a URL: its digest, its shape, and its outcome in order of precedence."""
+    """Each rule that can fit a URL: its digest, its shape, and its precedence and outcome."""
     host = F.translate("host", _CAPITALS, _CAPITALS.lower())
     path = F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)

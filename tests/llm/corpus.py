@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "it's  two   spaces, don't\n\n\nstop.\n x\nx\n",
-    "no  break  space　 here\u0085 and \nthere",
-    "é ΟΔΟΣ. İstanbul 日本語 のテキスト 😀 😀, \x00 \x1c end",
+    "no\u00a0 break\u2003 space\u3000 here\u0085 and\u2028\nthere",
+    "e\u0301 ΟΔΟΣ. İstanbul 日本語 のテキスト 😀 😀, \x00 \x1c end",
     "a <|endoftext|> b  <|endoftext|><|startoftext|>, <|endofte",
     "1234, 5.6 'll 's' ...!? a.b,c",
 ]

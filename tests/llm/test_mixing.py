@@ -84,7 +84,8 @@ def test_odd_rows_are_sampled_alike_whatever_the_partitioning(spark):
     texts = [*ODD_TEXTS, "long " * 300_000]
     rows = [(n, text, [None, "x"][n % 2], [None, "a", "b"][n % 3]) for n, text in enumerate(texts)]
     rows = 2 * [*rows, (None, None, None, None)]
-    documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "topic", "draw", "row")
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    documents = with_clashing_columns(documents, "topic", "draw", "row")
     decisions = mixture_decisions(documents).collect()
     assert sorted(row.n_tokens for row in decisions) == sorted(len(words_of(r[1])) for r in rows)
     assert all(0 <= row.probability <= 1 for row in decisions)
@@ -94,7 +95,7 @@ def test_odd_rows_are_sampled_alike_whatever_the_partitioning(spark):
 
 
 def test_too_many_cells_are_an_error(spark):
-    documents = spark.range(5).selectExpr("id AS doc_id", "'' AS text", "id AS lang", "id AS source")
+    documents = spark.createDataFrame([(n, "", "x", str(n)) for n in range(5)], DOCUMENTS)
     with pytest.raises(ValueError, match="more than 4 cells"):
         mixture_decisions(documents, Mixture(max_cells=4), n_tokens=F.lit(1), topic=F.lit(0))
 

@@ -56,7 +56,7 @@ def test_copies_rank_by_id(spark):
     rows = [(n, [1.0, 2.0, 3.0] if n % 3 == 0 else [float(n), -1.0, 0.5]) for n in range(300)]
     vectors = spark.createDataFrame(rows, VECTORS)
     found = HammingIndex.build(vectors, shard_rows=64).search(vectors.where("vec_id = 6")).collect()
-    assert [(row["rank"], row.vec_id) for row in found] == [(1, 0), (2, 3), (3, 9), (4, 12), (5, 15)]
+    assert [(row["rank"], row.vec_id) for row in found] == list(enumerate([0, 3, 9, 12, 15], 1))
 
 
 def test_unusable_vectors_take_no_part(spark):

@@ -42,7 +42,7 @@ def noisy_points():
 
 def test_statistics_are_exact(spark):
     generator = random.Random(11)
-    pieces = ["a", "b", "A", "é#", "|", " ", " ", " ", "\n", "\n", "\r", " "]
+    pieces = ["a", "b", "A", "é#", "|", " ", " ", " ", "\n", "\n", "\r", "\u00a0"]
     texts = ["".join(generator.choices(pieces, k=n)) for n in range(300)] + ODD_TEXTS
     texts += [" ".join(prose(generator, 150_000, "ab")), "a b c", "a b c"]
     rows = [*enumerate(texts), (None, "no id"), (0, "")]
@@ -91,5 +91,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, larger_sample_dir):
     labels = queries.read_table(spark, larger_sample_dir, "labels")
     statistics, held_out = quality.document_statistics(documents), F.col("doc_id") % 3 == 0
     forest = quality.fit_quality_model(statistics, labels.union(labels).where(~held_out))
-    rows = quality.judge_quality(statistics, forest).join(labels, "doc_id").where(held_out).toPandas()
+    judged = quality.judge_quality(statistics.where(held_out), forest)
+    rows = judged.join(labels, "doc_id").toPandas()
     assert ((rows.score >= 0.5) == (rows.quality == 1)).mean() >= 0.97

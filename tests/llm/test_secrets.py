@@ -15,17 +15,21 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, with_clashing_c
 
 VERSIONS = "path string, revision int, text string"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 FRAGMENTS = [
     *["Password", "token", "API_KEY", "ſecret", "secret=", ":", " = ", '"', "'", " ", "\n"],
-    *["AKIA", "TEST0000", "0123456789ab", "abc", "x", "😀", "é", "﻿"],
+    *["AKIA", "TEST0000", "0123456789ab", "abc", "x", "😀", "é", "\ufeff"],
 ]
 
 
 def base_spans(text):
-    rules = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span())
-        for kind, pattern, group, min_length in rules
+        for kind, pattern, group, min_length in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
     ]
@@ -35,15 +39,15 @@ def base_spans(text):
 def redacted(text):
     characters = list(text)
     for _, start, end in base_spans(text):
-        characters[start:end] = "￿" * (end - start)
-    return re.sub("￿+", REDACTION, "".join(characters))
+        characters[start:end] = "\uffff" * (end - start)
+    return re.sub("\uffff+", REDACTION, "".join(characters))
 
 
 @pytest.fixture(scope="module")
 def rows():
     generator = random.Random(10)
     texts = ["".join(generator.choices(FRAGMENTS, k=80)) for _ in range(400)] + ODD_TEXTS
-    texts += ["secret=token: abcdefgh", "token=made+up﻿😀 " * 30_000]
+    texts += ["secret=token: abcdefgh", "token=made+up\ufeff😀 " * 30_000]
     return [*enumerate(texts), *300 * [(None, "é AKIA" + "0" * 24)]]
 
 

@@ -17,7 +17,7 @@ from arbordex.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS
 
 FRAGMENTS = [
-    *"axZ19'st.,;!<|> \n\t\r\x1c\u0085   　é́Σの😀",
+    *"axZ19'st.,;!<|> \n\t\r\x1c\u0085\u00a0\u1680\u2003\u3000é\u0301Σの😀",
     *["  ", "'ll", " the", "x\n", "<|endoftext|>", "<|startoftext|>"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.none()
