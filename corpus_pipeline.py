@@ -2,10 +2,11 @@
 
 Each stage is a function of (spark, docs, sf_dir) that learns and decides from its own input alone.
 Its result is written as Parquet to the shared folder and read back as the next stage's input, so a
-lost executor repeats part of one stage at most. All stages but the last return the columns that they
-were given, extra ones included, and an empty table passes through all of them.
+lost executor repeats part of one stage at most. All stages but the last return the columns that
+they were given, extra ones included, and an empty table passes through all of them.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from arbordex.llm.mixing import sample_mixture
 from arbordex.llm.packing import pack_documents
 from arbordex.llm.secret_ledger import REDACTION
 from arbordex.llm.tokenizing import tokenizer_path
+from arbordex.session import session_builder
 from arbordex.storage.workspace import materialize_step
 
 
@@ -76,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    with session_builder("corpus pipeline").getOrCreate() as spark:
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
