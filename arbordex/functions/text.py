@@ -38,7 +38,8 @@ def words(*texts: Column | str) -> Column:
 def word_sequence(text: Column | str) -> Column:
     """A text's runs of letters, marks and digits in order, composed (NFC) and then lower-cased.
 
-    Spark SQL cannot compose Unicode and lower-cases by the machine's locale, so this runs in Python.
+    Spark SQL cannot compose Unicode and lower-cases by the machine's locale, so this runs in
+    Python.
     """
 
     def spaced_words(texts):

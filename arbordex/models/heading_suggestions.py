@@ -34,8 +34,8 @@ def suggest_headings(
 ) -> DataFrame:
     """Publish and return `suggestions`: `limit` rows for each test and unindexed article.
 
-    Every word of every training article is counted. It is a cue for a descriptor if it makes that at
-    least `min_strength` likely, and more than `min_lift` times as likely as usual.
+    Every word of every training article is counted. It is a cue for a descriptor if it makes that
+    at least `min_strength` likely, and more than `min_lift` times as likely as usual.
     """
     split = training.data_split(F.size("descriptors") == 0, "unindexed")
     pooled = article_subjects(citations, vocabulary, attributes=training.TEXT_COLUMNS)

@@ -74,7 +74,8 @@ def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
             reached = (
                 reduce(DataFrame.unionByName, levels)
                 .groupBy("pmid")
-                .agg(F.min("hops").alias("hops"), F.min_by("start_pmid", "hops").alias("start_pmid"))
+                .agg(F.min("hops"), F.min_by("start_pmid", "hops"))
+                .toDF(*first.columns)
                 .join(known.read(), "pmid", "left_anti")
             )
             found, n_frontier = materialize_counted(reached, F.col("hops") == distance)

@@ -1,9 +1,10 @@
 """Finds the citation links that lie on a cycle, in a graph of any size and depth.
 
 Articles are put in a pseudo-random order, and each learns the first article that it reaches and the
-first that reaches it. All articles on one cycle agree on both, so a link whose ends disagree lies on
-none. Where both are the same article, the link lies on a cycle through that one. The links that are
-left go through the same again in another order, which settles a constant share of them each time.
+first that reaches it. All articles on one cycle agree on both, so a link whose ends disagree lies
+on none. Where both are the same article, the link lies on a cycle through that one. The links that
+are left go through the same again in another order, which settles a constant share of them each
+time.
 """
 
 from functools import reduce
@@ -53,10 +54,11 @@ def _trimmed(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _firsts(links: DataFrame, seed: int) -> DataFrame:
-    """Per pmid, the smallest rank among the articles `reached` from it and among those `reaching` it.
+    """Per pmid, the smallest ranks of the articles `reached` from it and of those `reaching` it.
 
-    An article asks not only its neighbours but also the best article that it knows of, so the number
-    of steps grows with the logarithm of a chain's length. Ranks are a one-to-one hash of the ids.
+    An article asks not only its neighbours but also the best article that it knows of, so the
+    number of steps grows with the logarithm of a chain's length. Ranks are a one-to-one hash of the
+    ids.
     """
     citing, cited = (F.xxhash64(F.lit(seed), end) for end in ("pmid", "ref_pmid"))
     columns = "is_forward", "pmid", "rank", "asked"

@@ -4,8 +4,6 @@ Edges are (source, target) rows. The vocabulary bounds the number of vertices an
 vertex's degree, however large the literature is.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -43,7 +43,9 @@ def hierarchy_digest(spark: SparkSession, data_dir: str, one_in: int = 100) -> D
     return attach_names(digest, vocabulary)
 
 
-def _nearest_above(rows: DataFrame, path: str, nodes: DataFrame, vocabulary: Vocabulary):
+def _nearest_above(
+    rows: DataFrame, path: str, nodes: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
     """Per value of the column `path`, the longest tree_number of `nodes` that lies above it."""
     above = rows.withColumn("tree_number", F.explode(paths.proper_prefixes(path)))
     listed = above.join(vocabulary.lookup(nodes.select("tree_number")), "tree_number")

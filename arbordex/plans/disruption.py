@@ -17,9 +17,10 @@ from arbordex.storage.workspace import materialize
 def article_disruption(spark: SparkSession, data_dir: str, sketch_bits: int = 13) -> DataFrame:
     """Score each article from -1 (always cited with its references) to 1 (cited instead of them).
 
-    Of the articles of later years, citing_alone cite it but none of its references, citing_both cite
-    it and one of them, and citing_references only the latter. The first two are exact. The third has
-    a standard error of about 1% with the default sketches, and is all but exact below several hundred.
+    Of the articles of later years, citing_alone cite it but none of its references, citing_both
+    cite it and one of them, and citing_references only the latter. The first two are exact. The
+    third has a standard error of about 1% with the default sketches, and is all but exact below
+    several hundred.
     """
     tables = Tables(spark, data_dir)
     years = materialize(article_years(tables.citations))
@@ -67,7 +68,7 @@ def _sharing_a_reference(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _later_citers_of_references(wanted: DataFrame, links: DataFrame, sketch_bits: int) -> DataFrame:
-    """Per pmid of `wanted`, the estimated `audience`: later articles that cite a reference of it."""
+    """Per pmid of `wanted`, the estimated `audience`: later articles that cite its references."""
     keys = ["ref_pmid", "pub_year"]
     by_year = Window.partitionBy("ref_pmid").orderBy(F.desc("pub_year"))
     later_years = by_year.rowsBetween(Window.unboundedPreceding, -1)

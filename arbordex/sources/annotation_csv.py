@@ -18,7 +18,7 @@ ROWS_PER_FILE = 4_000_000
 
 
 def read_annotations(spark: SparkSession, folder: str | list[str]) -> DataFrame:
-    """The rows of every CSV file in a folder. A field that is used and does not parse is an error."""
+    """The rows of every CSV file in a folder. An id that is not a number fails the read."""
     return spark.read.csv(folder, schemas.ANNOTATIONS, mode="FAILFAST", **READ_OPTIONS)
 
 
@@ -30,5 +30,5 @@ def read_annotations_leniently(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_annotations(annotations: DataFrame, folder: str) -> None:
     """Append CSV parts in parallel, leaving the folder's earlier files as they are."""
-    writer = annotations.select(*ANNOTATION_COLUMNS).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(folder, mode="append", lineSep="\n", **KEEP_SPACES)
+    writer = annotations.select(*ANNOTATION_COLUMNS).write.mode("append")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder, lineSep="\n", **KEEP_SPACES)

@@ -154,7 +154,8 @@ def read_citations(
 def _read_pieces(spark: SparkSession, source: Source) -> list[tuple[DataFrame, bool]]:
     """The pieces of all files, in parts, and whether a part's elements are worth spreading."""
     listing = list_deliveries(spark, source)
-    summary = listing.agg(F.sum("length"), F.max("length"), F.count_if(~listing.path.endswith(".gz")))
+    is_splittable = ~F.col("path").endswith(".gz")
+    summary = listing.agg(F.sum("length"), F.max("length"), F.count_if(is_splittable))
     total, largest, splittable_files = (number or 0 for number in summary.first())
     if total == 0:
         log.warning("found no deliveries in %s", source)

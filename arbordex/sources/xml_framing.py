@@ -105,7 +105,8 @@ class _Scanner:
         """Where the next element begins if the section was cut off, or None if it only quotes tags.
 
         A section that was cut off seems to run to the closer in some later element. That element
-        then begins inside the section, has markup of its own there, and is still open at the closer.
+        then begins inside the section, has markup of its own there, and is still open at the
+        closer.
         """
         limit = _NO_LIMIT if section.kind == "unclosed" else section.end
         cut, still_open = None, []
@@ -171,6 +172,7 @@ class _Scanner:
         searched_from, closer_start, end = self._next_closers.get(opener, (0, -1, None))
         if not searched_from <= position <= closer_start:
             found = self._text.search(re.compile(_CLOSERS[opener]), position)
-            closer_start, end = (found[0], found[0] + len(found[1][0])) if found else (_NO_LIMIT, None)
+            closer_start, closer = found or (_NO_LIMIT, None)
+            end = closer and closer_start + len(closer[0])
             self._next_closers[opener] = position, closer_start, end
         return end

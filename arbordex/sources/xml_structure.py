@@ -31,7 +31,8 @@ def count_paths(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
                 own["filled_values"] += bool(value)
                 own["numeric_values"] += bool(_NUMBER.fullmatch(value))
                 seen.add(path)
-        rows += [{"file_name": file, "xml_path": path, **own} for (file, path), own in counts.items()]
+        for (file_name, path), own in counts.items():
+            rows.append({"file_name": file_name, "xml_path": path, **own})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 

@@ -1,8 +1,8 @@
 """Stored tables keyed by pmid, of which a batch reads and writes only the part that it touches.
 
 Every file is sorted by pmid, and a table that is written whole is cut into ranges of it. A read for
-some articles filters on the ranges that they lie in, so Parquet skips all other row groups and pages.
-A table is rewritten as one part once it has `max_parts`, which bounds what a read must open.
+some articles filters on the ranges that they lie in, so Parquet skips all other row groups and
+pages. A table is rewritten as one part once it has `max_parts`, which bounds what a read must open.
 """
 
 import operator

@@ -27,7 +27,8 @@ class GrowingTable:
         self._tiers[tier_no].append((part, n_rows))
         if len(self._tiers[tier_no]) == _PARTS_PER_TIER:
             parts, sizes = zip(*self._tiers.pop(tier_no))
-            self.add(materialize(reduce(DataFrame.unionByName, parts).hint("rebalance")), sum(sizes))
+            merged = reduce(DataFrame.unionByName, parts).hint("rebalance")
+            self.add(materialize(merged), sum(sizes))
 
     def read(self) -> DataFrame:
         """All rows so far. At least one part must have been added."""

@@ -14,8 +14,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch that first has it.
 
     Every row ever seen is remembered, so unless the session has chosen a state store, this makes it
-    RocksDB, which keeps them on disk. Tasks merge the copies that they hold before the shuffle, which
-    a streaming `dropDuplicates` alone would not, so a very frequent row overloads no task.
+    RocksDB, which keeps them on disk. Tasks merge the copies that they hold before the shuffle,
+    which a streaming `dropDuplicates` alone would not, so a very frequent row overloads no task.
     """
 
     def merge_copies(batches):

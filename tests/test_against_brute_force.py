@@ -52,7 +52,8 @@ def test_disruption(spark, folder):
     assert_disruption_is_close(spark, folder)
 
 
-def test_disruption_where_all_cite_one_article_and_one_cites_all(spark, tmp_path, without_broadcasts):
+@pytest.mark.usefixtures("without_broadcasts")
+def test_disruption_where_all_cite_one_article_and_one_cites_all(spark, tmp_path):
     rng, pmids = random.Random(0), range(1, 4000)
     ends = [(pmid, ref) for pmid in pmids for ref in (0, rng.randrange(pmid) // 20)]
     ends += [(150, pmid) for pmid in pmids]

@@ -16,7 +16,7 @@ AWKWARD = ["\n", "\r", "\r\n", "\n\n", '"\n', ",", " ", "\\", '\\"', "\\\n", "\n
 
 
 def awkward_rows(first):
-    """Rows with awkward text in every field, led by `first` so that a reader may take it for all."""
+    """Rows with awkward text in every field, led by what a reader might take for the row end."""
     texts = [first, *AWKWARD]
     return [(at, f"{text}D", text, f"A11.1{text}") for at, text in enumerate(texts)] + [(None,) * 4]
 

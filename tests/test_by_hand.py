@@ -119,7 +119,7 @@ def test_descriptor_similarity(run):
 
 
 def test_descriptor_mentions(run):
-    texts = {"title": "STEM-cells cells; cells. Stems, cellé", "abstract_text": "celle stem"}
+    texts = {"title": "STEM-cells cells; cells. Stems, celle\u0301", "abstract_text": "celle stem"}
     articles = [citation(1, "C", title="stem stem"), citation(1, "", version=2, **texts)]
     assert run("descriptor_mentions_job", articles) == [
         (1, "B", 2, 0, False),

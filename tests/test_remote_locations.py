@@ -6,7 +6,7 @@ from tests.helpers import csv_files, settings
 from tests.worked_example import REPORT
 
 
-def test_jobs_read_and_write_through_a_view_file_system(spark, tmp_path, deliveries, vocabulary_file):
+def test_jobs_run_through_a_view_file_system(spark, tmp_path, deliveries, vocabulary_file):
     remote = "viewfs://jobs/data"
     source, vocabulary = f"{remote}/deliveries", f"{remote}/vocabulary.csv.gz"
     with settings(spark, {"fs.viewfs.mounttable.jobs.link./data": tmp_path.as_uri()}):
