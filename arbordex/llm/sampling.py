@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arbordex.operators.joins import join_lookup
 from arbordex.operators.ranking import top_per_group
+from arbordex.storage.workspace import materialize
 
 _DRAW_BITS = 53
 
@@ -24,7 +25,9 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 def bounded_sample_per_group(rows: DataFrame, group: str, limit: int) -> DataFrame:
     """Of each group, at most `limit` distinct rows, with their `place` in the order of the draw."""
-    draw = unit_draw(F.xxhash64(*rows.columns))
-    sizes = rows.groupBy(group).agg(F.count("*").alias("group_size"))
-    thinned = join_lookup(rows, sizes, [group]).where(draw * F.col("group_size") < 2 * limit)
+    content = F.xxhash64(*rows.columns)
+    draw = unit_draw(content)
+    # Copies share one draw, so counting them would thin a group of few distinct rows to nothing.
+    sizes = materialize(rows.groupBy(group).agg(F.approx_count_distinct(content).alias("size")))
+    thinned = join_lookup(rows, sizes, [group]).where(draw * F.col("size") < 2 * limit)
     return top_per_group(thinned.select(*rows.columns).distinct(), [group], [draw], limit)
