@@ -72,12 +72,13 @@ def _firsts(links: DataFrame, seed: int) -> DataFrame:
         asking = questions.unionByName(known, allowMissingColumns=True)
         answers = state.select("is_forward", F.col("rank").alias("asked"), "best")
         state, n_improved = materialize_counted(
-            join_lookup(asking, answers, ["is_forward", "asked"])
+            join_lookup(asking, answers, ["is_forward", "asked"], "left")
             .groupBy(*article)
-            .agg(F.min("best").alias("best"), F.min("before").alias("before")),
+            .agg(F.min(F.least("asked", "best")).alias("best"), F.min("before").alias("before")),
             F.col("best") < F.col("before"),
         )
+    # An article with links in one direction only gets a null, which agrees with nothing.
     return state.groupBy("pmid").agg(
-        F.max_by("best", "is_forward").alias("reached"),
-        F.min_by("best", "is_forward").alias("reaching"),
+        F.max(F.when(F.col("is_forward"), F.col("best"))).alias("reached"),
+        F.max(F.when(~F.col("is_forward"), F.col("best"))).alias("reaching"),
     )

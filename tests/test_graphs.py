@@ -73,5 +73,6 @@ def test_circular_links_of_a_long_ring_and_of_rings_in_a_row(spark):
     ring = [(n, (n + 1) % 40) for n in range(40)] + [(5, 20)]
     small_rings = [(n + a, n + b) for n in range(1000, 1006, 2) for a, b in [(0, 1), (1, 0)]]
     bridges = [(7, 500), (500, 1000)] + [(n, n + 1) for n in range(1001, 1006, 2)]
-    found = circular_links(spark.createDataFrame(ring + small_rings + bridges, LINKS))
+    tails = [*itertools.pairwise([*range(600, 604), 3]), *itertools.pairwise([9, *range(700, 704)])]
+    found = circular_links(spark.createDataFrame(ring + small_rings + bridges + tails, LINKS))
     assert bag(found) == Counter(ring + small_rings)
