@@ -21,10 +21,12 @@ def cluster_articles(
     articles = materialize(article_branches(citations, vocabulary))
     if articles.isEmpty():
         return articles.select("pmid", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    vectorizer = CountVectorizer(inputCol="branches", outputCol="features").fit(articles)
-    vectors = vectorizer.transform(articles)
-    model = KMeans(k=fields, predictionCol="cluster_no", seed=0).fit(vectors)
-    members = materialize(model.transform(vectors).drop("features"))
+    # Very many articles have the same mix of branches, so each mix is fitted once, with a weight.
+    mixes = materialize(articles.groupBy("branches").count())
+    vectorizer = CountVectorizer(inputCol="branches", outputCol="features").fit(mixes)
+    learner = KMeans(k=fields, predictionCol="cluster_no", weightCol="count", seed=0)
+    model = learner.fit(vectorizer.transform(mixes))
+    members = materialize(model.transform(vectorizer.transform(articles)).drop("features"))
     return _distances_to_means(members)
 
 

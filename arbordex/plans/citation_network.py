@@ -23,7 +23,7 @@ from arbordex.operators.outlines import outline_nodes
 from arbordex.operators.ranking import assign_codes
 from arbordex.operators.reports import attach_names
 from arbordex.sources.tables import Tables
-from arbordex.storage.workspace import materialize
+from arbordex.storage.workspace import materialize, materialize_step
 
 
 def linked_article_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def branch_citation_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def subtree_article_rank(spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Every article's influence, through citations, on the literature below `root`."""
     articles, links = _network(Tables(spark, data_dir), root)
-    scores = personalized_page_rank(links, articles.where("in_subtree"))
+    seeds = articles.where("in_subtree")
+    scores = materialize_step(spark, lambda: personalized_page_rank(links, seeds))
     return articles.join(scores, "pmid", "left").fillna({"score": 0.0})
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from arbordex.functions import paths
 from arbordex.functions.paths import DEFAULT_ROOT
-from arbordex.operators.articles import article_outlines, article_subjects
+from arbordex.operators.articles import article_outlines, pool
 from arbordex.operators.joins import join_lookup
 from arbordex.operators.outlines import TOP, outline_nodes
 from arbordex.operators.pairs import pairs_within
-from arbordex.operators.ranking import top_per_group
+from arbordex.operators.ranking import assign_codes, top_per_group
 from arbordex.operators.reports import attach_names
+from arbordex.operators.vocabulary import Vocabulary
 from arbordex.sources.tables import Tables
 from arbordex.storage.workspace import materialize
 
@@ -71,7 +72,7 @@ def emerging_subjects(
 def article_subject_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article, the share of its subject pairs that no article of an earlier year has."""
     size = F.size("descriptors").cast("bigint")
-    articles = materialize(_dated(article_subjects, Tables(spark, data_dir)).where(size > 1))
+    articles = materialize(_dated(_subject_codes, Tables(spark, data_dir)).where(size > 1))
     pair = ["descriptor_a", "descriptor_b"]
     pairs = pairs_within(articles, "descriptors", *pair)
     debuts = materialize(pairs.groupBy(*pair).agg(F.min("pub_year").alias("pub_year")))
@@ -88,6 +89,12 @@ def article_subject_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _subject_codes(citations: DataFrame, vocabulary: Vocabulary, **options) -> DataFrame:
+    """Pool `descriptors` as integers, whose pairs are far cheaper to shuffle than those of ids."""
+    codes = assign_codes(vocabulary.descriptors(), ["descriptor_ui"])
+    return pool(citations, vocabulary.lookup(codes), "descriptors", **options)
+
+
 def _dated(pooling: Callable[..., DataFrame], tables: Tables) -> DataFrame:
     articles = pooling(tables.citations, tables.vocabulary, attributes=["pub_year"])
     return articles.where(F.col("pub_year").isNotNull())
