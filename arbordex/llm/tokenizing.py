@@ -20,9 +20,9 @@ from tokenizers import AddedToken, Tokenizer
 from arbordex.llm.batches import binary_column, flat_values, list_column, offsets_of, text_runs
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-ENCODING_BYTES = 8 << 20
+ENCODING_BYTES = 4 << 20
 
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 48 << 20
 _LIBRARY_CALL_BYTES = 2048
 _CLAUSE_ENDS = b".,;:!?"
 # A text would be cut inside this string, so no piece holds it and it can stand between pieces.
@@ -55,8 +55,7 @@ class Encoder:
         self.is_piecewise = _is_piecewise(json.loads(definition))
         if self.is_piecewise:
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._known_pieces = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory: list[tuple[pa.Array, pa.ListArray]] = []
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts, with `end_id` after each, and offsets. Null is empty."""
@@ -81,19 +80,23 @@ class Encoder:
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces; those not seen before are encoded and remembered."""
-        while self._known_pieces.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            # Frequent pieces are met early, so the older half is the one worth keeping.
-            kept = len(self._known_pieces) // 2
-            self._known_pieces, self._known_ids = self._known_pieces[:kept], self._known_ids[:kept]
-        wanted_at = pc.index_in(self._known_pieces, pieces)
+        while sum(known.nbytes + ids.nbytes for known, ids in self._memory) > _MEMORY_BYTES:
+            # Frequent pieces are met early, so the newest are the ones to forget.
+            del self._memory[3 * len(self._memory) // 4 :]
+        # The memory stays in the parts in which it was learned, and is never copied as a whole.
+        known_pieces = pa.chunked_array([known for known, _ in self._memory], pa.binary())
+        known_ids = pa.chunked_array([ids for _, ids in self._memory], pa.list_(pa.uint32()))
+        wanted_at = pc.index_in(known_pieces, pieces)
+        recalled = known_ids.filter(wanted_at.is_valid())
         slots = np.full(len(pieces), -1)
-        slots[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
+        slots[wanted_at.drop_null().to_numpy()] = np.arange(len(recalled))
         unseen = np.flatnonzero(slots < 0)
-        slots[unseen] = len(self._known_pieces) + np.arange(len(unseen))
+        slots[unseen] = len(recalled) + np.arange(len(unseen))
         new_pieces = pieces.take(unseen)
-        self._known_pieces = pa.concat_arrays([self._known_pieces, new_pieces])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new_pieces)])
-        return self._known_ids.take(slots)
+        new_ids = self._encode_pieces(new_pieces)
+        if len(new_pieces):
+            self._memory.append((new_pieces, new_ids))
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(slots)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         ended = [piece.decode(errors="replace") + _SEPARATOR for piece in pieces.to_pylist()]

@@ -5,6 +5,7 @@ are clustered by cosine. Each language's mean is taken off first, or the topics
 languages again. Vectors and sums are integers, so the result does not depend on the partitioning.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,6 +32,9 @@ _VECTOR_LENGTH = 127
 _SHORTEST_CONTENT_WORD = 5
 _CENTRED_LANGUAGES = 4096
 
+# From the languages and vectors of a batch to each row's key and the vector that it adds to it.
+_Keying = Callable[[pa.Array, pa.Array], tuple[pa.Array, np.ndarray]]
+
 
 def word_profile(text: Column) -> Column:
     """A struct of the text's `n_words` and its word `vector`. A null text has no words."""
@@ -47,7 +51,7 @@ def topic_column(profiles: DataFrame, n_topics: int, iterations: int = 4) -> Col
     Every iteration reads `profiles`, so it should be a stored table. The means of the 4096 largest
     languages are taken off; rows of any further ones are clustered as they are.
     """
-    totals = _sum_vectors(profiles, F.col("lang"), _CENTRED_LANGUAGES)
+    totals = _sum_vectors(profiles, _by_language, "string", _CENTRED_LANGUAGES)
     means = {lang: np.rint(total / count) for lang, (count, total) in totals.items()}
     seeds = profiles.select("lang", "vector").distinct().orderBy(F.xxhash64("lang", "vector"))
     topics = _Topics(means, np.zeros((1, _DIMENSIONS)))
@@ -56,7 +60,7 @@ def topic_column(profiles: DataFrame, n_topics: int, iterations: int = 4) -> Col
     first = seeds.limit(n_topics).toArrow()
     topics = replace(topics, centroids=topics.centred(first["lang"], first["vector"]))
     for _ in range(iterations):
-        totals = _sum_vectors(profiles, topics.column(), n_topics, topics)
+        totals = _sum_vectors(profiles, topics.assign, "int", n_topics)
         topics = replace(topics, centroids=np.array([totals[key][1] for key in sorted(totals)]))
     return topics.column()
 
@@ -72,13 +76,18 @@ class _Topics:
         means = np.array([self.language_means.get(lang, absent) for lang in distinct.to_pylist()])
         return _matrix(vectors) - means[pc.index_in(languages, distinct).to_numpy()]
 
+    def assign(self, languages: pa.Array, vectors: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        centred = self.centred(languages, vectors)
+        nearest = (centred @ _scaled(self.centroids, 1 << 20).T).argmax(axis=1)
+        return pa.array(nearest, pa.int32()), centred
+
     def column(self) -> Column:
-        directions = _scaled(self.centroids, 1 << 20).T
+        nearest = F.arrow_udf(lambda languages, vectors: self.assign(languages, vectors)[0], "int")
+        return nearest("lang", "vector")
 
-        def nearest(languages, vectors):
-            return pa.array((self.centred(languages, vectors) @ directions).argmax(1), pa.int32())
 
-        return F.arrow_udf(nearest, "int")("lang", "vector")
+def _by_language(languages: pa.Array, vectors: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return languages, _matrix(vectors)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -102,24 +111,26 @@ def _profiles(texts: pa.Array) -> pa.StructArray:
 
 
 def _sum_vectors(
-    profiles: DataFrame, key: Column, limit: int, centring: _Topics | None = None
+    profiles: DataFrame, keying: _Keying, key_type: str, limit: int
 ) -> dict[object, tuple[int, np.ndarray]]:
-    """For the `limit` keys with most rows, their number and the sum of their vectors."""
+    """For the `limit` keys with most rows, their number and the sum of their vectors.
+
+    Keys are found in the same step as the sums, as two Python steps need two workers per task.
+    """
 
     def sum_batches(batches: Batches) -> Batches:
         for batch in batches:
-            lang, vectors = batch["lang"], batch["vector"]
-            matrix = centring.centred(lang, vectors) if centring else _matrix(vectors)
-            keys = pc.unique(batch["key"])
-            codes = pc.index_in(batch["key"], keys).to_numpy()
+            row_keys, matrix = keying(batch["lang"], batch["vector"])
+            keys = pc.unique(row_keys)
+            codes = pc.index_in(row_keys, keys).to_numpy()
             sums = np.column_stack([np.bincount(codes, values) for values in (None, *matrix.T)])
             offsets = np.arange(len(keys) + 1) * sums.shape[1]
             yield pa.record_batch({"key": keys, "sums": list_column(sums.ravel(), offsets)})
 
-    keyed = profiles.select(key.alias("key"), "lang", "vector")
     totals = F.array(*(F.sum(F.col("sums")[at]) for at in range(1 + _DIMENSIONS)))
     rows = (
-        keyed.mapInArrow(sum_batches, f"key {dict(keyed.dtypes)['key']}, sums array<double>")
+        profiles.select("lang", "vector")
+        .mapInArrow(sum_batches, f"key {key_type}, sums array<double>")
         .groupBy("key")
         .agg(totals.alias("sums"))
         .orderBy(F.col("sums")[0].desc(), "key")
