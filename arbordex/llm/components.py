@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbordex.operators.joins import join_lookup
+from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, label) for the ends of `links`, two columns of ids. A label is the smallest id."""
-    edges = _distinct_edges(links.toDF("low", "high"))
+def connected_components(links: DataFrame, tasks: int) -> DataFrame:
+    """(node, label) for the ends of `links`, two columns of ids. A label is the smallest id.
+
+    The distinct links are stored by `tasks` tasks, and each step takes as many as its edges need.
+    """
+    edges = materialize(_distinct_edges(links.toDF("low", "high")).coalesce(tasks))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        steps.append(materialize(_moves(edges, len(steps))))
-        edges = _distinct_edges(relabel(relabel(edges, "low", steps[-1]), "high", steps[-1]))
+        step_tasks = task_count_for(edges)
+        steps.append(materialize(_moves(edges, len(steps)).coalesce(step_tasks)))
+        moved = relabel(relabel(edges, "low", steps[-1]), "high", steps[-1])
+        edges = materialize(_distinct_edges(moved).coalesce(step_tasks))
     if not steps:
         return edges.toDF("node", "label")
     ends = steps.pop()
@@ -27,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         return ends
     for moves in reversed(steps):
         ends = materialize(relabel(moves, "label", ends))
-    smallest = materialize(ends.groupBy("label").agg(F.min("node").alias("smallest")))
-    return materialize(relabel(ends, "label", smallest))
+    smallest = ends.groupBy("label").agg(F.min("node").alias("smallest"))
+    return materialize(relabel(ends, "label", materialize(smallest.coalesce(tasks))))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("low", "high"), F.greatest("low", "high")).toDF("low", "high")
-    return materialize(ordered.where(F.col("low") < F.col("high")).distinct())
+    return ordered.where(F.col("low") < F.col("high")).distinct()
 
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:

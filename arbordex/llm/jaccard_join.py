@@ -23,6 +23,7 @@ from arbordex.llm.components import connected_components, relabel
 from arbordex.llm.divide_skip import InvertedIndex
 from arbordex.llm.shingle_sets import BLOCK_BYTES, shingle_sets
 from arbordex.operators.joins import Salting, join_lookup
+from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
 _SHINGLES_PER_SET = 1024
@@ -74,14 +75,14 @@ class JaccardJoin:
         # Each set of a large cell lies in two of its shards, which ties their groups together.
         tiles = F.array_distinct(F.array(_shard("shards", seed=0), _shard("shards", seed=1)))
         placed = self._cells.withColumn("tile", F.explode(tiles))
-        labels = connected_components(self._connect(placed).union(self._shared_ids()))
+        labels = connected_components(self._connect(placed).union(self._shared_ids()), self._tasks)
 
         undecided = self._undecided(labels)
         if not undecided.isEmpty():
             outside = F.col("label") != F.col("main_label")
             late_links = materialize(self._connect(_crossed(undecided, is_query=outside)))
             if not late_links.isEmpty():
-                labels = connected_components(labels.union(late_links))
+                labels = connected_components(labels.union(late_links), self._tasks)
         return relabel(self.memberships(), "set_id", labels).withColumnRenamed(
             "set_id", "component_id"
         )
@@ -108,6 +109,14 @@ class JaccardJoin:
             .where((F.col("copies") > 1) | F.col("shared").isNotNull())
         )
 
+    @cached_property
+    def _tasks(self) -> int:
+        """How many tasks a table of a few ids per set keeps busy."""
+        return task_count_for(self._sets)
+
+    def _store(self, ids: DataFrame) -> DataFrame:
+        return materialize(ids.coalesce(self._tasks))
+
     @cached_property
     def _cells(self) -> DataFrame:
         """(cell, set_id, label, shards) for every cell of two or more sets, none connected yet.
@@ -135,7 +144,7 @@ class JaccardJoin:
             .groupBy("shingle")
             .agg(F.min("set_id").alias("cell"), F.min("size").alias("smallest"))
         )
-        members = materialize(
+        members = self._store(
             Salting.measure(prefixes, ["shingle"])
             .join(prefixes, heads)
             .where((size >= F.col("smallest")) & can_match(F.col("smallest")))
@@ -145,7 +154,7 @@ class JaccardJoin:
         # A tile is two shards. A long set counts as several, but never as more than half a shard.
         shard_sets = max(self.tile_sets / 2, 2)
         weight = F.least(F.ceil(size / _SHINGLES_PER_SET), F.lit(shard_sets / 2))
-        cells = materialize(
+        cells = self._store(
             members.groupBy("cell")
             .agg(F.count("*").alias("sets"), F.ceil(F.sum(weight) / shard_sets).alias("shards"))
             .where(F.col("sets") > 1)
@@ -161,9 +170,9 @@ class JaccardJoin:
 
     def _undecided(self, labels: DataFrame) -> DataFrame:
         """The members of the cells that span several tiles and still hold several groups."""
-        wide = materialize(relabel(self._cells.where(F.col("shards") > 1), "label", labels))
+        wide = self._store(relabel(self._cells.where(F.col("shards") > 1), "label", labels))
         outside_share = 1 - F.max("count") / F.sum("count")
-        cells = materialize(
+        cells = self._store(
             wide.groupBy("cell", "shards", "label")
             .count()
             .groupBy("cell")
@@ -183,7 +192,7 @@ class JaccardJoin:
 
     def _tiles(self, placed: DataFrame) -> GroupedData:
         """The sets, with their shingles, grouped by the tiles in which they are placed."""
-        placed = materialize(placed.select("set_id", "label", "cell", "tile"))
+        placed = self._store(placed.select("set_id", "label", "cell", "tile"))
         sets = self._sets.where(F.col("shared").isNotNull()).select("set_id", "size", "shared")
         return join_lookup(sets, placed, ["set_id"]).groupBy("cell", "tile")
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from arbordex.llm.secret_rules import DEFAULT_RULES, SecretRule, find_secrets
 from arbordex.operators.joins import join_lookup
+from arbordex.session import task_count_for
 from arbordex.storage.store import Store
 from arbordex.storage.workspace import materialize
 
@@ -57,9 +58,9 @@ class SecretLedger:
         )
         n_pairs = pending.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
         if n_pairs:
-            contents = addressed.join(pending, ["blob", "holder"])
+            found = find_secrets(addressed.join(pending, ["blob", "holder"]), self.rules)
             with self.store.commit() as commit:
-                commit.append("findings", materialize(find_secrets(contents, self.rules)))
+                commit.append("findings", materialize(found.coalesce(task_count_for(pending))))
                 commit.append("scanned", pending.drop("holder"))
         return n_pairs
 
@@ -86,15 +87,16 @@ class SecretLedger:
         earlier = Window.partitionBy("blob").orderBy("start", "end")
         covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         gap = F.when(F.col("covered") < F.col("start"), F.struct("covered", "start"))
+        findings = self._findings()
         by_blob = materialize(
-            self._findings()
-            .withColumn("covered", covered)
+            findings.withColumn("covered", covered)
             .groupBy("blob")
             .agg(
                 F.min("start").alias("first_start"),
                 F.sort_array(F.collect_list(gap)).alias("gaps"),
                 F.max("end").alias("last_end"),
             )
+            .coalesce(task_count_for(findings))
         )
         rows = versions.select(F.struct("*").alias("row"), _blob())
         text = F.col("row.text")

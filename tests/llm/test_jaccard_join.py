@@ -103,7 +103,7 @@ def test_divide_skip_finds_every_record_with_the_overlap(missing, required):
 
 def test_components_of_a_path_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(40)] + [(999, n) for n in range(100, 200)] + [(-5, -5)]
-    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), tasks=2)
     nodes = {node for link in links[:-1] for node in link}
     assert mapping(found, "node", "label") == smallest_reachable(nodes, links[:-1])
 
