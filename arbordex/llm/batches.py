@@ -78,6 +78,19 @@ def list_column(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """The rows of all batches as tables of `rows` rows; the last may have fewer, but never none."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        while len(table) >= rows:
+            yield table.slice(0, rows)
+            table = table.slice(rows)
+        held = table.to_batches() if len(table) else []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def bounded_runs(
     sizes: np.ndarray, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[slice]:

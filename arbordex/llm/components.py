@@ -2,28 +2,37 @@
 
 Every node moves to the first of itself and its neighbours in a pseudo-random order, and nodes that
 meet are one node from then on. That removes a constant share of the nodes per step, however the
-graph is shaped (Bögeholz, Brand and Todor, "In-database Connected Component Analysis"). A node with
-very many links is aggregated before each shuffle and salted in each join.
+graph is shaped (Bögeholz, Brand and Todor, "In-database Connected Component Analysis"). All nodes
+that a bounded run of edges connects count as neighbours, so a chain or star within one run takes a
+single step. A node with very many links is aggregated before each shuffle and salted in each join.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arbordex.llm.batches import Batches, gathered
 from arbordex.operators.joins import join_lookup
 from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
+RUN_EDGES = 500_000
+
 
-def connected_components(links: DataFrame, tasks: int) -> DataFrame:
+def connected_components(links: DataFrame, tasks: int, run_edges: int = RUN_EDGES) -> DataFrame:
     """(node, label) for the ends of `links`, two columns of ids. A label is the smallest id.
 
     The distinct links are stored by `tasks` tasks, and each step takes as many as its edges need.
+    A task holds `run_edges` edges at a time, which changes no result.
     """
     edges = materialize(_distinct_edges(links.toDF("low", "high")).coalesce(tasks))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         step_tasks = task_count_for(edges)
-        steps.append(materialize(_moves(edges, len(steps)).coalesce(step_tasks)))
+        steps.append(materialize(_moves(edges, len(steps), run_edges).coalesce(step_tasks)))
         moved = relabel(relabel(edges, "low", steps[-1]), "high", steps[-1])
         edges = materialize(_distinct_edges(moved).coalesce(step_tasks))
     if not steps:
@@ -43,17 +52,41 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
 
+def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `n_nodes` - 1, the smallest node that these edges lead to."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("low", "high"), F.greatest("low", "high")).toDF("low", "high")
     return ordered.where(F.col("low") < F.col("high")).distinct()
 
 
-def _moves(edges: DataFrame, step: int) -> DataFrame:
+def _moves(edges: DataFrame, step: int, run_edges: int) -> DataFrame:
     """Where each node goes. The first step orders by id, which ends a star around the smallest."""
 
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(column, F.lit(step)) if step else F.col(column)
 
-    first = F.when(rank("low") < rank("high"), F.col("low")).otherwise(F.col("high"))
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), first.alias("label"))
+    ranked = edges.withColumns({"low_rank": rank("low"), "high_rank": rank("high")})
+    offers = ranked.mapInArrow(partial(_offers, run_edges=run_edges), "node bigint, label bigint")
     return offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
+
+
+def _offers(edges: Batches, run_edges: int) -> Batches:
+    """Offer every node the one of lowest rank that a run of edges connects it with."""
+    for run in gathered(edges, run_edges):
+        ends = np.concatenate([run["low"], run["high"]])
+        ranks = np.concatenate([run["low_rank"], run["high_rank"]])
+        nodes, firsts, numbers = np.unique(ends, return_index=True, return_inverse=True)
+        by_rank = np.argsort(ranks[firsts], kind="stable")
+        nodes, numbers = nodes[by_rank], np.argsort(by_rank)[numbers]
+        labels = nodes[smallest_connected(len(nodes), *numbers.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "label": labels})

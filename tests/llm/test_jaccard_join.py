@@ -11,8 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from arbordex.llm.batches import offsets_of
-from arbordex.llm.components import connected_components
+from arbordex.llm.batches import gathered, offsets_of
+from arbordex.llm.components import connected_components, smallest_connected
 from arbordex.llm.divide_skip import InvertedIndex
 from arbordex.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from arbordex.llm.shingle_sets import shingles_of
@@ -101,9 +101,26 @@ def test_divide_skip_finds_every_record_with_the_overlap(missing, required):
         assert list(index.search(query, required, lambda record: record)) == expected
 
 
-def test_components_of_a_path_a_star_and_a_loop(spark):
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
+def test_a_run_of_edges_gives_each_node_the_smallest_that_it_reaches(links):
+    found = smallest_connected(30, *np.array(links, np.int64).reshape(-1, 2).T)
+    assert dict(enumerate(found)) == smallest_reachable(range(30), links)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 9))), st.integers(1, 7))
+def test_gathered_batches_keep_their_rows_in_runs_of_one_size(parts, size):
+    batches = (pa.record_batch({"n": pa.array(part, pa.int64())}) for part in parts)
+    values = [value for part in parts for value in part]
+    expected = [values[start : start + size] for start in range(0, len(values), size)]
+    assert [run["n"].to_pylist() for run in gathered(batches, size)] == expected
+
+
+@pytest.mark.parametrize("run_edges", [3, 1000])
+def test_components_of_a_path_a_star_and_a_loop(spark, run_edges):
     links = [(n, n + 1) for n in range(40)] + [(999, n) for n in range(100, 200)] + [(-5, -5)]
-    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), tasks=2)
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), 2, run_edges)
     nodes = {node for link in links[:-1] for node in link}
     assert mapping(found, "node", "label") == smallest_reachable(nodes, links[:-1])
 
