@@ -166,7 +166,9 @@ class JaccardJoin:
     def _shared_ids(self) -> DataFrame:
         """Links between the sets of rows that have the same doc_id."""
         repeated = self._rows.groupBy("doc_id").count().where(F.col("count") > 1)
-        return self.memberships().join(repeated, "doc_id", "left_semi").select("doc_id", "set_id")
+        ids = materialize(repeated.select("doc_id").coalesce(task_count_for(self._rows)))
+        rows = join_lookup(self.memberships(), ids, ["doc_id"], "left_semi")
+        return rows.select("doc_id", "set_id")
 
     def _undecided(self, labels: DataFrame) -> DataFrame:
         """The members of the cells that span several tiles and still hold several groups."""
