@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbordex.llm.batches import Batches, flat_values, map_text_runs, matrix_column, text_runs
-from arbordex.llm.sampling import bounded_sample_per_group
+from arbordex.llm.sampling import bounded_sample_per_group, in_one_wave
 
 UNDETERMINED = "und"
 
@@ -144,6 +144,7 @@ def fit_language_model(
         bounded_sample_per_group(labelled, "lang", sample_per_language)
         .groupBy("lang")
         .applyInArrow(lambda sample: cluster(sample), "lang string, centroid binary")
+        .transform(in_one_wave)
         .orderBy("lang", "centroid")
         .limit(most_centroids + 1)
         .toArrow()
@@ -187,7 +188,7 @@ def _idf(labelled: DataFrame, space: NgramSpace) -> np.ndarray:
         yield pa.record_batch({"feature": features, "documents": frequencies[features]})
 
     counts = labelled.select("text").mapInArrow(count_documents, "feature long, documents long")
-    features, documents = counts.groupBy("feature").sum("documents").toArrow().columns
+    features, documents = in_one_wave(counts.groupBy("feature").sum("documents")).toArrow().columns
     frequencies = np.bincount(features.to_numpy(), documents.to_numpy(), space.size + 1)
     return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
@@ -215,6 +216,7 @@ def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
         labelled.select("lang", band, model.predict(F.col("text")).alias("found"))
         .groupBy("lang", "band")
         .agg(F.avg(F.round("found.score", 4).cast("decimal(5, 4)")))
+        .transform(in_one_wave)
         .collect()
     )
     usual = np.zeros_like(model.least_cosines)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from arbordex.llm.sampling import unit_draw
 from arbordex.llm.topics import topic_column, word_profile
 from arbordex.operators.joins import join_lookup
+from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -168,7 +169,7 @@ def sample_mixture(
 ) -> DataFrame:
     """The rows of `documents` that `mixture_decisions` samples."""
     sampled = mixture_decisions(documents, mixture, **given).where("sampled")
-    draws = materialize(sampled.select("draw").distinct())
+    draws = materialize(sampled.select("draw").distinct().coalesce(task_count_for(sampled)))
     rows = documents.select(_draw(mixture).alias("draw"), F.struct("*").alias("row"))
     return join_lookup(rows, draws, ["draw"], "left_semi").select("row.*")
 

@@ -15,6 +15,11 @@ def unit_draw(key: Column) -> Column:
     return F.shiftrightunsigned(key, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
 
 
+def in_one_wave(summary: DataFrame) -> DataFrame:
+    """Finish a sample or aggregate whose size a model bounds with no more tasks than cores."""
+    return summary.coalesce(summary.sparkSession.sparkContext.defaultParallelism)
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """The `limit` rows whose content has the smallest hashes, in that order."""
     draw = unit_draw(F.xxhash64(*rows.columns))
@@ -28,6 +33,7 @@ def bounded_sample_per_group(rows: DataFrame, group: str, limit: int) -> DataFra
     content = F.xxhash64(*rows.columns)
     draw = unit_draw(content)
     # Copies share one draw, so counting them would thin a group of few distinct rows to nothing.
-    sizes = materialize(rows.groupBy(group).agg(F.approx_count_distinct(content).alias("size")))
-    thinned = join_lookup(rows, sizes, [group]).where(draw * F.col("size") < 2 * limit)
-    return top_per_group(thinned.select(*rows.columns).distinct(), [group], [draw], limit)
+    sizes = rows.groupBy(group).agg(F.approx_count_distinct(content).alias("size"))
+    sized = join_lookup(rows, materialize(in_one_wave(sizes)), [group])
+    thinned = sized.where(draw * F.col("size") < 2 * limit).select(*rows.columns)
+    return top_per_group(in_one_wave(thinned.distinct()), [group], [draw], limit)

@@ -26,6 +26,7 @@ from arbordex.llm.batches import (
     owners_of,
 )
 from arbordex.llm.words import Words
+from arbordex.session import task_count_for
 
 _DIMENSIONS = 64
 _VECTOR_LENGTH = 127
@@ -51,16 +52,18 @@ def topic_column(profiles: DataFrame, n_topics: int, iterations: int = 4) -> Col
     Every iteration reads `profiles`, so it should be a stored table. The means of the 4096 largest
     languages are taken off; rows of any further ones are clustered as they are.
     """
-    totals = _sum_vectors(profiles, _by_language, "string", _CENTRED_LANGUAGES)
+    tasks = task_count_for(profiles)
+    profiles = profiles.select("lang", "vector")
+    totals = _sum_vectors(profiles, _by_language, "string", _CENTRED_LANGUAGES, tasks)
     means = {lang: np.rint(total / count) for lang, (count, total) in totals.items()}
-    seeds = profiles.select("lang", "vector").distinct().orderBy(F.xxhash64("lang", "vector"))
+    seeds = profiles.distinct().coalesce(tasks).orderBy(F.xxhash64("lang", "vector"))
     topics = _Topics(means, np.zeros((1, _DIMENSIONS)))
     if not totals:
         return topics.column()
     first = seeds.limit(n_topics).toArrow()
     topics = replace(topics, centroids=topics.centred(first["lang"], first["vector"]))
     for _ in range(iterations):
-        totals = _sum_vectors(profiles, topics.assign, "int", n_topics)
+        totals = _sum_vectors(profiles, topics.assign, "int", n_topics, min(tasks, n_topics))
         topics = replace(topics, centroids=np.array([totals[key][1] for key in sorted(totals)]))
     return topics.column()
 
@@ -111,7 +114,7 @@ def _profiles(texts: pa.Array) -> pa.StructArray:
 
 
 def _sum_vectors(
-    profiles: DataFrame, keying: _Keying, key_type: str, limit: int
+    profiles: DataFrame, keying: _Keying, key_type: str, limit: int, reducers: int
 ) -> dict[object, tuple[int, np.ndarray]]:
     """For the `limit` keys with most rows, their number and the sum of their vectors.
 
@@ -129,10 +132,10 @@ def _sum_vectors(
 
     totals = F.array(*(F.sum(F.col("sums")[at]) for at in range(1 + _DIMENSIONS)))
     rows = (
-        profiles.select("lang", "vector")
-        .mapInArrow(sum_batches, f"key {key_type}, sums array<double>")
+        profiles.mapInArrow(sum_batches, f"key {key_type}, sums array<double>")
         .groupBy("key")
         .agg(totals.alias("sums"))
+        .coalesce(reducers)
         .orderBy(F.col("sums")[0].desc(), "key")
         .take(limit)
     )
