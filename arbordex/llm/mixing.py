@@ -1,36 +1,23 @@
 """Samples a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Documents that agree in all three form a *cell*. Iterative proportional fitting (raking) scales the
-cells' token weights to one dimension's targets after the other until all hold together. A cell's
-weight over its tokens is the probability with which each of its documents is kept. No probability
+Documents that agree in all three form a *cell*, so a hot source is a few rows of the table of cells.
+`raking` gives each cell the probability with which each of its documents is kept. No probability
 exceeds 1, so no document is repeated.
-
-Only the table of cells reaches the application's process; a hot source is one row of it.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arbordex.llm.raking import Raking, Target
 from arbordex.llm.sampling import unit_draw
 from arbordex.llm.topics import topic_column, word_profile
 from arbordex.operators.joins import join_lookup
 from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-# The wanted share of each value, or an exponent for the shares as they are (0 makes them equal).
-Target = Mapping[object, float] | float
-
-_LARGEST_SCALE = 1e12
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -46,79 +33,17 @@ class Mixture:
     )
     n_topics: int = 8
     seed: int = 0
-    max_cells: int = 1_000_000
+    raking: Raking = Raking()
 
     def __post_init__(self):
         if not 0 < self.token_share <= 1:
             raise ValueError(f"token_share lies above 0 and up to 1, not {self.token_share}")
 
 
-def rake(
-    tokens: np.ndarray,
-    codes: Sequence[np.ndarray],
-    targets: Sequence[np.ndarray],
-    tolerance: float = 1e-9,
-    max_sweeps: int = 1000,
-) -> np.ndarray:
-    """Probabilities per cell under which, per dimension, the tokens of each code meet its target.
-
-    Targets that the cells cannot meet together are approached as far as `max_sweeps` get, with the
-    last dimension holding best, and the remaining gap is logged.
-    """
-
-    def totals(cell_codes: np.ndarray) -> np.ndarray:
-        return np.bincount(cell_codes, tokens * np.minimum(scales, 1))
-
-    scales, gap = np.ones(len(tokens)), np.inf
-    for _ in range(max_sweeps):
-        for cell_codes, wanted in zip(codes, targets):
-            reached = totals(cell_codes)
-            factors = np.divide(wanted, reached, out=np.zeros(len(wanted)), where=reached > 0)
-            scales = np.minimum(scales * factors[cell_codes], _LARGEST_SCALE)
-        gap = max(np.abs(totals(own) - wanted).sum() for own, wanted in zip(codes, targets))
-        if gap <= tolerance * tokens.sum():
-            break
-    else:
-        log.warning("the targets conflict: %.0f of %d tokens are off", gap, tokens.sum())
-    return np.minimum(scales, 1)
-
-
-def reachable_targets(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Divide a budget by shares, giving no value more than it has."""
-    targets = np.zeros(len(shares))
-    is_open = shares > 0
-    while is_open.any():
-        rest = budget - targets[~is_open].sum()
-        targets[is_open] = rest * shares[is_open] / shares[is_open].sum()
-        exhausted = targets > available
-        if not exhausted.any():
-            break
-        targets[exhausted] = available[exhausted]
-        is_open &= ~exhausted
-    return targets
-
-
 def calibrate(rows: DataFrame, mixture: Mixture) -> DataFrame:
     """Per cell of `rows` (the mixture's dimensions, n_tokens): its n_tokens and probability."""
-    dimensions = list(mixture.targets)
-    totals = rows.groupBy(*dimensions).agg(F.zeroifnull(F.sum("n_tokens")).alias("n_tokens"))
-    cells = totals.limit(mixture.max_cells + 1).toArrow()
-    if cells.num_rows > mixture.max_cells:
-        raise ValueError(f"more than {mixture.max_cells} cells: group the values of {dimensions}")
-    cells = cells.sort_by([(dimension, "ascending") for dimension in dimensions])
-    tokens = cells["n_tokens"].to_numpy().astype(np.float64)
-    codes, targets = [], []
-    for dimension, target in mixture.targets.items():
-        values = pc.unique(cells[dimension])
-        codes.append(pc.index_in(cells[dimension], values).to_numpy())
-        available = np.bincount(codes[-1], tokens)
-        if isinstance(target, Mapping):
-            shares = np.array([target.get(value, 0) for value in values.to_pylist()], np.float64)
-        else:
-            shares = available**target
-        targets.append(reachable_targets(shares, available, mixture.token_share * tokens.sum()))
-    probabilities = pa.array(rake(tokens, codes, targets))
-    return rows.sparkSession.createDataFrame(cells.append_column("probability", probabilities))
+    cells = rows.groupBy(*mixture.targets).agg(F.zeroifnull(F.sum("n_tokens")).alias("n_tokens"))
+    return mixture.raking.calibrate(cells, mixture.targets, mixture.token_share)
 
 
 def mixture_decisions(

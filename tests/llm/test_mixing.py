@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arbordex.llm.mixing import Mixture, mixture_decisions, rake, reachable_targets, sample_mixture
+from arbordex.llm.mixing import Mixture, mixture_decisions, sample_mixture
+from arbordex.llm.raking import Raking, reachable_targets
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, words_of
 
@@ -17,6 +18,8 @@ TARGETS = {
     "topic": {0: 0.5, 1: 0.3, 2: 0.2},
 }
 
+rake = Raking().rake
+
 
 def test_raking_meets_the_marginals_and_keeps_the_odds_ratio():
     tokens = np.array([400.0, 100, 200, 300])
@@ -94,10 +97,31 @@ def test_odd_rows_are_sampled_alike_whatever_the_partitioning(spark):
     assert bag(sample, "doc_id") == {(row.doc_id,): 2 for row in decisions if row.sampled}
 
 
-def test_too_many_cells_are_an_error(spark):
+def test_cells_beyond_memory_get_the_same_probabilities(spark, caplog):
+    generator = random.Random(5)
+    sizes = {"hot": 9000, "b": 900, "c": 9, None: 700, "unwanted": 500, "empty": 0}
+    rows = [
+        (source, lang, generator.randint(size // 9, size))
+        for source, size in sizes.items()
+        for lang in ("x", "y", None)
+    ]
+    cells = spark.createDataFrame(rows, "source string, lang string, n_tokens bigint")
+    targets = {"source": TARGETS["source"] | {"empty": 1, "absent": 5}, "lang": 0.3}
+    in_memory, in_spark = (
+        {row[:3]: row.probability for row in raking.calibrate(cells, targets, 0.2).collect()}
+        for raking in (Raking(max_sweeps=3), Raking(max_sweeps=3, local_cells=4))
+    )
+    assert {0, 1} < set(in_memory.values())
+    assert in_spark == pytest.approx(in_memory, rel=1e-12)
+    assert len(caplog.messages) == 2 and len(set(caplog.messages)) == 1
+
+
+def test_more_sources_than_memory_holds_are_mixed(spark, without_broadcasts):
     documents = spark.createDataFrame([(n, "", "x", str(n)) for n in range(5)], DOCUMENTS)
-    with pytest.raises(ValueError, match="more than 4 cells"):
-        mixture_decisions(documents, Mixture(max_cells=4), n_tokens=F.lit(1), topic=F.lit(0))
+    mixture = Mixture(0.5, {"source": 0}, raking=Raking(local_cells=4))
+    decisions = mixture_decisions(documents, mixture, 2 ** F.col("doc_id"), topic=F.lit(0))
+    kept = [row.n_tokens * row.probability for row in decisions.orderBy("doc_id").collect()]
+    assert kept == pytest.approx([1, 2, 4, 4.25, 4.25])
 
 
 def test_an_empty_table_gives_an_empty_sample(spark):
