@@ -101,6 +101,8 @@ class MultiIndex:
 
     def near(self, code: np.ndarray, k: int, margin: int) -> np.ndarray:
         """The rows of all codes within `margin` bits beyond the k-th nearest, or all if fewer."""
+        if margin >= self._bits:
+            return np.arange(len(self._codes))
         buckets = self._buckets(code[None])[0]
         rows = distances = np.empty(0, np.int64)
         radius, bound = -1, self._bits

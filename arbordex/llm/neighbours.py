@@ -9,7 +9,7 @@ The radius adapts to each query: it is the distance of the k-th nearest code plu
 calibrated against brute force on a sample as large as one shard.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from arbordex.llm.batches import flat_values, matrix_column
 from arbordex.llm.binary_codes import CodeModel, MultiIndex
 from arbordex.llm.sampling import bounded_sample
 from arbordex.operators.ranking import top_per_group
+from arbordex.session import task_count_for
 from arbordex.storage.workspace import materialize
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
@@ -90,6 +91,17 @@ class HammingIndex:
         ranked = best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
         return ranked.orderBy("query_id", "rank")
 
+    def recall(self, queries: DataFrame) -> float:
+        """The share of the true neighbours of `queries` that `search` finds; 1 if they have none.
+
+        The true ones come from the cosine of every query with every vector, shard by shard.
+        """
+        pair = ["query_id", "vec_id"]
+        exhaustive = replace(self, model=replace(self.model, margin=self.model.projection.shape[1]))
+        found = self.search(queries).select(*pair, F.lit(1).alias("hit"))
+        true = exhaustive.search(queries).join(found, pair, "left")
+        return true.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(
@@ -116,22 +128,22 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 
 
 def _with_codes(rows: DataFrame, model: CodeModel) -> DataFrame:
+    """One row per id, so that a much repeated id cannot swell its shard, with its code."""
     dimensions = len(model.mean)
     code = F.arrow_udf(
         lambda vectors: matrix_column(model.encode(_units(_matrix(vectors, dimensions)))), "binary"
     )
-    return rows.where(F.size("vector") == dimensions).withColumn("code", code("vector"))
+    fitting = rows.where(F.size("vector") == dimensions)
+    distinct = fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return distinct.coalesce(task_count_for(rows)).withColumn("code", code("vector"))
 
 
 def _by_id(rows: pa.Table, model: CodeModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ascending distinct ids, with their vectors and codes."""
+    """The ascending ids, with their vectors and codes."""
     dimensions, bits = model.projection.shape
-    ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimensions)
-    has_repeats = len(np.unique(ids)) < len(ids)
-    order = np.lexsort([*matrix.T[::-1], ids] if has_repeats else [ids])
-    ids, firsts = np.unique(ids[order], return_index=True)
+    rows = rows.sort_by("vec_id")
     codes = flat_values(rows["code"], np.uint64)[0].reshape(-1, bits // 64)
-    return ids, matrix[order[firsts]], codes[order[firsts]]
+    return rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimensions), codes
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, model: CodeModel, k: int) -> pa.Table:

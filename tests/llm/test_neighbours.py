@@ -1,5 +1,7 @@
 """Hamming search against scanning all codes, and neighbours against all cosines."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,26 @@ def test_recall_against_brute_force(spark, cluster_spread):
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score))
 
 
+def test_an_index_measures_its_own_recall(spark):
+    matrix = np.random.default_rng(2).standard_normal((300, 32))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    index = HammingIndex.build(vectors)
+    narrow = replace(index, model=replace(index.model, margin=0))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    true = np.argsort(3 * np.eye(300) - units @ units.T)[:, :5]
+    hits = sum(row.vec_id in true[row.query_id] for row in narrow.search(vectors).collect())
+    assert hits < true.size
+    assert narrow.recall(vectors) == pytest.approx(hits / true.size)
+
+
+def test_a_much_repeated_id_is_indexed_once(spark):
+    vectors = spark.range(3000).selectExpr(
+        "if(id < 9, id, 9) AS vec_id", "array(cast(id AS double), 1d) AS embedding"
+    )
+    indexed = HammingIndex.build(vectors, shard_rows=64).table.orderBy("vec_id").collect()
+    assert [row.vector for row in indexed] == [[n, 1] for n in range(10)]
+
+
 def test_copies_rank_by_id(spark):
     rows = [(n, [1.0, 2.0, 3.0] if n % 3 == 0 else [float(n), -1.0, 0.5]) for n in range(300)]
     vectors = spark.createDataFrame(rows, VECTORS)
