@@ -59,7 +59,7 @@ def shingle_sets(
     n_blocks = max(total_bytes // block_bytes + 1, busy_tasks)
     steps = _BlockSteps(shingle_words, min_percent, n_buckets=n_blocks)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
     totals = (
         blocks.groupBy("block")
         .applyInArrow(lambda block: steps.count(block), _COUNTS)
