@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from arbordex.llm.batches import Batches, binary_column, offsets_of, owners_of, text_runs
 from arbordex.llm.tokenizing import ENCODING_BYTES, Encoder, worker_encoder
+from arbordex.session import task_count
 
 DOCUMENTS_PER_GROUP = 8192
 
@@ -64,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
     group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups))
     return (
         carried.withColumn("sequence_id", group)
-        .repartition(groups, "sequence_id")
+        .repartition(min(groups, task_count(pieces.sparkSession)), "sequence_id")
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
         .mapInArrow(partial(_place, capacity=capacity, groups=groups), placed)
     )
