@@ -61,7 +61,7 @@ class StoredCatalogue:
 
     @property
     def _table(self) -> ArticleTable:
-        return ArticleTable(self.store, "records")
+        return ArticleTable(self.store, "records", ranged=False)
 
 
 @dataclass(frozen=True)

@@ -90,16 +90,19 @@ class ArticleLog:
 class ArticleTable:
     """Rows keyed by pmid, any number per article, in which a change replaces all rows of some.
 
-    A change writes only the new rows and the ids whose earlier rows no longer count.
+    A change writes only the new rows and the ids whose earlier rows no longer count. A table that
+    is only ever read whole need not be `ranged`, which spares a shuffle of all its rows.
     """
 
     store: Store
     name: str
     max_parts: int = MAX_PARTS
+    ranged: bool = True
 
     def load(self, commit: Commit, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        commit.replace(self.name, _in_ranges(rows.withColumn("written_in", F.lit(commit.number))))
+        written = rows.withColumn("written_in", F.lit(commit.number))
+        commit.replace(self.name, _in_ranges(written) if self.ranged else written)
         if self.store.parts(self._revisions):
             commit.replace(self._revisions, self.store.read(self._revisions, _REVISIONS).limit(0))
 
