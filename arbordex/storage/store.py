@@ -90,11 +90,19 @@ class Store:
         return self.read(table, rows.schema.toNullable().toDDL())
 
     def parts(self, table: str) -> list[str]:
-        """The folders that make up `table` now: its last replacement and what was added since."""
-        name = filesystem.escape_glob(table)
-        parts = self._find(f"{_COMMIT_PREFIX}*/{name}.{{{_WHOLE},{_ADDED}}}")
-        replacements = [at for at, part in enumerate(parts) if part.endswith(_WHOLE)]
-        return parts[max(replacements, default=0) :]
+        """The folders that make up `table` now: its last replacement and what was added since.
+
+        The search widens from the newest hundred commit numbers until it meets a replacement, so
+        the older commits of a long-running stream are not opened.
+        """
+        name = f"{filesystem.escape_glob(table)}.{{{_WHOLE},{_ADDED}}}"
+        leading_digits = f"{max(self.last_commit(), 0):08d}"[:-2]
+        while True:
+            parts = self._find(f"{_COMMIT_PREFIX}{leading_digits}*/{name}")
+            replacements = [at for at, part in enumerate(parts) if part.endswith(_WHOLE)]
+            if replacements or not leading_digits.strip("0"):
+                return parts[max(replacements, default=0) :]
+            leading_digits = leading_digits[:-1]
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """The committed rows of `table`. With a schema, a table never written reads as empty."""

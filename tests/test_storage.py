@@ -78,6 +78,25 @@ def test_a_table_is_its_last_replacement_and_what_was_added_since(spark, tmp_pat
     assert ids(first) == [0, 1]
 
 
+def test_old_commits_are_searched_only_as_far_as_the_last_replacement(spark, store, monkeypatch):
+    for number in (7, 1099, 1100, 1234):
+        with store.commit(number) as commit:
+            rows = spark.range(number, number + 1, numPartitions=1)
+            commit.append("log", rows)
+            (commit.replace if number < 1100 else commit.append)("t", rows)
+    assert ids(store.read("log")) == [7, 1099, 1100, 1234]
+
+    found, find = [], Store._find
+
+    def recorded(self, pattern):
+        found.extend(paths := find(self, pattern))
+        return paths
+
+    monkeypatch.setattr(Store, "_find", recorded)
+    assert ids(store.read("t")) == [1099, 1100, 1234]
+    assert not any("commit-00000007/" in path for path in found)
+
+
 def test_a_commit_that_fails_changes_nothing(spark, store):
     store.publish("t", spark.range(1))
     with pytest.raises(ConnectionError), store.commit() as commit:
