@@ -1,8 +1,9 @@
 """The update feed: messages that replace or delete an article, possibly late and repeated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbordex.operators.joins import join_lookup
 from arbordex.operators.ranking import number_rows
 from arbordex.storage.workspace import materialize
 
@@ -34,12 +35,12 @@ def split_by_arrival(updates: DataFrame, batches: int) -> list[DataFrame]:
     return [updates.where(batch_no == number) for number in range(batches)]
 
 
-def heading_spells(citations: DataFrame, updates: DataFrame) -> DataFrame:
+def heading_spells(citations: DataFrame, updates: DataFrame, run_steps: int = 4096) -> DataFrame:
     """One row per unbroken spell in which an article had a descriptor.
 
     added_by and valid_from name the update that began the spell (null for the baseline), and
     removed_by and valid_to the one that ended it (null while it lasts). Only articles with
-    updates go through the sequencing, and no step needs all updates of an article in one task.
+    updates go through the sequencing, in runs of `run_steps` updates, which changes no result.
     """
     baseline = materialize(
         citations.select("pmid", F.explode("headings.descriptor_ui").alias("descriptor_ui"))
@@ -53,7 +54,9 @@ def heading_spells(citations: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy("pmid")
         .agg(F.collect_list("descriptor_ui").alias("descriptors"), F.lit(0).alias("step"))
     )
-    changes = _descriptor_changes(states.unionByName(first_states, allowMissingColumns=True))
+    histories = states.unionByName(first_states, allowMissingColumns=True)
+    long_ones = states.where(F.col("step") == run_steps).select("pmid")
+    changes = _numbered_changes(histories, long_ones, run_steps)
     untouched = baseline.join(updated, "pmid", "left_anti").withColumn("spell", F.lit(1))
     return _pair_changes(changes).unionByName(untouched, allowMissingColumns=True)
 
@@ -83,12 +86,30 @@ def _descriptor_changes(states: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_changes(states: DataFrame, long_ones: DataFrame, run_steps: int) -> DataFrame:
+    """Number each descriptor's changes run by run. Only `long_ones` have earlier runs to add."""
+    pair = ["pmid", "descriptor_ui"]
+    run = F.floor(F.col("step") / run_steps).alias("run")
+    in_run = F.row_number().over(Window.partitionBy(*pair, "run").orderBy("step"))
+    changes = _descriptor_changes(states).select("*", run).withColumn("change_no", in_run)
+    if long_ones.isEmpty():
+        return changes
+    so_far = F.sum("count").over(Window.partitionBy(*pair).orderBy("run"))
+    earlier = (
+        _descriptor_changes(join_lookup(states, long_ones, ["pmid"], "left_semi"))
+        .groupBy(*pair, run)
+        .count()
+        .select(*pair, "run", (so_far - F.col("count")).alias("earlier"))
+    )
+    change_no = F.col("change_no") + F.zeroifnull("earlier")
+    return changes.join(earlier, [*pair, "run"], "left").withColumn("change_no", change_no)
+
+
 def _pair_changes(changes: DataFrame) -> DataFrame:
     """A descriptor's changes alternate, so the odd ones begin spells and the even ones end them."""
-    numbered = number_rows(changes, ["pmid", "descriptor_ui"], ["step"], "change_no")
     begins = F.col("change_no") % 2 == 1
     spell = F.ceil(F.col("change_no") / 2).cast("int").alias("spell")
-    return numbered.groupBy("pmid", "descriptor_ui", spell).agg(
+    return changes.groupBy("pmid", "descriptor_ui", spell).agg(
         F.max(F.when(begins, F.col("update_id"))).alias("added_by"),
         F.max(F.when(begins, F.col("revised_at"))).alias("valid_from"),
         F.max(F.when(~begins, F.col("update_id"))).alias("removed_by"),

@@ -76,6 +76,19 @@ def test_the_history_gives_the_headings_of_any_moment(spark):
     assert held == [{(1, "D1"): 1}, {(1, "D2"): 1}, {}, {(1, "D1"): 1}]
 
 
+def test_spells_continue_across_runs_of_updates(spark):
+    updates = [update(n, 1, n, ["D1", "D2"] if n % 3 else ["D2"]) for n in range(1, 12)]
+    spells = heading_spells(
+        spark.createDataFrame([citation(1, ["D2"]), citation(2, ["D1"])], schemas.CITATIONS),
+        spark.createDataFrame([*updates, update(20, 2, 1)], schemas.UPDATES),
+        run_steps=4,
+    )
+    expected = [(1, "D1", 1, 1, 3), (1, "D1", 2, 4, 6), (1, "D1", 3, 7, 9), (1, "D1", 4, 10, None)]
+    expected += [(1, "D2", 1, None, None), (2, "D1", 1, None, 20)]
+    found = bag(spells, "pmid", "descriptor_ui", "spell", "added_by", "removed_by")
+    assert found == dict.fromkeys(expected, 1)
+
+
 def test_batches_by_arrival_are_consecutive_and_complete(spark, sample_dir):
     updates = Tables(spark, sample_dir).updates.select("received_at")
     batches = [sorted(batch.collect()) for batch in split_by_arrival(updates, 3)]
