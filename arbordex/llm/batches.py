@@ -5,6 +5,7 @@ values from offsets[i] up to offsets[i + 1].
 """
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,23 @@ SLICE_BYTES = 4 << 20
 SLICE_ROWS = 10_000
 
 
+def with_memory_released(step: Callable) -> Callable:
+    """Make a step hand the memory that it has freed back to the system when it ends.
+
+    Spark keeps a Python worker from stage to stage. Arrow and NumPy allocate from different pools,
+    and each would otherwise hold on to the most that any step ever needed of it.
+    """
+
+    @wraps(step)
+    def releasing(*args, **kwargs):
+        result = step(*args, **kwargs)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
+
+    return releasing
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -27,6 +27,7 @@ from arbordex.llm.batches import (
     offsets_of,
     owners_of,
     text_runs,
+    with_memory_released,
 )
 from arbordex.llm.words import Words
 from arbordex.session import task_count
@@ -118,6 +119,7 @@ class _BlockSteps:
     min_percent: int
     n_buckets: int
 
+    @with_memory_released
     def count(self, block: pa.Table) -> pa.Table:
         sets = _BlockSets.of(block["text"], self.shingle_words)
         places, counts = np.unique(self._places(sets.shingles), return_counts=True)
@@ -132,6 +134,7 @@ class _BlockSteps:
             }
         )
 
+    @with_memory_released
     def reduce(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         sets = _BlockSets.of(block["text"], self.shingle_words)
         totals = self._totals(sets.shingles, replies.sort_by("bucket"))

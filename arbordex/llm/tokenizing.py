@@ -17,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from arbordex.llm.batches import binary_column, flat_values, list_column, offsets_of, text_runs
+from arbordex.llm.batches import (
+    binary_column,
+    flat_values,
+    list_column,
+    offsets_of,
+    text_runs,
+    with_memory_released,
+)
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENCODING_BYTES = 4 << 20
@@ -57,6 +64,7 @@ class Encoder:
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._memory: list[tuple[pa.Array, pa.ListArray]] = []
 
+    @with_memory_released
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts, with `end_id` after each, and offsets. Null is empty."""
         ids, offsets = self._piecewise(texts) if self.is_piecewise else self._whole(texts)
