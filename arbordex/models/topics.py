@@ -1,12 +1,11 @@
 """Overlapping research topics, by latent Dirichlet allocation over articles' descriptor sets."""
 
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arbordex.models.lda import TopicModel
 from arbordex.operators.baskets import Baskets
 from arbordex.operators.joins import broadcast_if_small
 from arbordex.operators.ranking import top_per_group
@@ -42,11 +41,10 @@ def learn_topics(
     vectorizer = vectorizer.setVocabSize(baskets.descriptor_counts.count()).fit(baskets.articles)
     spread = baskets.articles.repartition(task_count(store.spark), "pmid")
     vectors = materialize(vectorizer.transform(spread).select("pmid", "features"))
-    learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1, seed=0)
-    model = learner.fit(vectors)
-    mixture = vector_to_array("topicDistribution").alias("mixture")
+    sets = vectors.select("pmid", F.unwrap_udt("features")["indices"].alias("terms"))
+    model = TopicModel.fit(sets, len(vectorizer.vocabulary), topics, passes)
     with store.commit() as commit:
-        commit.replace("mixtures", model.transform(vectors).select("pmid", mixture))
+        commit.replace("mixtures", model.mixtures(sets))
         commit.replace("topics", _descriptor_weights(store.spark, model, vectorizer.vocabulary))
 
 
@@ -86,9 +84,9 @@ def heading_topic_model(
     return article_topics(store)
 
 
-def _descriptor_weights(spark: SparkSession, model: LDAModel, descriptors: list[str]) -> DataFrame:
+def _descriptor_weights(spark: SparkSession, model: TopicModel, descriptors: list[str]) -> DataFrame:
     """The model's matrix of descriptors by topics as rows; each topic's weights add up to 1."""
-    counts = model.topicsMatrix().toArray()
+    counts = model.term_counts
     table = pa.table({"descriptor_ui": descriptors, "weights": list(counts / counts.sum(axis=0))})
     weights = spark.createDataFrame(table)
     return weights.select("descriptor_ui", F.posexplode("weights").alias("topic_no", "weight"))
