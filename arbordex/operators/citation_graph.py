@@ -40,12 +40,17 @@ def join_both_ends(links: DataFrame, articles: DataFrame, how: str = "inner") ->
 
 @contextmanager
 def _follower(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins articles to their outgoing links, which are shuffled only once."""
+    """A function that joins articles to their outgoing links, which are shuffled only once.
+
+    The articles are merged with the sorted links. Left to itself, Spark would broadcast them
+    while their files are small, and so send those of every step through the driver.
+    """
     salting = Salting.measure(links, ["pmid"])
     outgoing = salting.scatter(links).repartition(task_count_for(links), *salting.join_keys)
     outgoing = outgoing.sortWithinPartitions(*salting.join_keys).persist()
     try:
-        yield lambda articles: outgoing.join(salting.replicate(articles), salting.join_keys)
+        merged = outgoing.hint("merge")
+        yield lambda articles: merged.join(salting.replicate(articles), salting.join_keys)
     finally:
         outgoing.unpersist()
 
@@ -76,7 +81,7 @@ def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
                 .groupBy("pmid")
                 .agg(F.min("hops"), F.min_by("start_pmid", "hops"))
                 .toDF(*first.columns)
-                .join(known.read(), "pmid", "left_anti")
+                .join(known.read().hint("merge"), "pmid", "left_anti")
             )
             found, n_frontier = materialize_counted(reached, F.col("hops") == distance)
             known.add(found, n_frontier * len(levels))

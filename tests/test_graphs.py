@@ -9,6 +9,7 @@ import pytest
 from arbordex.operators.citation_graph import personalized_page_rank, shortest_paths
 from arbordex.operators.cycles import circular_links
 from arbordex.operators.subject_graph import connected_components, transitive_closure
+from arbordex.storage import workspace
 from tests.helpers import bag, mapping, physical_plan
 
 EDGES = "source int, target int"
@@ -60,6 +61,23 @@ def test_page_rank_through_hubs_equals_power_steps(spark):
     assert mapping(ranked, "pmid", "score") == pytest.approx(dict(scores), rel=1e-9)
 
 
+@pytest.mark.parametrize("walk", [personalized_page_rank, shortest_paths])
+def test_no_step_of_a_walk_is_broadcast_through_the_driver(spark, monkeypatch, walk):
+    plans, written = [], workspace._written
+
+    def recorded(rows, path):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return written(rows, path)
+
+    monkeypatch.setattr(workspace, "_written", recorded)
+    links = spark.createDataFrame([(n, n + 1) for n in range(5)], LINKS)
+    assert walk(links, articles(spark, 0)).count() == 6
+    steps = [plan for plan in plans if "InMemoryTableScan" in plan]
+    assert len(steps) >= 2
+    assert not any("Broadcast" in plan for plan in steps)
+
+
 def test_a_long_chain_is_followed_to_its_end_with_a_small_plan(spark):
     links = [(n, n + 1) for n in range(70)] + [(30, 2), (100, 3), (99, 3)]
     paths = shortest_paths(spark.createDataFrame(links, LINKS), articles(spark, 0, 99, 100))
